@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-DEFAULT_SYSTEM_CODE = "carbonlake"
+# Source-system code of the lineage keys; the stored region dimension uses it too.
+DEFAULT_SYSTEM_CODE = "factorhub"
 
 
 def lineage_key(system_code: str, key: str | Column) -> Column:
