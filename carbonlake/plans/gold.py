@@ -108,6 +108,7 @@ def estimate_factor_join(silver_estimates: DataFrame, silver_factors: DataFrame)
     f = silver_factors.alias("f")
     return e.join(f, F.col("e.id") == F.col("f.id"), "inner").select(
         F.col("e.id").alias("id"),
+        F.col("e.activity_id").alias("activity_id"),
         F.col("f.name").alias("factor_name"),
         F.col("e.emission_factor_name").alias("estimate_name"),
         F.col("f.sector").alias("sector"),

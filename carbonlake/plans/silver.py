@@ -125,7 +125,7 @@ def accepted(parsed: DataFrame) -> DataFrame:
 def winners(parsed: DataFrame, columns: list[str]) -> DataFrame:
     """Accepted rows, one per record id: the lowest landing id wins.
     Columns: ``columns`` plus landing_id."""
-    acc = accepted(parsed).select("landing_id", *columns)
+    acc = accepted(parsed).select("landing_id", "id", *[c for c in columns if c != "id"])
     return first_wins(acc, "id", "landing_id")
 
 

@@ -74,3 +74,19 @@ class Landing:
 
 def open_landing(spark: SparkSession, path: str) -> Landing:
     return Landing(spark, path)
+
+
+def read_stream(spark: SparkSession, landing_dir: str, name: str, schema: str,
+                max_files_per_trigger: int | None = None) -> DataFrame:
+    """A landing table read as a file stream.
+
+    ``<landing_dir>/<name>.parquet`` may be a folder of Parquet files (new
+    files are picked up as they arrive, oldest first) or a single file."""
+    path = f"{landing_dir.rstrip('/')}/{name}.parquet"
+    reader = spark.readStream.schema(schema).option("latestFirst", "false")
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    files = spark.read.schema(schema).parquet(path).inputFiles()
+    if len(files) == 1 and files[0].rstrip("/").endswith(f"/{name}.parquet"):
+        return reader.option("pathGlobFilter", f"{name}.parquet").parquet(landing_dir)
+    return reader.parquet(path)

@@ -124,9 +124,15 @@ class Warehouse:
 
     # -- data -------------------------------------------------------------
     def table(self, layer: str, table: str) -> DataFrame:
-        return self.spark.table(self.name(layer, table))
+        """The stored table.  The file listing is refreshed first, because a
+        streaming micro-batch may have appended to it from another session."""
+        name = self.name(layer, table)
+        self.spark.catalog.refreshTable(name)
+        return self.spark.table(name)
 
     def view(self) -> DataFrame:
+        for t in LAYERS["gold"]:
+            self.spark.catalog.refreshTable(self.name("gold", t))
         return self.spark.table(self.view_name)
 
     def append(self, layer: str, table: str, df: DataFrame) -> int:
