@@ -26,7 +26,10 @@ def approx_distinct_activities(spark: SparkSession, landing_dir: str) -> DataFra
     p = p.filter("is_object")
 
     def est(c):
-        return F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg(c, HLL_LG_K)), F.lit(0)).cast("double")
+        # The sketch skips empty strings, so every value gets a constant
+        # prefix (distinct values stay distinct; the empty string counts).
+        v = F.concat(F.lit("v:"), F.col(c))
+        return F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg(v, HLL_LG_K)), F.lit(0)).cast("double")
 
     return p.groupBy("sector").agg(
         F.count(F.lit(1)).alias("rows"),
