@@ -200,3 +200,16 @@ def stored_star(wh: Warehouse) -> DataFrame:
     """star_join over the stored gold tables."""
     return gold.star_join(wh.table("gold", "emission_factors_fact"), wh.table("gold", "region_dim"),
                           wh.table("gold", "sector_dim"), wh.table("gold", "year_dim"))
+
+
+def replay_by_day(wh: Warehouse, landing: Landing) -> list[StepResult]:
+    """Load silver factors one UTC landing day at a time, in day order, each
+    day insert-if-absent.  The list of days is one small value per day."""
+    fr = landing.factor_raw
+    day = F.to_date("fetched_at")
+    days = [r[0] for r in fr.select(day.alias("d")).distinct().orderBy("d").collect()]
+    out = []
+    for d in days:
+        part = landing.with_tables(factor_raw=fr.filter(day == F.lit(d)))
+        out.append(load_silver_factors(wh, part))
+    return out

@@ -62,7 +62,7 @@ def daily_replay(spark: SparkSession, landing_dir: str) -> DataFrame:
     lowest accepted landing id of day d; so a record's stored row is its
     accepted row of the earliest day, lowest landing id within that day.
     That is computed here in one aggregation instead of one job per day;
-    ``carbonlake.replay.replay_by_day`` runs the day-by-day loads.
+    ``carbonlake.jobs.replay_by_day`` runs the day-by-day loads.
     """
     m = _model(spark, landing_dir)
     acc = silver.accepted(m.parsed_factors).select(
@@ -268,3 +268,17 @@ def factor_payload_fields(spark: SparkSession, landing_dir: str) -> DataFrame:
             "data_quality_flags", "data_version_status", "year_released", "uncertainty",
             "requested_sector", "description"]
     return silver.winners(p, cols).select("id", *cols)
+
+
+def quarantine_summary(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Refused landing rows per table, reason and UTC landing day, with the
+    landing id range, to follow data quality over time."""
+    m = _model(spark, landing_dir)
+    f = (m.parsed_factors.filter(F.col("reason").isNotNull())
+         .select(F.lit("factor_raw").alias("source_table"), "landing_id", "fetched_at", "reason"))
+    e = (m.parsed_estimates.filter(F.col("reason").isNotNull())
+         .select(F.lit("estimate_raw").alias("source_table"), "landing_id", "fetched_at", "reason"))
+    return (f.unionByName(e)
+             .groupBy("source_table", "reason", F.to_date("fetched_at").alias("landing_day"))
+             .agg(F.count(F.lit(1)).alias("rows"), F.min("landing_id").alias("first_id"),
+                  F.max("landing_id").alias("last_id")))

@@ -1,10 +1,12 @@
 """Warehouse loads: reruns, restarts, incremental laws, truncate and reset."""
 
+import datetime as dt
+
 from pyspark.sql import functions as F
 
 from carbonlake import jobs
 from carbonlake.plans import gold
-from carbonlake.queries import core, loads
+from carbonlake.queries import audits, core, loads
 from carbonlake.sources.landing import Landing
 from conftest import data_dir
 
@@ -101,3 +103,25 @@ def test_silver_run_report(spark):
     rows = {r["table_name"]: r for r in loads.silver_run(spark, D).collect()}
     assert rows["regions"]["rows_rejected"] == 0
     assert rows["emission_factors"]["rows_inserted"] == loads.silver_factors(spark, D).count()
+
+
+def test_day_by_day_replay_matches_one_aggregation(spark):
+    # Made-up landing rows over three days; record "a" lands late on day 1
+    # with a higher landing id than its day-2 copy.
+    rows = [
+        (1, None, '{"id": "a", "name": "a-day2"}', dt.datetime(2026, 1, 2, 9)),
+        (2, None, '{"id": "b", "name": "b-day1"}', dt.datetime(2026, 1, 1, 9)),
+        (3, None, '{"id": "a", "name": "a-day1"}', dt.datetime(2026, 1, 1, 23)),
+        (4, None, '{"id": "c", "year": "bad"}', dt.datetime(2026, 1, 1, 1)),
+        (5, None, '{"id": "c", "name": "c-day3"}', dt.datetime(2026, 1, 3, 1)),
+    ]
+    fr = spark.createDataFrame(rows, "id BIGINT, sector STRING, raw_data STRING, fetched_at TIMESTAMP")
+    landing = Landing(spark, D).with_tables(factor_raw=fr)
+    wh = loads.workspace(spark, "replay")
+    jobs.replay_by_day(wh, landing)
+    stored = dict(wh.table("silver", "emission_factors").select("id", "name").collect())
+    assert stored == {"a": "a-day1", "b": "b-day1", "c": "c-day3"}
+    fr.write.mode("overwrite").parquet(f"{wh.root}/input/factor_raw.parquet")
+    got = {r["id"]: (r["landing_id"], r["changed_vs_one_shot"])
+           for r in audits.daily_replay(spark, f"{wh.root}/input").collect()}
+    assert got == {"a": (3, True), "b": (2, False), "c": (5, False)}
