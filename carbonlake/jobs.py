@@ -70,33 +70,45 @@ def _quarantine(wh: Warehouse, parsed: DataFrame, source_table: str, run_ts) ->
 
 # -- silver -----------------------------------------------------------------
 
-def load_silver_regions(wh: Warehouse, landing: Landing, run_ts=None) -> StepResult:
-    incoming = silver.silver_regions(landing.factor_raw, landing.country_codes)
+def load_silver_regions(wh: Warehouse, landing: Landing, run_ts=None,
+                        parsed: DataFrame | None = None) -> StepResult:
+    """Landed region codes not yet stored, with country names.  ``parsed``
+    (from ``parse_factors``) lets a run share one parse with the factor step."""
+    if parsed is not None:
+        incoming = silver.regions_from_parsed(parsed, landing.country_codes)
+    else:
+        incoming = silver.silver_regions(landing.factor_raw, landing.country_codes)
     new = absent_rows(incoming, wh.table("silver", "regions"), "region_code")
     return StepResult("regions", wh.append("silver", "regions", new))
 
 
 def _load_winners(wh: Warehouse, parsed: DataFrame, columns, table: str, source_table: str,
-                  run_ts, strict: bool) -> StepResult:
+                  run_ts, strict: bool, keep: bool = False) -> StepResult:
     if strict:
         parsed = _strict(parsed, source_table)
-    parsed = parsed.persist(StorageLevel.MEMORY_AND_DISK)
+    if not keep:
+        parsed = parsed.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         refused = _quarantine(wh, parsed, source_table, run_ts)
         winners = silver.winners(parsed, columns).select(*columns)
         new = absent_rows(winners, wh.table("silver", table), "id")
         inserted = wh.append("silver", table, _stamp(new, run_ts))
     finally:
-        parsed.unpersist()
+        if not keep:
+            parsed.unpersist()
     return StepResult(table, inserted, refused)
 
 
 def load_silver_factors(wh: Warehouse, landing: Landing, run_ts=None,
-                        strict: bool = False) -> StepResult:
-    """Typed factor winners not yet stored; refused rows to quarantine."""
+                        strict: bool = False, parsed: DataFrame | None = None) -> StepResult:
+    """Typed factor winners not yet stored; refused rows to quarantine.
+    ``parsed`` is an already persisted ``parse_factors`` result to reuse."""
     run_ts = run_ts or run_timestamp(wh.spark)
-    return _load_winners(wh, silver.parse_factors(landing.factor_raw), silver.FACTOR_COLUMNS,
-                         "emission_factors", "factor_raw", run_ts, strict)
+    keep = parsed is not None
+    if parsed is None:
+        parsed = silver.parse_factors(landing.factor_raw)
+    return _load_winners(wh, parsed, silver.FACTOR_COLUMNS, "emission_factors", "factor_raw",
+                         run_ts, strict, keep)
 
 
 def load_silver_estimates(wh: Warehouse, landing: Landing, run_ts=None,
@@ -148,9 +160,10 @@ def load_emissions_fact(wh: Warehouse, system_code: str = DEFAULT_SYSTEM_CODE,
 
 # -- runs -------------------------------------------------------------------
 
-def silver_steps(wh: Warehouse, landing: Landing, run_ts, strict: bool = False):
-    yield lambda: load_silver_regions(wh, landing, run_ts)
-    yield lambda: load_silver_factors(wh, landing, run_ts, strict)
+def silver_steps(wh: Warehouse, landing: Landing, run_ts, strict: bool = False,
+                 parsed: DataFrame | None = None):
+    yield lambda: load_silver_regions(wh, landing, run_ts, parsed)
+    yield lambda: load_silver_factors(wh, landing, run_ts, strict, parsed)
     yield lambda: load_silver_estimates(wh, landing, run_ts, strict)
 
 
@@ -172,9 +185,14 @@ def _run(steps, stop_after: int | None) -> list[StepResult]:
 
 def run_silver(wh: Warehouse, landing: Landing, run_ts=None, strict: bool = False,
                stop_after: int | None = None) -> list[StepResult]:
-    """Regions, factors, then estimates, each committed on its own."""
+    """Regions, factors, then estimates, each committed on its own.  The
+    factor landing table is parsed once for the first two steps."""
     run_ts = run_ts or run_timestamp(wh.spark)
-    return _run(silver_steps(wh, landing, run_ts, strict), stop_after)
+    parsed = silver.parse_factors(landing.factor_raw).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return _run(silver_steps(wh, landing, run_ts, strict, parsed), stop_after)
+    finally:
+        parsed.unpersist()
 
 
 def run_gold(wh: Warehouse, system_code: str = DEFAULT_SYSTEM_CODE, run_ts=None,

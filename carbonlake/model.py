@@ -21,13 +21,28 @@ from carbonlake.sources.landing import Landing
 
 
 class EmissionsModel:
-    def __init__(self, landing: Landing, system_code: str = DEFAULT_SYSTEM_CODE):
+    """Lazy silver, gold and summary over one landing folder.
+
+    With ``materialize`` the typed parse of each landing table is written
+    once to the checkpoint folder (``DataFrame.checkpoint``) the first time
+    it is needed, so plans with several consumers (dimensions, fact, joins)
+    read typed rows instead of parsing every payload again.  The checkpoint
+    also cuts the lineage, so a lost executor recomputes from typed rows.
+    """
+
+    def __init__(self, landing: Landing, system_code: str = DEFAULT_SYSTEM_CODE,
+                 materialize: bool = False):
         self.landing = landing
         self.system_code = system_code
+        self.materialize = materialize
 
     @classmethod
-    def at(cls, spark: SparkSession, landing_dir: str, system_code: str = DEFAULT_SYSTEM_CODE):
-        return cls(Landing(spark, landing_dir), system_code)
+    def at(cls, spark: SparkSession, landing_dir: str, system_code: str = DEFAULT_SYSTEM_CODE,
+           materialize: bool = False):
+        return cls(Landing(spark, landing_dir), system_code, materialize)
+
+    def _keep(self, df: DataFrame) -> DataFrame:
+        return df.checkpoint(eager=True) if self.materialize else df
 
     @property
     def spark(self) -> SparkSession:
@@ -36,11 +51,11 @@ class EmissionsModel:
     # silver
     @cached_property
     def parsed_factors(self) -> DataFrame:
-        return silver.parse_factors(self.landing.factor_raw)
+        return self._keep(silver.parse_factors(self.landing.factor_raw))
 
     @cached_property
     def parsed_estimates(self) -> DataFrame:
-        return silver.parse_estimates(self.landing.estimate_raw)
+        return self._keep(silver.parse_estimates(self.landing.estimate_raw))
 
     @cached_property
     def silver_factors(self) -> DataFrame:
@@ -53,7 +68,7 @@ class EmissionsModel:
 
     @cached_property
     def silver_regions(self) -> DataFrame:
-        return silver.silver_regions(self.landing.factor_raw, self.landing.country_codes)
+        return silver.regions_from_parsed(self.parsed_factors, self.landing.country_codes)
 
     # gold
     @cached_property

@@ -21,15 +21,18 @@ def max_before(df: DataFrame, order_col: str, value_col: str, out_col: str,
                partition_by: Sequence[str] = (), bucket_width: int = DEFAULT_ID_BUCKET,
                initial: Column | None = None) -> DataFrame:
     """Add ``out_col`` = max(value_col) over rows with a smaller ``order_col``
-    (within ``partition_by``), or ``initial`` / NULL when there is none."""
+    (within ``partition_by``), or ``initial`` / NULL when there is none.
+
+    Rows are shuffled once, by id range; the per-range maxima are read back
+    from the same partitions and only that small table is joined back."""
     part = list(partition_by)
-    b = F.floor(F.col(order_col) / F.lit(bucket_width)).alias("_mb")
-    keyed = df.select("*", b)
-    per_bucket = keyed.groupBy(*part, "_mb").agg(F.max(value_col).alias("_bmax"))
+    keyed = df.select("*", F.floor(F.col(order_col) / F.lit(bucket_width)).alias("_mb"))
+    wi = Window.partitionBy(*part, "_mb").orderBy(order_col)
+    inner = keyed.select("*", F.max(value_col).over(
+        wi.rowsBetween(Window.unboundedPreceding, -1)).alias("_inner"))
+    per_bucket = inner.groupBy(*part, "_mb").agg(F.max(value_col).alias("_bmax"))
     wb = Window.partitionBy(*part).orderBy("_mb").rowsBetween(Window.unboundedPreceding, -1)
     prior = per_bucket.select(*part, "_mb", F.max("_bmax").over(wb).alias("_prior"))
-    wi = Window.partitionBy(*part, "_mb").orderBy(order_col).rowsBetween(Window.unboundedPreceding, -1)
-    inner = keyed.select("*", F.max(value_col).over(wi).alias("_inner"))
     joined = inner.join(prior, [*part, "_mb"], "inner")
     parts = [F.col("_prior"), F.col("_inner")]
     if initial is not None:

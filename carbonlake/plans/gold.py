@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carbonlake.functions.lineage import DEFAULT_SYSTEM_CODE, lineage_columns
-from carbonlake.operators.surrogate import dense_ids, rank_small
+from carbonlake.operators.surrogate import rank_small, unique_ids
 
 REGION_DIM_SCHEMA = ("region_dim_id BIGINT, region_code STRING, country_name STRING, "
                      "source_system_key STRING, source_system_code STRING")
@@ -34,10 +34,6 @@ FACT_SCHEMA = ("emission_factors_fact_id BIGINT, region_dim_id BIGINT, sector_di
 STAR_COLUMNS = ["source_system_key", "country_name", "region_code", "sector_name", "year",
                 "emission_factor_name", "co2e_unit", "activity_unit", "co2e", "activity_value"]
 
-# Hash buckets used to number fact rows in parallel.
-FACT_ID_BUCKETS = 256
-
-
 def _columns(schema: str) -> list[str]:
     return [f.strip().split(" ")[0] for f in re.split(r",(?![^()]*\))", schema)]
 
@@ -148,16 +144,13 @@ def fact_rows(silver_estimates: DataFrame, silver_factors: DataFrame, region_dim
     )
 
 
-def number_facts(rows: DataFrame, start=0, buckets: int = FACT_ID_BUCKETS) -> DataFrame:
-    """Give fact rows unique, gap-free ids above ``start``.
+def number_facts(rows: DataFrame, start: int = 0) -> DataFrame:
+    """Give new fact rows unique ids above ``start`` (the stored maximum).
 
-    Rows are spread over hash buckets of their unique key and numbered in
-    parallel, so no single task sees the whole table.
-    """
-    key = F.col("source_system_key")
-    out = dense_ids(rows, "emission_factors_fact_id", [key],
-                    [F.pmod(F.xxhash64(key), F.lit(buckets))], start)
-    return out.select(*FACT_COLUMNS)
+    Fact ids only need to be unique, so they are handed out per task in one
+    pass over the rows being loaded: no shuffle, and the join pipeline that
+    produces the rows runs once."""
+    return unique_ids(rows, "emission_factors_fact_id", start).select(*FACT_COLUMNS)
 
 
 def emissions_fact(silver_estimates: DataFrame, silver_factors: DataFrame, region_dim_df: DataFrame,

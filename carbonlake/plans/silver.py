@@ -154,6 +154,13 @@ def silver_regions(factor_raw: DataFrame, country_codes: DataFrame) -> DataFrame
     return with_country(landed_regions(factor_raw), "region_code", country_codes)
 
 
+def regions_from_parsed(parsed_factors: DataFrame, country_codes: DataFrame) -> DataFrame:
+    """``silver_regions`` from already parsed factor rows (``parse_factors``)."""
+    codes = (parsed_factors.filter(F.col("is_object") & F.col("region").isNotNull())
+             .select(F.col("region").alias("region_code")).distinct())
+    return with_country(codes, "region_code", country_codes)
+
+
 def rejected_records(factor_raw: DataFrame, estimate_raw: DataFrame) -> DataFrame:
     """Refused landing rows of both tables with the first failing check."""
     f = (parse_factors(factor_raw).filter(F.col("reason").isNotNull())

@@ -13,7 +13,7 @@ from carbonlake.plans import gold, silver
 
 
 def _model(spark, landing_dir, system_code=DEFAULT_SYSTEM_CODE) -> EmissionsModel:
-    return EmissionsModel.at(spark, landing_dir, system_code)
+    return EmissionsModel.at(spark, landing_dir, system_code, materialize=True)
 
 
 def star_detail(m: EmissionsModel) -> DataFrame:

@@ -11,11 +11,11 @@ from carbonlake.functions.regions import with_country
 from carbonlake.model import EmissionsModel
 from carbonlake.operators.dedup import first_wins
 from carbonlake.operators.surrogate import dense_ids_by_number
-from carbonlake.plans import gold, silver
+from carbonlake.plans import silver
 
 
 def _model(spark, landing_dir, system_code=DEFAULT_SYSTEM_CODE) -> EmissionsModel:
-    return EmissionsModel.at(spark, landing_dir, system_code)
+    return EmissionsModel.at(spark, landing_dir, system_code, materialize=True)
 
 
 def country_lookup(spark: SparkSession, landing_dir: str) -> DataFrame:
@@ -38,7 +38,7 @@ def surrogate_keys(spark: SparkSession, landing_dir: str) -> DataFrame:
         F.lit("estimate").alias("source_table"), F.col("id").alias("record_id"),
         F.col("landing_id"))
     return dense_ids_by_number(f.unionByName(e), "seq", "landing_id",
-                               partition_by=["source_table"]).select(
+                               partition_by=["source_table"], checkpoint=True).select(
         "source_table", "record_id", "landing_id", "seq")
 
 

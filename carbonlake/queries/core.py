@@ -12,7 +12,7 @@ from carbonlake.plans import gold, reports, silver
 
 
 def _model(spark, landing_dir, system_code=DEFAULT_SYSTEM_CODE) -> EmissionsModel:
-    return EmissionsModel.at(spark, landing_dir, system_code)
+    return EmissionsModel.at(spark, landing_dir, system_code, materialize=True)
 
 
 def dedup_first_wins(spark: SparkSession, landing_dir: str) -> DataFrame:

@@ -40,7 +40,8 @@ def approx_distinct_activities(spark: SparkSession, landing_dir: str) -> DataFra
 
 def approx_co2e_quantiles(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Per country: exact n and sketched median and 90th percentile of fact CO2e."""
-    d = star_detail(EmissionsModel.at(spark, landing_dir)).filter(F.col("co2e").isNotNull())
+    d = star_detail(EmissionsModel.at(spark, landing_dir, materialize=True)).filter(
+        F.col("co2e").isNotNull())
     q = F.percentile_approx(F.col("co2e").cast("double"), [0.5, 0.9], QUANTILE_ACCURACY)
     out = d.groupBy("country_name").agg(F.count(F.lit(1)).alias("n"), q.alias("_q"))
     return out.select("country_name", "n", F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p90"))

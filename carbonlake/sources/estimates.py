@@ -20,10 +20,6 @@ STANDARD_ENERGY = 1000
 STANDARD_ENERGY_UNIT = "kWh"
 
 
-def _json_or_null(c: Column) -> Column:
-    return F.coalesce(F.to_json(c), F.lit("null"))
-
-
 def energy_rows(factor_raw: DataFrame) -> DataFrame:
     """Factor landing rows whose payload's ``unit_type`` is the JSON string
     ``Energy`` exactly, with the fields a request needs (as VARIANTs).
@@ -89,7 +85,7 @@ def estimate_batches(factor_raw: DataFrame, from_id: int, to_id: int,
     consecutive batches of 100."""
     sel = factor_raw.filter((F.col("id") >= from_id) & (F.col("id") <= to_id))
     req = estimate_requests(sel, data_version)
-    ranked = dense_ids_by_number(req, "_rank", "id")
+    ranked = dense_ids_by_number(req, "_rank", "id", checkpoint=True)
     return ranked.select(
         (F.floor((F.col("_rank") - 1) / BATCH_SIZE) + 1).cast("int").alias("batch_no"),
         F.pmod(F.col("_rank") - 1, F.lit(BATCH_SIZE)).cast("int").alias("position"),
@@ -98,21 +94,31 @@ def estimate_batches(factor_raw: DataFrame, from_id: int, to_id: int,
 
 def request_duplicates(factor_raw: DataFrame, data_version: str = DEFAULT_DATA_VERSION) -> DataFrame:
     """Request values sent by two or more distinct record ids (a NULL record id
-    counts as a distinct sender per row)."""
+    counts as a distinct sender per row).
+
+    Landings are first collapsed to distinct (request, sender) pairs with a
+    count, so repeated landings of one record never travel further; the
+    id list of a request holds each distinct record id once."""
     rows = energy_rows(factor_raw)
     canon = F.to_json(jf.parse(request_json(F.col("activity_json"), F.col("region_json"),
                                             F.col("year_json"), data_version)))
-    keyed = rows.select(
-        canon.alias("req"), "activity_id", "region", "year_text", "record_id",
-        F.coalesce(F.col("record_id"), F.concat(F.lit("\u0000null:"),
-                                                F.col("landing_id").cast("string"))).alias("sender"))
-    return keyed.groupBy("req").agg(
+    sender = F.coalesce(F.col("record_id"),
+                        F.concat(F.lit("\u0000null:"), F.col("landing_id").cast("string")))
+    pairs = (rows.select(canon.alias("req"), "activity_id", "region", "year_text", "record_id",
+                         sender.alias("sender"))
+                 .groupBy("req", "sender")
+                 .agg(F.first("record_id").alias("record_id"),
+                      F.first("activity_id", ignorenulls=True).alias("activity_id"),
+                      F.first("region", ignorenulls=True).alias("region"),
+                      F.first("year_text", ignorenulls=True).alias("year_text"),
+                      F.count(F.lit(1)).alias("_n")))
+    return pairs.groupBy("req").agg(
         F.first("activity_id", ignorenulls=True).alias("activity_id"),
         F.first("region", ignorenulls=True).alias("region"),
         F.first("year_text", ignorenulls=True).alias("year_text"),
-        F.array_sort(F.collect_set("record_id")).alias("record_ids"),
-        F.count_distinct("sender").alias("_senders"),
-        F.count(F.lit(1)).alias("requests"),
+        F.array_sort(F.collect_list("record_id")).alias("record_ids"),
+        F.count(F.lit(1)).alias("_senders"),
+        F.sum("_n").alias("requests"),
     ).filter(F.col("_senders") >= 2).select("activity_id", "region", "year_text", "record_ids",
                                             "requests")
 
@@ -164,7 +170,7 @@ def estimate_landing_rows(estimate_responses: DataFrame, run_id: int, start_id:
     rows = items.select("batch_no", "pos", F.col("posted_at").alias("fetched_at"),
                         jf.text(F.col("item"), "$.emission_factor.activity_id").alias("activity_id"),
                         F.to_json("item").alias("raw_data"))
-    numbered = dense_ids(rows, "id", [F.col("pos")], [F.col("batch_no")], start_id)
+    numbered = dense_ids(rows, "id", [F.col("pos")], [F.col("batch_no")], start_id, checkpoint=True)
     return numbered.select("id", "activity_id", "raw_data", "fetched_at")
 
 

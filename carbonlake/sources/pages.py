@@ -168,5 +168,6 @@ def factor_landing_rows(factor_pages: DataFrame, run_id: int, start_id: int,
     rows = recs.select("sector", "page", "pos", "fetched_at",
                        jf.text(F.col("rec"), "$.sector").alias("record_sector"),
                        tag_sector(F.col("rec"), F.col("sector")).alias("raw_data"))
-    numbered = dense_ids(rows, "id", [F.col("pos")], [F.col("sector"), F.col("page")], start_id)
+    numbered = dense_ids(rows, "id", [F.col("pos")], [F.col("sector"), F.col("page")], start_id,
+                         checkpoint=True)
     return numbered.select("id", F.col("record_sector").alias("sector"), "raw_data", "fetched_at")

@@ -73,3 +73,18 @@ def test_absent_rows_null_semantics(spark):
     stored = spark.createDataFrame([("a",), (None,)], "k STRING")
     assert sorted(r["k"] or "-" for r in absent_rows(new, stored, "k").collect()) == ["-", "b"]
     assert [r["k"] for r in absent_rows(new, stored, "k", null_equal=True).collect()] == ["b"]
+
+
+def test_exact_quantiles_hot_group_spans_slices(spark):
+    # One group holds most rows; it is spread over several range slices.
+    rng = random.Random(9)
+    rows = [("hot", float(rng.randint(0, 10_000))) for _ in range(3000)]
+    rows += [("cold", float(v)) for v in range(7)]
+    df = spark.createDataFrame(rows, "g STRING, v DOUBLE")
+    got = {r["g"]: r for r in exact_quantiles(df, ["g"], "v", {"p50": 0.5, "p90": 0.9},
+                                              slices=8).collect()}
+    for g in ("hot", "cold"):
+        vals = np.array([v for k, v in rows if k == g])
+        assert got[g]["n"] == len(vals)
+        assert abs(got[g]["p50"] - np.percentile(vals, 50)) < 1e-9
+        assert abs(got[g]["p90"] - np.percentile(vals, 90)) < 1e-9

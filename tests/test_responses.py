@@ -126,3 +126,20 @@ def test_response_check_counts(spark):
     assert got[2]["returned"] is None and got[2]["ok"] is False
     with pytest.raises(Exception, match="no successful response"):
         est.estimate_landing_rows(df, 1, 0).collect()
+
+
+def test_request_duplicates(spark):
+    recs = [
+        (1, {"id": "a", "activity_id": "x", "unit_type": "Energy", "region": "US", "year": 2020}),
+        (2, {"id": "b", "activity_id": "x", "unit_type": "Energy", "region": "US", "year": 2020}),
+        (3, {"id": "a", "activity_id": "x", "unit_type": "Energy", "region": "US", "year": 2020}),
+        (4, {"id": "c", "activity_id": "x", "unit_type": "Energy", "region": "US", "year": "2020"}),
+        (5, {"activity_id": "y", "unit_type": "Energy", "region": None, "year": 2021}),
+        (6, {"activity_id": "y", "unit_type": "Energy", "region": None, "year": 2021}),
+        (7, {"id": "d", "activity_id": "z", "unit_type": "Energy"}),
+    ]
+    df = spark.createDataFrame([(i, None, json.dumps(r), T0) for i, r in recs],
+                               "id BIGINT, sector STRING, raw_data STRING, fetched_at TIMESTAMP")
+    got = sorted((r["activity_id"], r["year_text"], tuple(r["record_ids"]), r["requests"])
+                 for r in est.request_duplicates(df).collect())
+    assert got == [("x", "2020", ("a", "b"), 3), ("y", "2021", (), 2)]
