@@ -82,7 +82,7 @@ def test_exact_quantiles_hot_group_spans_slices(spark):
     rows += [("cold", float(v)) for v in range(7)]
     df = spark.createDataFrame(rows, "g STRING, v DOUBLE")
     got = {r["g"]: r for r in exact_quantiles(df, ["g"], "v", {"p50": 0.5, "p90": 0.9},
-                                              slices=8).collect()}
+                                              slices=8, max_task_values=100).collect()}
     for g in ("hot", "cold"):
         vals = np.array([v for k, v in rows if k == g])
         assert got[g]["n"] == len(vals)
