@@ -154,8 +154,12 @@ def load_emissions_fact(wh: Warehouse, system_code: str = DEFAULT_SYSTEM_CODE,
     new = absent_rows(rows, wh.table("gold", "emission_factors_fact"), "source_system_key")
     start = wh.max_id("gold", "emission_factors_fact", "emission_factors_fact_id")
     numbered = gold.number_facts(new, start)
+    # Cluster rows by year before the partitioned write, so each task writes
+    # one or two year folders; a year holding many rows still spreads over
+    # several tasks because the key continues the range.
+    clustered = numbered.repartitionByRange("year_dim_id", "source_system_key")
     return StepResult("emission_factors_fact",
-                      wh.append("gold", "emission_factors_fact", _stamp(numbered, run_ts)))
+                      wh.append("gold", "emission_factors_fact", _stamp(clustered, run_ts)))
 
 
 # -- runs -------------------------------------------------------------------

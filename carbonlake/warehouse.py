@@ -41,6 +41,11 @@ LAYERS: dict[str, dict[str, str]] = {
 }
 QUARANTINE = ("quarantine", "rejected_records", f"{silver.REJECT_SCHEMA}, {AUDIT}")
 
+# Partition columns of tables stored partitioned.  The fact is partitioned by
+# year, so reports filtered on a year read only that year's files (the year
+# dimension filter prunes fact partitions at run time).
+PARTITION_COLUMNS = {("gold", "emission_factors_fact"): ["year_dim_id"]}
+
 VIEW_SQL = """
 SELECT r.country_name, s.sector_name, y.year, f.emission_factor_name, f.co2e_unit,
        f.activity_unit,
@@ -101,8 +106,10 @@ class Warehouse:
     def _create_table(self, layer: str, table: str) -> None:
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.db(layer)} "
                        f"LOCATION '{self.root.rstrip('/')}/{layer}'")
+        parts = PARTITION_COLUMNS.get((layer, table))
+        partitioned = f"PARTITIONED BY ({', '.join(parts)}) " if parts else ""
         self.spark.sql(f"CREATE TABLE IF NOT EXISTS {self.name(layer, table)} "
-                       f"({self.schema(layer, table)}) USING parquet "
+                       f"({self.schema(layer, table)}) USING parquet {partitioned}"
                        f"LOCATION '{self.path(layer, table)}'")
 
     def create_layers(self) -> "Warehouse":
@@ -138,12 +145,21 @@ class Warehouse:
     def append(self, layer: str, table: str, df: DataFrame) -> int:
         """Append ``df`` (columns matched by name, cast to the table's types)
         and return the number of rows written, measured during the write."""
-        fields = _fields(self.schema(layer, table))
-        out = df.select(*[F.col(c).cast(t).alias(c) for c, t in fields])
+        types = dict(_fields(self.schema(layer, table)))
+        # insertInto is positional; partition columns come last in the table.
+        parts = PARTITION_COLUMNS.get((layer, table), [])
+        order = [c for c in types if c not in parts] + parts
+        out = df.select(*[F.col(c).cast(types[c]).alias(c) for c in order])
         obs = Observation(f"append_{table}")
         out.observe(obs, F.count(F.lit(1)).alias("rows")).write.insertInto(self.name(layer, table))
         return int(obs.get.get("rows", 0) or 0)
 
+    def append_frame(self, layer: str, table: str, df: DataFrame, overwrite: bool = False) -> None:
+        types = dict(_fields(self.schema(layer, table)))
+        parts = PARTITION_COLUMNS.get((layer, table), [])
+        order = [c for c in types if c not in parts] + parts
+        df.select(*order).write.insertInto(self.name(layer, table), overwrite=overwrite)
+
     def max_id(self, layer: str, table: str, id_col: str) -> int:
         """Largest stored id (0 when empty): a single scalar."""
         v = self.table(layer, table).agg(F.max(id_col)).first()[0]
@@ -157,7 +173,7 @@ class Warehouse:
         numbered from the stored maximum."""
         for t in LAYERS[layer]:
             empty = self.spark.createDataFrame([], self.schema(layer, t))
-            empty.write.insertInto(self.name(layer, t), overwrite=True)
+            self.append_frame(layer, t, empty, overwrite=True)
 
     def reset(self, layer: str) -> None:
         """Drop and recreate one layer's tables empty.  The view depends on
@@ -170,6 +186,7 @@ class Warehouse:
             empty = self.spark.createDataFrame([], self.schema(layer, t))
             empty.write.mode("overwrite").parquet(self.path(layer, t))
             self._create_table(layer, t)
+            self.spark.catalog.refreshTable(self.name(layer, t))
         self.create_view()
 
     def view_readable(self) -> bool:

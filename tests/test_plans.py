@@ -50,3 +50,13 @@ def test_fact_load_plan(spark):
     formatted = plan_of(view, "formatted")
     assert "EqualTo(country_name,Canada)" in formatted
     assert "EqualTo(year,2021)" in formatted
+
+
+def test_year_filter_prunes_fact_partitions(spark):
+    wh = loads.workspace(spark, "prune")
+    jobs.run_silver(wh, Landing(spark, D))
+    jobs.run_gold(wh)
+    view = wh.view().filter(F.col("year") == 2021)
+    view.collect()
+    assert "dynamicpruning" in plan_of(view, "formatted").lower()
+    assert wh.table("gold", "emission_factors_fact").count() == loads.emissions_fact(spark, D).count()
