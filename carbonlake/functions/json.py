@@ -125,7 +125,7 @@ def parse_once(df: DataFrame, keep: list[str], fields, text_col: str = "raw_data
     column.  The fields are emitted through a one-row generator, so a later
     filter on them (``reason IS NULL``) stays above the parse instead of
     being pushed below it with the parse expression copied into every
-    reference.
+    use.
     """
     p = df.select(*keep, parse(text_col).alias("_v"))
     named = fields(F.col("_v"))

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what several queries return.
+"""DuckDB SQL stating what several queries return.
 
 Each constant is a self-contained query over the landing tables registered
 as views under their own names (factor_raw, estimate_raw, country_codes,
@@ -381,8 +381,8 @@ SELECT s.activity_id, s.factors, s.regions, s.years, coalesce(l.landings, 0) AS
 FROM s LEFT JOIN l ON s.activity_id IS NOT DISTINCT FROM l.activity_id
 """
 
-# Query name -> reference SQL.
-REFERENCE_SQL = {
+# Query name -> DuckDB SQL.
+DUCKDB_SQL = {
     "silver_factors": SILVER_FACTORS_SQL,
     "silver_estimates": SILVER_ESTIMATES_SQL,
     "silver_regions": SILVER_REGIONS_SQL,

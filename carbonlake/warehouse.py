@@ -177,16 +177,15 @@ class Warehouse:
 
     def reset(self, layer: str) -> None:
         """Drop and recreate one layer's tables empty.  The view depends on
-        gold, so it is dropped first and recreated afterwards."""
+        gold, so it is dropped first and recreated afterwards.  The tables are
+        external, so each is emptied through the catalog before it is dropped
+        and registered again with its original schema."""
         self.spark.sql(f"DROP VIEW IF EXISTS {self.view_name}")
         for t in LAYERS[layer]:
-            self.spark.sql(f"DROP TABLE IF EXISTS {self.name(layer, t)}")
-            # The tables are external: clear the folder by writing an empty
-            # table in its place, then register it again.
             empty = self.spark.createDataFrame([], self.schema(layer, t))
-            empty.write.mode("overwrite").parquet(self.path(layer, t))
+            self.append_frame(layer, t, empty, overwrite=True)
+            self.spark.sql(f"DROP TABLE IF EXISTS {self.name(layer, t)}")
             self._create_table(layer, t)
-            self.spark.catalog.refreshTable(self.name(layer, t))
         self.create_view()
 
     def view_readable(self) -> bool:

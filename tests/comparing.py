@@ -1,4 +1,4 @@
-"""Result comparison between Spark DataFrames and reference rows."""
+"""Result comparison between Spark DataFrames and rows computed by DuckDB."""
 
 from __future__ import annotations
 

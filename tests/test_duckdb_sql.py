@@ -3,7 +3,7 @@
 import pytest
 
 from carbonlake.queries import analytics, audits, core, landing, loads
-from carbonlake.queries.reference_sql import REFERENCE_SQL
+from carbonlake.queries.duckdb_sql import DUCKDB_SQL
 from conftest import data_dir
 from comparing import diff_rows, duckdb_rows, spark_rows
 
@@ -19,10 +19,10 @@ def query_function(name):
 
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
-@pytest.mark.parametrize("name", sorted(REFERENCE_SQL))
-def test_query_matches_reference(spark, name, folder):
+@pytest.mark.parametrize("name", sorted(DUCKDB_SQL))
+def test_query_matches_duckdb(spark, name, folder):
     d = data_dir(folder)
     cols, got = spark_rows(query_function(name)(spark, d))
-    ref_cols, want = duckdb_rows(REFERENCE_SQL[name], d)
+    ref_cols, want = duckdb_rows(DUCKDB_SQL[name], d)
     assert cols == ref_cols
     assert diff_rows(got, want) == []
