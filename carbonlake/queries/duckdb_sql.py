@@ -381,6 +381,54 @@ SELECT s.activity_id, s.factors, s.regions, s.years, coalesce(l.landings, 0) AS
 FROM s LEFT JOIN l ON s.activity_id IS NOT DISTINCT FROM l.activity_id
 """
 
+ACTIVITY_REGION_COMPARISON_SQL = f"""WITH {STAR_CTE},
+nn AS (SELECT * FROM star WHERE co2e IS NOT NULL),
+lo AS (SELECT activity_id, activity_unit, co2e_unit, year, country_name AS lowest_country
+       FROM nn QUALIFY row_number() OVER (PARTITION BY activity_id, activity_unit, co2e_unit, year
+                                          ORDER BY co2e, country_name COLLATE "binary") = 1),
+hi AS (SELECT activity_id, activity_unit, co2e_unit, year, country_name AS highest_country
+       FROM nn QUALIFY row_number() OVER (PARTITION BY activity_id, activity_unit, co2e_unit, year
+                                          ORDER BY co2e DESC, country_name COLLATE "binary") = 1),
+g AS (SELECT activity_id, activity_unit, co2e_unit, year, count(DISTINCT country_name) AS countries,
+             min(co2e) AS min_co2e, max(co2e) AS max_co2e
+      FROM nn GROUP BY ALL)
+SELECT g.activity_id, g.activity_unit, g.co2e_unit, g.year, g.countries, g.min_co2e, g.max_co2e,
+       CASE WHEN g.min_co2e <> 0 THEN CAST(g.max_co2e AS DOUBLE) / CAST(g.min_co2e AS DOUBLE) END
+           AS spread,
+       lo.lowest_country, hi.highest_country
+FROM g
+JOIN lo ON g.activity_id IS NOT DISTINCT FROM lo.activity_id
+       AND g.activity_unit IS NOT DISTINCT FROM lo.activity_unit
+       AND g.co2e_unit IS NOT DISTINCT FROM lo.co2e_unit AND g.year IS NOT DISTINCT FROM lo.year
+JOIN hi ON g.activity_id IS NOT DISTINCT FROM hi.activity_id
+       AND g.activity_unit IS NOT DISTINCT FROM hi.activity_unit
+       AND g.co2e_unit IS NOT DISTINCT FROM hi.co2e_unit AND g.year IS NOT DISTINCT FROM hi.year
+"""
+
+DIMENSION_KEY_LOOKUP_SQL = f"""WITH {PARSED_FACTORS_CTE}, {PARSED_ESTIMATES_CTE}, {REGIONS_CTE},
+rd AS (SELECT region_code, row_number() OVER (ORDER BY region_code COLLATE "binary") AS region_dim_id
+       FROM sr),
+sd AS (SELECT sector, row_number() OVER (ORDER BY sector COLLATE "binary" NULLS LAST) AS sector_dim_id
+       FROM (SELECT DISTINCT sector FROM sf)),
+yd AS (SELECT year, row_number() OVER (ORDER BY year) AS year_dim_id
+       FROM (SELECT DISTINCT year FROM sf WHERE year IS NOT NULL))
+SELECT se.id, rd.region_dim_id, sd.sector_dim_id, yd.year_dim_id
+FROM se JOIN sf ON se.id = sf.id
+JOIN rd ON se.region = rd.region_code
+JOIN sd ON sf.sector = sd.sector
+JOIN yd ON se.year = yd.year
+"""
+
+QUARANTINE_SUMMARY_SQL = f"""WITH {PARSED_FACTORS_CTE}, {PARSED_ESTIMATES_CTE},
+r AS (SELECT 'factor_raw' AS source_table, landing_id, fetched_at, reason FROM pf
+      WHERE reason IS NOT NULL
+      UNION ALL
+      SELECT 'estimate_raw', landing_id, fetched_at, reason FROM pe WHERE reason IS NOT NULL)
+SELECT source_table, reason, CAST(timezone('UTC', fetched_at) AS DATE) AS landing_day,
+       count(*) AS rows, min(landing_id) AS first_id, max(landing_id) AS last_id
+FROM r GROUP BY ALL
+"""
+
 # Query name -> DuckDB SQL.
 DUCKDB_SQL = {
     "silver_factors": SILVER_FACTORS_SQL,
@@ -417,4 +465,7 @@ DUCKDB_SQL = {
     "surrogate_keys": SURROGATE_KEYS_SQL,
     "daily_replay": DAILY_REPLAY_SQL,
     "activity_factor_counts": ACTIVITY_FACTOR_COUNTS_SQL,
+    "activity_region_comparison": ACTIVITY_REGION_COMPARISON_SQL,
+    "dimension_key_lookup": DIMENSION_KEY_LOOKUP_SQL,
+    "quarantine_summary": QUARANTINE_SUMMARY_SQL,
 }

@@ -364,3 +364,22 @@ def test_top_activities(spark, folder):
     got = [(r["rank"], r["activity_id"], r["est_rows"])
            for r in profiling.approx_top_activities(spark, data_dir(folder)).orderBy("rank").collect()]
     assert got == [(i + 1, a, float(n)) for i, (a, n) in enumerate(ranked)]
+
+
+def test_stream_landing_of_all_runs(spark):
+    from carbonlake.queries import streams
+    folder = "sf0.1"
+    start = max(r["id"] for r in table(folder, "factor_raw"))
+    by_run = defaultdict(list)
+    for (run, sector), (recs, _, _) in scan(folder).items():
+        by_run[run] += [(sector, p, i, x, ts) for p, i, x, ts in recs]
+    want, n = [], start
+    for run in sorted(by_run):
+        for sector, _, _, x, ts in sorted(by_run[run], key=lambda t: (t[0].encode(), t[1], t[2])):
+            n += 1
+            tagged = dict(x)
+            tagged["_sector"] = sector
+            want.append((n, x.get("sector"), canon(tagged), ts))
+    got = [(r["id"], r["sector"], canon(loads_exact(r["raw_data"])), r["fetched_at"])
+           for r in streams.stream_bronze_factor_ingest(spark, data_dir(folder)).collect()]
+    assert sorted(got, key=repr) == sorted(want, key=repr)
