@@ -12,7 +12,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from carbonlake.functions.lineage import DEFAULT_SYSTEM_CODE
@@ -56,7 +56,6 @@ def _strict(parsed: DataFrame, source_table: str) -> DataFrame:
 
 def _quarantine(wh: Warehouse, parsed: DataFrame, source_table: str, run_ts) -> int:
     """Store refused rows once each; return how many rows this step refused."""
-    from pyspark.sql import Observation
     refused = (parsed.filter(F.col("reason").isNotNull())
                      .select(F.lit(source_table).alias("source_table"),
                              F.col("landing_id").alias("id"), "reason"))

@@ -82,17 +82,25 @@ def emissions_stream(wh: Warehouse, landing: Landing, factor_stream: DataFrame,
                      available_now: bool = True) -> StreamingQuery:
     """Keep silver and gold current while both landing tables stream in.
 
-    Each micro-batch appends its landing rows, loads them into silver, then
-    runs the gold steps: dimensions first, then facts for every stored
+    Each micro-batch loads its landing rows into silver (insert-if-absent),
+    then runs the gold steps: dimensions first, then facts for every stored
     estimate not yet in the fact, so an estimate that arrived before its
     factor (or a dimension member) is loaded as soon as they exist.  Star
     rows of newly loaded facts are appended to a log that the summary
     stream reads."""
-    ensure_folder(wh.spark, star_log_path(wh), STAR_LOG_SCHEMA)
     f = factor_stream.select("id", "sector", F.lit(None).cast("string").alias("activity_id"),
                              "raw_data", "fetched_at", F.lit("factor").alias("_src"))
     e = estimate_stream.select("id", F.lit(None).cast("string").alias("sector"), "activity_id",
                                "raw_data", "fetched_at", F.lit("estimate").alias("_src"))
+    return _start(f.unionByName(e), emissions_batch(wh, landing, system_code), checkpoint,
+                  available_now)
+
+
+def emissions_batch(wh: Warehouse, landing: Landing, system_code: str = DEFAULT_SYSTEM_CODE):
+    """The micro-batch function of ``emissions_stream``: rows tagged ``_src``
+    'factor' or 'estimate' in, silver and gold loaded, new star rows logged.
+    Running it twice on the same rows changes nothing the second time."""
+    ensure_folder(wh.spark, star_log_path(wh), STAR_LOG_SCHEMA)
 
     def batch(df: DataFrame, epoch_id: int) -> None:
         df = df.persist()
@@ -103,17 +111,21 @@ def emissions_stream(wh: Warehouse, landing: Landing, factor_stream: DataFrame,
             ts = run_timestamp(wh.spark)
             part = landing.with_tables(factor_raw=fr, estimate_raw=er)
             jobs.run_silver(wh, part, ts)
-            before = wh.max_id("gold", "emission_factors_fact", "emission_factors_fact_id")
             jobs.run_gold(wh, system_code, ts)
-            new_facts = wh.table("gold", "emission_factors_fact").filter(
-                F.col("emission_factors_fact_id") > before)
+            # Log star rows of every fact not logged yet (not "ids above the
+            # old maximum"), so a micro-batch replayed after its fact load
+            # committed still logs those facts.
+            logged = wh.spark.read.schema(STAR_LOG_SCHEMA).parquet(star_log_path(wh)).select(
+                "source_system_key")
+            new_facts = wh.table("gold", "emission_factors_fact").join(
+                logged, "source_system_key", "left_anti")
             star = gold.star_join(new_facts, wh.table("gold", "region_dim"),
                                   wh.table("gold", "sector_dim"), wh.table("gold", "year_dim"))
             star.withColumn("batch_id", F.lit(epoch_id)).write.mode("append").parquet(star_log_path(wh))
         finally:
             df.unpersist()
 
-    return _start(f.unionByName(e), batch, checkpoint, available_now)
+    return batch
 
 
 
@@ -160,8 +172,14 @@ def bronze_factor_stream(wh: Warehouse, pages_stream: DataFrame, checkpoint: str
     every sector scan reaches its stop page are landed in ascending run
     order, each with ids continuing after the last landed id.  A run is
     recorded as landed (with the id it started from) before its rows are
-    appended, so a replayed micro-batch detects rows already written and
-    never lands a run twice."""
+    appended, so a replayed micro-batch never lands a run twice, and a run
+    whose append did not commit is landed again before any later run."""
+    return _start(pages_stream, pages_batch(wh), checkpoint, available_now)
+
+
+def pages_batch(wh: Warehouse):
+    """The micro-batch function of ``bronze_factor_stream``.  Replaying a
+    micro-batch lands no run twice."""
     root = wh.root.rstrip("/")
     staged_path = f"{root}/streams/factor_pages"
     runs_path = f"{root}/streams/landed_runs"
@@ -176,30 +194,26 @@ def bronze_factor_stream(wh: Warehouse, pages_stream: DataFrame, checkpoint: str
 
     def batch(df: DataFrame, epoch_id: int) -> None:
         df.withColumn("_epoch", F.lit(epoch_id)).write.mode("append").parquet(staged_path)
-        staged = (spark.read.parquet(staged_path).drop("_epoch").distinct())
+        staged = spark.read.parquet(staged_path).drop("_epoch").distinct()
+        # A run is recorded (with the id it starts from) before its rows are
+        # appended.  If the last recorded run's append never committed, the
+        # largest landing id still equals its start: land it again first.
+        last = read_runs().orderBy(F.col("start_id").desc()).limit(1).collect()
+        if last and wh.max_id("landing", "factor_raw", "id") == last[0]["start_id"]:
+            wh.append("landing", "factor_raw",
+                      pg.factor_landing_rows(staged, last[0]["run_id"], last[0]["start_id"]))
         plan = pg.scan_plan(staged)
         complete = (plan.groupBy("run_id")
                         .agg(F.count_if(F.col("stop_page").isNull()).alias("_missing"))
                         .filter(F.col("_missing") == 0).select("run_id"))
-        landed = read_runs()
-        todo = [r["run_id"] for r in complete.join(landed, "run_id", "left_anti")
+        todo = [r["run_id"] for r in complete.join(read_runs(), "run_id", "left_anti")
                 .orderBy("run_id").collect()]
         for run_id in todo:
             start = wh.max_id("landing", "factor_raw", "id")
-            spark.createDataFrame([(run_id, start)], "run_id BIGINT, start_id BIGINT") \
-                .write.mode("append").parquet(runs_path)
-            rows = pg.factor_landing_rows(staged, run_id, start)
-            wh.append("landing", "factor_raw", rows)
-        # Runs recorded but whose append did not commit are landed again.
-        for r in read_runs().collect():
-            if r["run_id"] in todo:
-                continue
-            stored = wh.table("landing", "factor_raw").filter(F.col("id") > r["start_id"]).limit(1)
-            if stored.isEmpty() and wh.max_id("landing", "factor_raw", "id") == r["start_id"]:
-                wh.append("landing", "factor_raw", pg.factor_landing_rows(staged, r["run_id"],
-                                                                          r["start_id"]))
-
-    return _start(pages_stream, batch, checkpoint, available_now)
+            spark.createDataFrame([(run_id, start)], runs_schema).write.mode("append").parquet(runs_path)
+            wh.append("landing", "factor_raw", pg.factor_landing_rows(staged, run_id, start))
+
+    return batch
 
 
 def hourly_fetch_counts_stream(factor_stream: DataFrame, checkpoint: str, sink_path: str,

@@ -103,3 +103,29 @@ def test_hourly_counts_equal_batch(spark, scratch):
     want = raw.groupBy(F.date_trunc("hour", "fetched_at").alias("window_start"), "sector").agg(
         F.count(F.lit(1)).alias("rows"))
     assert _rows(got.select("window_start", "sector", "rows")) == _rows(want)
+
+
+def test_replayed_micro_batches_change_nothing(spark):
+    # A micro-batch replayed after a failure runs the same function on the
+    # same rows again; nothing may be loaded or logged twice.
+    landing = Landing(spark, D)
+    f = landing.factor_raw.select("id", "sector", F.lit(None).cast("string").alias("activity_id"),
+                                  "raw_data", "fetched_at", F.lit("factor").alias("_src"))
+    e = landing.estimate_raw.select("id", F.lit(None).cast("string").alias("sector"), "activity_id",
+                                    "raw_data", "fetched_at", F.lit("estimate").alias("_src"))
+    wh = loads.workspace(spark, "replay-star")
+    run = sj.emissions_batch(wh, landing)
+    run(f.unionByName(e), 0)
+    run(f.unionByName(e), 0)
+    log = spark.read.schema(sj.STAR_LOG_SCHEMA).parquet(sj.star_log_path(wh))
+    assert log.count() == log.select("source_system_key").distinct().count()
+    assert log.count() == wh.table("gold", "emission_factors_fact").count()
+
+    wh2 = loads.workspace(spark, "replay-pages")
+    wh2.append("landing", "factor_raw", landing.factor_raw)
+    before = wh2.row_count("landing", "factor_raw")
+    pages = sj.pages_batch(wh2)
+    pages(landing.factor_pages, 0)
+    once = wh2.row_count("landing", "factor_raw")
+    pages(landing.factor_pages, 0)
+    assert wh2.row_count("landing", "factor_raw") == once > before
