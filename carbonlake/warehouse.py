@@ -142,23 +142,24 @@ class Warehouse:
             self.spark.catalog.refreshTable(self.name("gold", t))
         return self.spark.table(self.view_name)
 
-    def append(self, layer: str, table: str, df: DataFrame) -> int:
-        """Append ``df`` (columns matched by name, cast to the table's types)
-        and return the number of rows written, measured during the write."""
+    def _ordered(self, layer: str, table: str, df: DataFrame) -> DataFrame:
+        """Columns matched by name, cast to the table's types, in table order
+        (``insertInto`` is positional; partition columns come last)."""
         types = dict(_fields(self.schema(layer, table)))
-        # insertInto is positional; partition columns come last in the table.
         parts = PARTITION_COLUMNS.get((layer, table), [])
         order = [c for c in types if c not in parts] + parts
-        out = df.select(*[F.col(c).cast(types[c]).alias(c) for c in order])
+        return df.select(*[F.col(c).cast(types[c]).alias(c) for c in order])
+
+    def append(self, layer: str, table: str, df: DataFrame) -> int:
+        """Append ``df`` and return the number of rows written, measured
+        during the write."""
         obs = Observation(f"append_{table}")
-        out.observe(obs, F.count(F.lit(1)).alias("rows")).write.insertInto(self.name(layer, table))
+        out = self._ordered(layer, table, df).observe(obs, F.count(F.lit(1)).alias("rows"))
+        out.write.insertInto(self.name(layer, table))
         return int(obs.get.get("rows", 0) or 0)
 
     def append_frame(self, layer: str, table: str, df: DataFrame, overwrite: bool = False) -> None:
-        types = dict(_fields(self.schema(layer, table)))
-        parts = PARTITION_COLUMNS.get((layer, table), [])
-        order = [c for c in types if c not in parts] + parts
-        df.select(*order).write.insertInto(self.name(layer, table), overwrite=overwrite)
+        self._ordered(layer, table, df).write.insertInto(self.name(layer, table), overwrite=overwrite)
 
     def max_id(self, layer: str, table: str, id_col: str) -> int:
         """Largest stored id (0 when empty): a single scalar."""

@@ -125,3 +125,17 @@ def test_day_by_day_replay_matches_one_aggregation(spark):
     got = {r["id"]: (r["landing_id"], r["changed_vs_one_shot"])
            for r in audits.daily_replay(spark, f"{wh.root}/input").collect()}
     assert got == {"a": (3, True), "b": (2, False), "c": (5, False)}
+
+
+def test_end_to_end_refresh_equals_report_over_enlarged_landing(spark):
+    from carbonlake.model import EmissionsModel
+    from carbonlake.plans import reports
+    from carbonlake.queries import landing as lq
+    landing = Landing(spark, D)
+    factors = landing.factor_raw.unionByName(lq.bronze_factor_ingest(spark, D))
+    estimates = landing.estimate_raw.unionByName(lq.bronze_estimate_ingest(spark, D))
+    model = EmissionsModel(landing.with_tables(factor_raw=factors, estimate_raw=estimates))
+    want = reports.country_report(model.summary)
+    got = lq.end_to_end_refresh(spark, D)
+    assert sorted((r[0], round(r[1], 9)) for r in got.collect()) == \
+        sorted((r[0], round(r[1], 9)) for r in want.collect())
