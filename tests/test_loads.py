@@ -139,3 +139,20 @@ def test_end_to_end_refresh_equals_report_over_enlarged_landing(spark):
     got = lq.end_to_end_refresh(spark, D)
     assert sorted((r[0], round(r[1], 9)) for r in got.collect()) == \
         sorted((r[0], round(r[1], 9)) for r in want.collect())
+
+
+def test_strict_mode_fails_on_first_refused_row(spark):
+    import pytest
+    # Made-up landing rows: the second payload is truncated on purpose.
+    rows = [(1, None, '{"id": "a"}', dt.datetime(2026, 1, 1)),
+            (2, None, '{"id": "b", ', dt.datetime(2026, 1, 1))]
+    fr = spark.createDataFrame(rows, "id BIGINT, sector STRING, raw_data STRING, fetched_at TIMESTAMP")
+    landing = Landing(spark, D).with_tables(factor_raw=fr)
+    wh = loads.workspace(spark, "strict")
+    with pytest.raises(Exception, match="rejected factor_raw row 2"):
+        jobs.load_silver_factors(wh, landing, strict=True)
+    assert wh.row_count("silver", "emission_factors") == 0
+    jobs.load_silver_factors(wh, landing)
+    assert wh.row_count("silver", "emission_factors") == 1
+    assert [tuple(r) for r in wh.table("quarantine", "rejected_records")
+            .select("source_table", "id", "reason").collect()] == [("factor_raw", 2, "invalid_json")]
