@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import tempfile
 import uuid
 
@@ -58,6 +59,7 @@ def new_workspace(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def run_timestamp(spark: SparkSession):
-    """One timestamp for a whole run, taken from the session clock."""
-    return spark.sql("SELECT current_timestamp() AS ts").first()["ts"]
+def run_timestamp(spark: SparkSession) -> datetime.datetime:
+    """One timestamp (UTC, microseconds) for a whole run, taken on the
+    driver so that every step of the run stamps the same value."""
+    return datetime.datetime.now(datetime.timezone.utc)
