@@ -46,6 +46,14 @@ QUARANTINE = ("quarantine", "rejected_records", f"{silver.REJECT_SCHEMA}, {AUDIT
 # dimension filter prunes fact partitions at run time).
 PARTITION_COLUMNS = {("gold", "emission_factors_fact"): ["year_dim_id"]}
 
+# Tables bucketed by their record id.  Joins and insert-if-absent anti joins
+# on that id then read both sides bucket by bucket, without shuffling the
+# stored table.  The bucket count is part of the table location, so a
+# warehouse opened with another count uses other folders instead of
+# misreading files bucketed differently.
+BUCKET_COLUMNS = {("silver", "emission_factors"): "id", ("silver", "estimates"): "id"}
+DEFAULT_BUCKETS = 16
+
 VIEW_SQL = """
 SELECT r.country_name, s.sector_name, y.year, f.emission_factor_name, f.co2e_unit,
        f.activity_unit,
@@ -81,6 +89,7 @@ class Warehouse:
     spark: SparkSession
     root: str
     prefix: str = ""
+    buckets: int = DEFAULT_BUCKETS
 
     # -- names ------------------------------------------------------------
     def db(self, layer: str) -> str:
@@ -90,7 +99,8 @@ class Warehouse:
         return f"{self.db(layer)}.{table}"
 
     def path(self, layer: str, table: str) -> str:
-        return f"{self.root.rstrip('/')}/{layer}/{table}"
+        suffix = f".b{self.buckets}" if (layer, table) in BUCKET_COLUMNS else ""
+        return f"{self.root.rstrip('/')}/{layer}/{table}{suffix}"
 
     @property
     def view_name(self) -> str:
@@ -108,8 +118,10 @@ class Warehouse:
                        f"LOCATION '{self.root.rstrip('/')}/{layer}'")
         parts = PARTITION_COLUMNS.get((layer, table))
         partitioned = f"PARTITIONED BY ({', '.join(parts)}) " if parts else ""
+        key = BUCKET_COLUMNS.get((layer, table))
+        bucketed = f"CLUSTERED BY ({key}) INTO {self.buckets} BUCKETS " if key else ""
         self.spark.sql(f"CREATE TABLE IF NOT EXISTS {self.name(layer, table)} "
-                       f"({self.schema(layer, table)}) USING parquet {partitioned}"
+                       f"({self.schema(layer, table)}) USING parquet {partitioned}{bucketed}"
                        f"LOCATION '{self.path(layer, table)}'")
 
     def create_layers(self) -> "Warehouse":
@@ -148,7 +160,13 @@ class Warehouse:
         types = dict(_fields(self.schema(layer, table)))
         parts = PARTITION_COLUMNS.get((layer, table), [])
         order = [c for c in types if c not in parts] + parts
-        return df.select(*[F.col(c).cast(types[c]).alias(c) for c in order])
+        out = df.select(*[F.col(c).cast(types[c]).alias(c) for c in order])
+        key = BUCKET_COLUMNS.get((layer, table))
+        if key:
+            # Hash partitioning by the bucket key puts each bucket in one
+            # task, so a load writes one file per bucket.
+            out = out.repartition(self.buckets, key)
+        return out
 
     def append(self, layer: str, table: str, df: DataFrame) -> int:
         """Append ``df`` and return the number of rows written, measured
@@ -202,5 +220,9 @@ class Warehouse:
         return self.spark.createDataFrame(rows, "layer STRING, table_name STRING, row_count BIGINT")
 
 
-def open_warehouse(spark: SparkSession, root: str, prefix: str = "") -> Warehouse:
-    return Warehouse(spark, root, prefix).create_layers()
+def open_warehouse(spark: SparkSession, root: str, prefix: str = "",
+                   buckets: int = DEFAULT_BUCKETS) -> Warehouse:
+    """Open (creating when absent) the warehouse at ``root``.  ``buckets`` is
+    the bucket count of the silver tables: about one bucket per 256 MB of
+    silver data keeps joins on record id shuffle-free at any size."""
+    return Warehouse(spark, root, prefix, buckets).create_layers()

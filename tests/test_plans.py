@@ -60,3 +60,26 @@ def test_year_filter_prunes_fact_partitions(spark):
     view.collect()
     assert "dynamicpruning" in plan_of(view, "formatted").lower()
     assert wh.table("gold", "emission_factors_fact").count() == loads.emissions_fact(spark, D).count()
+
+
+def test_silver_join_on_id_reads_buckets_without_shuffle(spark):
+    wh = loads.workspace(spark, "buckets")
+    jobs.run_silver(wh, Landing(spark, D))
+    saved = {k: spark.conf.get(k, None) for k in ("spark.sql.autoBroadcastJoinThreshold",
+                                                  "spark.sql.adaptive.autoBroadcastJoinThreshold")}
+    try:
+        for k in saved:
+            spark.conf.set(k, "-1")
+        j = gold.estimate_factor_join(wh.table("silver", "estimates"),
+                                      wh.table("silver", "emission_factors"))
+        p = plan_of(j)
+        assert "SortMergeJoin" in p and "Exchange" not in p
+        assert j.count() == gold.estimate_factor_join(
+            wh.table("silver", "estimates").repartition(3),
+            wh.table("silver", "emission_factors").repartition(5)).count()
+    finally:
+        for k, v in saved.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
