@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from carbonlake.functions.lineage import DEFAULT_SYSTEM_CODE
+from carbonlake.functions.time import utc_date
 from carbonlake.operators.merge import absent_rows
 from carbonlake.plans import gold, silver
 from carbonlake.session import run_timestamp
@@ -227,7 +228,7 @@ def replay_by_day(wh: Warehouse, landing: Landing) -> list[StepResult]:
     """Load silver factors one UTC landing day at a time, in day order, each
     day insert-if-absent.  The list of days is one small value per day."""
     fr = landing.factor_raw
-    day = F.to_date("fetched_at")
+    day = utc_date("fetched_at")
     days = [r[0] for r in fr.select(day.alias("d")).distinct().orderBy("d").collect()]
     out = []
     for d in days:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from carbonlake.functions import json as jf
 from carbonlake.functions.lineage import DEFAULT_SYSTEM_CODE
 from carbonlake.functions.regions import with_country
+from carbonlake.functions.time import utc_date
 from carbonlake.model import EmissionsModel
 from carbonlake.operators.dedup import first_wins
 from carbonlake.operators.surrogate import dense_ids_by_number
@@ -66,7 +67,7 @@ def daily_replay(spark: SparkSession, landing_dir: str) -> DataFrame:
     """
     m = _model(spark, landing_dir)
     acc = silver.accepted(m.parsed_factors).select(
-        "id", F.to_date("fetched_at").alias("load_day"), "landing_id")
+        "id", utc_date("fetched_at").alias("load_day"), "landing_id")
     by_day = acc.groupBy("id").agg(F.min(F.struct("load_day", "landing_id")).alias("w"),
                                    F.min("landing_id").alias("one_shot"))
     return by_day.select("id", F.col("w.landing_id").alias("landing_id"),
@@ -279,6 +280,6 @@ def quarantine_summary(spark: SparkSession, landing_dir: str) -> DataFrame:
     e = (m.parsed_estimates.filter(F.col("reason").isNotNull())
          .select(F.lit("estimate_raw").alias("source_table"), "landing_id", "fetched_at", "reason"))
     return (f.unionByName(e)
-             .groupBy("source_table", "reason", F.to_date("fetched_at").alias("landing_day"))
+             .groupBy("source_table", "reason", utc_date("fetched_at").alias("landing_day"))
              .agg(F.count(F.lit(1)).alias("rows"), F.min("landing_id").alias("first_id"),
                   F.max("landing_id").alias("last_id")))
