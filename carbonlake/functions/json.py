@@ -138,8 +138,10 @@ def spread(df: DataFrame) -> DataFrame:
     than the cluster has task slots (a few large row groups), so that costly
     per-row parsing runs in parallel.  Large inputs already have enough
     partitions and are left alone."""
-    spark = df.sparkSession
-    slots = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < slots:
-        return df.repartition(slots)
-    return df
+    try:
+        slots = df.sparkSession.sparkContext.defaultParallelism
+        parts = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without RDD access (remote clients) keep the scan as is.
+        return df
+    return df.repartition(slots) if parts < slots else df

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from carbonlake.functions.lineage import DEFAULT_SYSTEM_CODE
 from carbonlake.plans import gold, reports, silver
+from carbonlake.session import checkpointed
 from carbonlake.sources.landing import Landing
 
 
@@ -42,7 +43,7 @@ class EmissionsModel:
         return cls(Landing(spark, landing_dir), system_code, materialize)
 
     def _keep(self, df: DataFrame) -> DataFrame:
-        return df.checkpoint(eager=True) if self.materialize else df
+        return checkpointed(df) if self.materialize else df
 
     @property
     def spark(self) -> SparkSession:

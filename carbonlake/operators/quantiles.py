@@ -21,6 +21,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from carbonlake.session import checkpointed
+
 
 # Distinct values of one group that one task may rank on its own.
 MAX_TASK_VALUES = 1_000_000
@@ -33,7 +35,7 @@ def exact_quantiles(df: DataFrame, group_cols: Sequence[str], value_col: str,
     g = list(group_cols)
     spark = df.sparkSession
     slices = slices or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    pairs = df.groupBy(*g, value_col).agg(F.count(F.lit(1)).alias("_c")).checkpoint(eager=True)
+    pairs = checkpointed(df.groupBy(*g, value_col).agg(F.count(F.lit(1)).alias("_c")))
     widest = pairs.groupBy(*g).count().agg(F.max("count")).first()[0] or 0
     if widest <= max_task_values:
         return _pick(_ranked_per_group(pairs, g, value_col), g, quantiles)
@@ -49,9 +51,9 @@ def _ranked_per_group(pairs: DataFrame, g: list[str], value_col: str) -> DataFra
 
 
 def _ranked_in_slices(pairs: DataFrame, g: list[str], value_col: str, slices: int) -> DataFrame:
-    ranged = (pairs.repartitionByRange(slices, *[F.col(c) for c in g], F.col(value_col))
-                   .withColumn("_slice", F.spark_partition_id())
-                   .checkpoint(eager=True))
+    ranged = checkpointed(
+        pairs.repartitionByRange(slices, *[F.col(c) for c in g], F.col(value_col))
+             .withColumn("_slice", F.spark_partition_id()))
     within = Window.partitionBy("_slice", *g).orderBy(value_col).rowsBetween(
         Window.unboundedPreceding, 0)
     local = ranged.select(*g, "_slice", F.col(value_col).cast("double").alias("_v"), "_c",

@@ -14,6 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from carbonlake.session import checkpointed
+
 # Landing ids are unique, so a bucket of this many consecutive ids holds at
 # most this many rows.
 DEFAULT_ID_BUCKET = 1 << 20
@@ -43,7 +45,7 @@ def dense_ids(df: DataFrame, id_col: str, order: Sequence[str | Column],
     within = Window.partitionBy(*part, *[F.col(b) for b in bnames])
     ranked = keyed.select("*", F.row_number().over(within.orderBy(*order)).alias("_rn"))
     if checkpoint:
-        ranked = ranked.checkpoint(eager=True)
+        ranked = checkpointed(ranked)
     sizes = ranked.groupBy(*part, *[F.col(b) for b in bnames]).agg(F.max("_rn").alias("_n"))
     before = Window.partitionBy(*part).orderBy(*[F.col(b) for b in bnames]).rowsBetween(
         Window.unboundedPreceding, -1)

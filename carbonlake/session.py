@@ -6,7 +6,7 @@ import datetime
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings the jobs are tuned for; callers may override any of them.
 RECOMMENDED_CONF = {
@@ -44,16 +44,27 @@ def shared_dir(spark: SparkSession) -> str:
     When it is unset (a local session) a fresh folder is created and set as
     the checkpoint directory, so later calls agree on it.
     """
-    d = spark.sparkContext.getCheckpointDir()
+    conf_dir = spark.conf.get("spark.checkpoint.dir", None)
+    try:
+        sc = spark.sparkContext
+    except Exception:
+        # Remote sessions expose no SparkContext; the setting is enough.
+        return (conf_dir or tempfile.mkdtemp(prefix="carbonlake-")).rstrip("/")
+    d = sc.getCheckpointDir()
     if not d:
-        d = spark.conf.get("spark.checkpoint.dir", None)
-    if not d:
-        d = tempfile.mkdtemp(prefix="carbonlake-")
-        spark.sparkContext.setCheckpointDir(d)
-        d = spark.sparkContext.getCheckpointDir() or d
+        d = conf_dir or tempfile.mkdtemp(prefix="carbonlake-")
+        sc.setCheckpointDir(d)
+        d = sc.getCheckpointDir() or d
     return d.rstrip("/")
 
 
+def checkpointed(df: DataFrame) -> DataFrame:
+    """``df`` computed once and written to the shared checkpoint folder; the
+    result reads those files and has no lineage to recompute."""
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def new_workspace(spark: SparkSession, name: str) -> str:
     """A new, unique folder path under the shared folder (not created here)."""
     return f"{shared_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
