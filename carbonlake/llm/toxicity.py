@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
 from carbonlake.llm.batches import small, strings
+from carbonlake.llm.storage import stored
 
 LETTERS = 27     # a to z, and one for everything between words
 ORDER = 4        # characters in an n-gram, so a model has at most 27^4 counts
@@ -191,11 +192,12 @@ def learn(docs: DataFrame, labelled: DataFrame, label_col: str = "toxic", id_col
             yield pa.array([sorted(restorer.words(t)) for t in strings(texts)],
                            pa.list_(pa.string()))
 
-    words = (docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-             .join(F.broadcast(chosen), "id")     # at most `sample` rows
-             .select("label", restored("text").alias("words"))
-             .select("label", "words", F.array_min(F.transform("words", lambda w: F.xxhash64(w)))
-                     .alias("family")))
+    words = stored(
+        docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+        .join(F.broadcast(chosen), "id")     # at most `sample` rows
+        .select("label", restored("text").alias("words"))
+        .select("label", "words", F.array_min(F.transform("words", lambda w: F.xxhash64(w)))
+                .alias("family")), "restored-words")
     toxic = F.col("label") == 1
     telling = (words.select("label", "family", F.explode("words").alias("word"))
                .groupBy("word", "family").agg(F.max(toxic.cast("int")).alias("toxic"))
