@@ -149,7 +149,7 @@ def learn(rows: pd.DataFrame, bad: np.ndarray, least_precision: float = 0.9,
           least_covered: int = 5, most_conditions: int = 3, most_rules: int = 12) -> list[Rule]:
     """Rules that reject, in order. ``rows`` holds ``MEASURES``; a third of
     them is kept apart to prune each rule and to decide whether it stays."""
-    apart = np.arange(len(rows)) % 3 == 0
+    apart = np.random.default_rng(0).permutation(len(rows)) % 3 == 0
     grown, pruned = rows[~apart], rows[apart]
     bad_g, bad_p = bad[~apart], bad[apart]
     rules: list[Rule] = []
