@@ -8,7 +8,7 @@ code generation.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # Largest magnitude that fits DECIMAL(36,18).
@@ -16,6 +16,8 @@ MEASURE_TYPE = "decimal(36,18)"
 
 _INTEGER_TYPES = ("BIGINT", "INT", "SMALLINT", "TINYINT")
 _NUMBER_PREFIXES = ("DECIMAL", "DOUBLE", "FLOAT")
+# Whole numbers that don't fit 64 bits.
+_LONG_INTEGER = r"^DECIMAL\((19|[23][0-9]),0\)$"
 
 
 def _col(c: str | Column) -> Column:
@@ -23,7 +25,13 @@ def _col(c: str | Column) -> Column:
 
 
 def parse(text: str | Column) -> Column:
-    """VARIANT of a JSON text, or NULL when the text is not valid JSON."""
+    """VARIANT of a JSON text, or NULL when the text is not valid JSON.
+
+    Of a repeated key the last value counts, as in most JSON readers. Spark
+    refuses such objects by default, so the session's setting is changed."""
+    session = SparkSession.getActiveSession()
+    if session is not None:
+        session.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     return F.try_parse_json(_col(text))
 
 
@@ -55,7 +63,7 @@ def type_name(parsed: Column, path: str) -> Column:
     t = json_type(parsed, path)
     return (
         F.when(t.isNull(), F.lit(None))
-        .when(t.isin(*_INTEGER_TYPES), F.lit("integer"))
+        .when(t.isin(*_INTEGER_TYPES) | t.rlike(_LONG_INTEGER), F.lit("integer"))
         .when(_starts_any(t, _NUMBER_PREFIXES), F.lit("number"))
         .when(t == "STRING", F.lit("string"))
         .when(t == "BOOLEAN", F.lit("boolean"))
@@ -90,17 +98,27 @@ def strict_int(parsed: Column, path: str) -> tuple[Column, Column]:
     return v, ok
 
 
-def strict_decimal(parsed: Column, path: str, dtype: str = MEASURE_TYPE) -> tuple[Column, Column]:
+def strict_decimal(parsed: Column, path: str, dtype: str = MEASURE_TYPE,
+                   text_col: str = "raw_data") -> tuple[Column, Column]:
     """(value, ok) for a NUMERIC(36,18) field.
 
     Accepted: absent, JSON null, a JSON number or numeric string that fits the
     type after rounding half away from zero.  NaN, infinities, other text and
-    other JSON types are refused.
+    other JSON types are refused.  A VARIANT keeps a number with an exponent as
+    a double; its digits are read from the JSON text in ``text_col``.
     """
     t = json_type(parsed, path)
+    keys = path.removeprefix("$.").split(".")
+    schema = dtype
+    for k in reversed(keys):
+        schema = f"STRUCT<`{k}`: {schema}>"
+    exact = F.from_json(_col(text_col), schema)
+    for k in keys:
+        exact = exact[k]
     v = (
-        F.when(t.isin(*_INTEGER_TYPES) | _starts_any(t, _NUMBER_PREFIXES),
-               F.try_variant_get(parsed, path, dtype))
+        F.when(t == "DOUBLE", exact)
+        .when(t.isin(*_INTEGER_TYPES) | _starts_any(t, _NUMBER_PREFIXES),
+              F.try_variant_get(parsed, path, dtype))
         .when(t == "STRING", text(parsed, path).try_cast(dtype))
     )
     ok = t.isNull() | (t == "VOID") | v.isNotNull()
@@ -132,16 +150,3 @@ def parse_once(df: DataFrame, keep: list[str], fields, text_col: str = "raw_data
     cols = [c.alias(n) for n, c in named.items()]
     return p.select(*keep, F.inline(F.array(F.struct(*cols))))
 
-
-def spread(df: DataFrame) -> DataFrame:
-    """Round-robin ``df`` over all cores when its scan yields fewer partitions
-    than the cluster has task slots (a few large row groups), so that costly
-    per-row parsing runs in parallel.  Large inputs already have enough
-    partitions and are left alone."""
-    try:
-        slots = df.sparkSession.sparkContext.defaultParallelism
-        parts = df.rdd.getNumPartitions()
-    except Exception:
-        # Sessions without RDD access (remote clients) keep the scan as is.
-        return df
-    return df.repartition(slots) if parts < slots else df

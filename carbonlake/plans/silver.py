@@ -31,7 +31,7 @@ REJECT_SCHEMA = "source_table STRING, id BIGINT, reason STRING"
 
 
 def _landing_cols(landing: DataFrame, *extra) -> DataFrame:
-    return jf.spread(landing.select(F.col("id").alias("landing_id"), "fetched_at", "raw_data", *extra))
+    return landing.select(F.col("id").alias("landing_id"), "fetched_at", "raw_data", *extra)
 
 
 def _factor_fields(v):

@@ -172,7 +172,7 @@ def duplicate_payloads(spark: SparkSession, landing_dir: str) -> DataFrame:
     m = _model(spark, landing_dir)
 
     def digests(df, name):
-        base = jf.spread(df.select(F.col("id").alias("landing_id"), "raw_data"))
+        base = df.select(F.col("id").alias("landing_id"), "raw_data")
         p = jf.parse_once(base, ["landing_id"], lambda v: {
             "digest": F.sha2(jf.canonical(v), 256)})
         return p.filter(F.col("digest").isNotNull()).withColumn("source_table", F.lit(name))
@@ -221,7 +221,7 @@ def payload_schema_check(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Payload fields whose JSON type differs from the expected record schema;
     a payload that is not a JSON object gives one row with found 'invalid'."""
     m = _model(spark, landing_dir)
-    base = jf.spread(m.landing.factor_raw.select(F.col("id").alias("landing_id"), "raw_data"))
+    base = m.landing.factor_raw.select(F.col("id").alias("landing_id"), "raw_data")
 
     def fields(v):
         out = {"is_object": jf.is_object("raw_data", v)}
@@ -247,8 +247,8 @@ def payload_schema_check(spark: SparkSession, landing_dir: str) -> DataFrame:
 def factor_payload_fields(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Non-promoted payload fields of the winning factor records."""
     m = _model(spark, landing_dir)
-    base = jf.spread(m.landing.factor_raw.select(F.col("id").alias("landing_id"), "fetched_at",
-                                                 "raw_data", F.col("sector").alias("landing_sector")))
+    base = m.landing.factor_raw.select(F.col("id").alias("landing_id"), "fetched_at",
+                                                 "raw_data", F.col("sector").alias("landing_sector"))
 
     def fields(v):
         out = silver._factor_fields(v)

@@ -24,7 +24,7 @@ def energy_rows(factor_raw: DataFrame) -> DataFrame:
     """Factor landing rows whose payload's ``unit_type`` is the JSON string
     ``Energy`` exactly, with the fields a request needs (as VARIANTs).
     No deduplication: each landing of a record is kept."""
-    base = jf.spread(factor_raw.select(F.col("id").alias("landing_id"), "raw_data"))
+    base = factor_raw.select(F.col("id").alias("landing_id"), "raw_data")
 
     def fields(v):
         return {
