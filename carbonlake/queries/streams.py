@@ -96,4 +96,5 @@ def stream_bronze_factor_ingest(spark: SparkSession, landing_dir: str) -> DataFr
     start = wh.max_id("landing", "factor_raw", "id")
     s = read_stream(spark, landing_dir, "factor_pages", sj.PAGES_SCHEMA)
     sj.bronze_factor_stream(wh, s, _cp(wh, "bronze")).awaitTermination()
+    sj.land_runs(wh, complete_input=True)
     return wh.table("landing", "factor_raw").filter(F.col("id") > start)

@@ -164,58 +164,86 @@ def current_summary(spark: SparkSession, sink_path: str) -> DataFrame:
 
 # -- landing -------------------------------------------------------------------
 
+RUNS_SCHEMA = "run_id BIGINT, start_id BIGINT"
+
+
+class LatePageError(RuntimeError):
+    """A new page arrived for a run that has been landed."""
+
+
 def bronze_factor_stream(wh: Warehouse, pages_stream: DataFrame, checkpoint: str,
                          available_now: bool = True) -> StreamingQuery:
-    """Land saved search pages as runs become complete.
-
-    Pages accumulate in a staging table.  After each micro-batch, runs whose
-    every sector scan reaches its stop page are landed in ascending run
-    order, each with ids continuing after the last landed id.  A run is
-    recorded as landed (with the id it started from) before its rows are
-    appended, so a replayed micro-batch never lands a run twice, and a run
-    whose append did not commit is landed again before any later run."""
+    """Land saved search pages run by run, in ascending run order.
+
+    Pages accumulate in a staging table.  A run stays open until a page of a
+    later run arrives, because a whole sector may still be on its way; call
+    ``land_runs(wh, complete_input=True)`` once no more pages will come.  A
+    new page for a landed run fails the stream."""
     return _start(pages_stream, pages_batch(wh), checkpoint, available_now)
 
 
+def _landing_paths(wh: Warehouse) -> tuple[str, str]:
+    staged, runs = (f"{wh.root.rstrip('/')}/streams/{t}" for t in ("factor_pages", "landed_runs"))
+    ensure_folder(wh.spark, runs, RUNS_SCHEMA)
+    ensure_folder(wh.spark, staged, PAGES_SCHEMA + ", _epoch BIGINT")
+    return staged, runs
+
+
 def pages_batch(wh: Warehouse):
     """The micro-batch function of ``bronze_factor_stream``.  Replaying a
     micro-batch lands no run twice."""
-    root = wh.root.rstrip("/")
-    staged_path = f"{root}/streams/factor_pages"
-    runs_path = f"{root}/streams/landed_runs"
+    staged_path, runs_path = _landing_paths(wh)
     spark = wh.spark
 
-    runs_schema = "run_id BIGINT, start_id BIGINT"
-    ensure_folder(spark, runs_path, runs_schema)
-    ensure_folder(spark, staged_path, PAGES_SCHEMA + ", _epoch BIGINT")
-
-    def read_runs():
-        return spark.read.schema(runs_schema).parquet(runs_path)
-
     def batch(df: DataFrame, epoch_id: int) -> None:
+        landed = spark.read.schema(RUNS_SCHEMA).parquet(runs_path).select("run_id").distinct()
+        staged = spark.read.parquet(staged_path).drop("_epoch")
+        known = staged.join(landed, "run_id", "left_semi").select(df.columns)
+        late = df.join(landed, "run_id", "left_semi").select(df.columns).subtract(known).head(1)
+        if late:
+            raise LatePageError(f"run {late[0]['run_id']} has been landed; new page for sector "
+                                f"{late[0]['sector']}: {late[0]['page']}")
         df.withColumn("_epoch", F.lit(epoch_id)).write.mode("append").parquet(staged_path)
-        staged = spark.read.parquet(staged_path).drop("_epoch").distinct()
-        # A run is recorded (with the id it starts from) before its rows are
-        # appended.  If the last recorded run's append never committed, the
-        # largest landing id still equals its start: land it again first.
-        last = read_runs().orderBy(F.col("start_id").desc()).limit(1).collect()
-        if last and wh.max_id("landing", "factor_raw", "id") == last[0]["start_id"]:
-            wh.append("landing", "factor_raw",
-                      pg.factor_landing_rows(staged, last[0]["run_id"], last[0]["start_id"]))
-        plan = pg.scan_plan(staged)
-        complete = (plan.groupBy("run_id")
-                        .agg(F.count_if(F.col("stop_page").isNull()).alias("_missing"))
-                        .filter(F.col("_missing") == 0).select("run_id"))
-        todo = [r["run_id"] for r in complete.join(read_runs(), "run_id", "left_anti")
-                .orderBy("run_id").collect()]
-        for run_id in todo:
-            start = wh.max_id("landing", "factor_raw", "id")
-            spark.createDataFrame([(run_id, start)], runs_schema).write.mode("append").parquet(runs_path)
-            wh.append("landing", "factor_raw", pg.factor_landing_rows(staged, run_id, start))
+        land_runs(wh)
 
     return batch
 
 
+def land_runs(wh: Warehouse, complete_input: bool = False) -> None:
+    """Land staged runs in ascending order, up to the first that misses a page.
+
+    The newest run is left open unless ``complete_input`` says that no more
+    pages will come.  A run is recorded, with the id it starts from, before
+    its rows are appended: if the append never commits, the run is landed
+    again before any later one."""
+    staged_path, runs_path = _landing_paths(wh)
+    spark = wh.spark
+    recorded = spark.read.schema(RUNS_SCHEMA).parquet(runs_path)
+    staged = spark.read.parquet(staged_path).drop("_epoch")
+
+    def land(run_id: int, start: int) -> None:
+        rows = staged.filter(F.col("run_id") == run_id).distinct()
+        wh.append("landing", "factor_raw", pg.factor_landing_rows(rows, run_id, start))
+
+    last = recorded.orderBy(F.col("start_id").desc(), F.col("run_id").desc()).head(1)
+    if last and wh.max_id("landing", "factor_raw", "id") == last[0]["start_id"]:
+        land(last[0]["run_id"], last[0]["start_id"])
+
+    newest = staged.agg(F.max("run_id")).first()[0]
+    waiting = staged.join(recorded.select("run_id"), "run_id", "left_anti")
+    if not complete_input:
+        waiting = waiting.filter(F.col("run_id") < F.lit(newest))
+    plan = (pg.scan_plan(waiting.distinct()).groupBy("run_id")
+            .agg(F.count_if(F.col("stop_page").isNull()).alias("missing")))
+    for run in plan.orderBy("run_id").collect():
+        if run["missing"]:
+            break
+        start = wh.max_id("landing", "factor_raw", "id")
+        spark.createDataFrame([(run["run_id"], start)], RUNS_SCHEMA).write.mode("append") \
+            .parquet(runs_path)
+        land(run["run_id"], start)
+
+
 def hourly_fetch_counts_stream(factor_stream: DataFrame, checkpoint: str, sink_path: str,
                                lateness: str = "30 days",
                                available_now: bool = True) -> StreamingQuery:

@@ -2,6 +2,7 @@
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from carbonlake.plans import silver
@@ -126,6 +127,49 @@ def test_replayed_micro_batches_change_nothing(spark):
     before = wh2.row_count("landing", "factor_raw")
     pages = sj.pages_batch(wh2)
     pages(landing.factor_pages, 0)
+    sj.land_runs(wh2, complete_input=True)
     once = wh2.row_count("landing", "factor_raw")
     pages(landing.factor_pages, 0)
+    sj.land_runs(wh2, complete_input=True)
     assert wh2.row_count("landing", "factor_raw") == once > before
+
+
+def _page(run, sector, page, *ids, total):
+    import datetime
+    import json
+    return (run, sector, page, datetime.datetime(2026, 1, run), 200,
+            json.dumps({"results": [{"id": i} for i in ids], "total_results": total}))
+
+
+def test_runs_land_whole_and_in_order(spark):
+    frame = lambda *rows: spark.createDataFrame(
+        rows, "run_id BIGINT, sector STRING, page INT, fetched_at TIMESTAMP, status INT, body STRING")
+    wh = loads.workspace(spark, "late-sector")
+    landed = lambda: [json_id for (json_id,) in wh.table("landing", "factor_raw").orderBy("id")
+                      .selectExpr("get_json_object(raw_data, '$.id')").collect()]
+    pages = sj.pages_batch(wh)
+    pages(frame(_page(1, "A", 1, "a", total=1)), 0)
+    pages(frame(_page(1, "B", 1, "b", total=2)), 1)          # a late sector, not whole yet
+    pages(frame(_page(2, "A", 1, "c", total=1)), 2)
+    sj.land_runs(wh, complete_input=True)
+    assert landed() == []                                    # run 2 waits for run 1
+    pages(frame(_page(1, "B", 2, "d", total=2)), 3)
+    assert landed() == ["a", "b", "d"]
+    pages(frame(_page(1, "B", 2, "d", total=2)), 3)          # replayed
+    sj.land_runs(wh, complete_input=True)
+    assert landed() == ["a", "b", "d", "c"]
+    with pytest.raises(sj.LatePageError):
+        pages(frame(_page(1, "C", 1, "e", total=1)), 4)
+
+
+def test_unfinished_run_after_an_empty_one_is_landed(spark):
+    wh = loads.workspace(spark, "restart")
+    frame = spark.createDataFrame(
+        [_page(1, "A", 1, total=0), _page(2, "A", 1, "x", total=1)],
+        "run_id BIGINT, sector STRING, page INT, fetched_at TIMESTAMP, status INT, body STRING")
+    staged, runs = sj._landing_paths(wh)
+    frame.selectExpr("*", "0L AS _epoch").write.mode("append").parquet(staged)
+    # Both runs were recorded, and the job stopped before run 2 was appended.
+    spark.createDataFrame([(2, 0), (1, 0)], sj.RUNS_SCHEMA).write.mode("append").parquet(runs)
+    sj.land_runs(wh)
+    assert wh.row_count("landing", "factor_raw") == 1
