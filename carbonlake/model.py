@@ -14,10 +14,11 @@ from __future__ import annotations
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from carbonlake.functions.lineage import DEFAULT_SYSTEM_CODE
 from carbonlake.plans import gold, reports, silver
-from carbonlake.session import checkpointed
+from carbonlake.session import written
 from carbonlake.sources.landing import Landing
 
 
@@ -25,10 +26,10 @@ class EmissionsModel:
     """Lazy silver, gold and summary over one landing folder.
 
     With ``materialize`` the typed parse of each landing table is written
-    once to the checkpoint folder (``DataFrame.checkpoint``) the first time
-    it is needed, so plans with several consumers (dimensions, fact, joins)
-    read typed rows instead of parsing every payload again.  The checkpoint
-    also cuts the lineage, so a lost executor recomputes from typed rows.
+    once as Parquet to the shared folder the first time it is needed.  Plans
+    with several consumers (dimensions, fact, joins) then read only the
+    columns and rows they use instead of parsing every payload again, and a
+    lost executor recomputes from typed rows.
     """
 
     def __init__(self, landing: Landing, system_code: str = DEFAULT_SYSTEM_CODE,
@@ -43,7 +44,7 @@ class EmissionsModel:
         return cls(Landing(spark, landing_dir), system_code, materialize)
 
     def _keep(self, df: DataFrame) -> DataFrame:
-        return checkpointed(df) if self.materialize else df
+        return written(df, "typed-landing") if self.materialize else df
 
     @property
     def spark(self) -> SparkSession:
@@ -97,7 +98,19 @@ class EmissionsModel:
 
     @cached_property
     def star(self) -> DataFrame:
-        return gold.star_join(self.fact_rows, self.region_dim, self.sector_dim, self.year_dim)
+        """One row per estimate that reaches the fact, with its dimension
+        attributes.  Every sector of a silver factor is a member of its
+        dimension, so no join is needed for it, nor are any ids."""
+        joined = gold.estimate_factor_join(self.silver_estimates, self.silver_factors)
+        regions = gold.region_members(self.silver_regions).select(
+            F.col("region_code").alias("region"), "country_name")
+        years = gold.year_members(self.silver_factors).select("year")
+        return (joined.where(F.col("sector").isNotNull())
+                .join(regions, "region").join(years, "year")
+                .select("id", "activity_id", "country_name", F.col("region").alias("region_code"),
+                        F.col("sector").alias("sector_name"), "year",
+                        F.col("factor_name").alias("emission_factor_name"), "co2e", "co2e_unit",
+                        "activity_value", "activity_unit"))
 
     # reports
     @cached_property

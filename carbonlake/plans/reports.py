@@ -15,7 +15,21 @@ from pyspark.sql import functions as F
 VIEW_NAME = "emission_factors_fact_vw"
 SUMMARY_KEYS = ["country_name", "sector_name", "year", "emission_factor_name", "co2e_unit",
                 "activity_unit"]
-SUMMARY_COLUMNS = SUMMARY_KEYS + ["avg_co2e", "min_co2e", "max_co2e", "avg_factor", "record_count"]
+
+# A decimal average overflows on large accepted values, so whole parts and
+# fractions are added up apart.
+AVG_CO2E = ("(CAST(SUM(FLOOR(co2e)) AS DOUBLE) + CAST(SUM(co2e - FLOOR(co2e)) AS DOUBLE))"
+            " / NULLIF(COUNT(co2e), 0)")
+# The summary's measures; the stored view and the DataFrame share them.
+SUMMARY_MEASURES = {
+    "avg_co2e": AVG_CO2E,
+    "min_co2e": "MIN(co2e)",
+    "max_co2e": "MAX(co2e)",
+    "avg_factor": "AVG(CASE WHEN activity_value <> 0 "
+                  "THEN CAST(co2e AS DOUBLE) / CAST(activity_value AS DOUBLE) END)",
+    "record_count": "COUNT(*)",
+}
+SUMMARY_COLUMNS = SUMMARY_KEYS + list(SUMMARY_MEASURES)
 
 # Dashboard defaults.
 DEFAULT_COUNTRIES = ("United States", "Germany", "France", "Canada", "Belgium")
@@ -36,12 +50,7 @@ def co2e_summary(star: DataFrame) -> DataFrame:
     NULL measures are counted in ``record_count`` but not averaged; NULL keys
     form their own group.  Partial aggregation runs before the shuffle."""
     return star.groupBy(*SUMMARY_KEYS).agg(
-        F.avg("co2e").cast("double").alias("avg_co2e"),
-        F.min("co2e").alias("min_co2e"),
-        F.max("co2e").alias("max_co2e"),
-        F.avg(intensity()).alias("avg_factor"),
-        F.count(F.lit(1)).alias("record_count"),
-    )
+        *[F.expr(sql).alias(name) for name, sql in SUMMARY_MEASURES.items()])
 
 
 def implied_factor(star: DataFrame) -> DataFrame:

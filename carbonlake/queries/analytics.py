@@ -9,30 +9,16 @@ from carbonlake.functions.lineage import DEFAULT_SYSTEM_CODE
 from carbonlake.model import EmissionsModel
 from carbonlake.operators.ordered import max_before
 from carbonlake.operators.quantiles import exact_quantiles
-from carbonlake.plans import gold, silver
+from carbonlake.plans import gold, reports, silver
 
 
 def _model(spark, landing_dir, system_code=DEFAULT_SYSTEM_CODE) -> EmissionsModel:
     return EmissionsModel.at(spark, landing_dir, system_code, materialize=True)
 
 
-def star_detail(m: EmissionsModel) -> DataFrame:
-    """Fact-level rows (one per estimate that reaches the fact) with the
-    estimate id and activity beside the restored dimension attributes."""
-    j = gold.estimate_factor_join(m.silver_estimates, m.silver_factors)
-    r = m.region_dim.select(F.col("region_code").alias("region"), "country_name")
-    s = m.sector_dim.select(F.col("sector_name").alias("sector"))
-    y = m.year_dim.select("year")
-    return (j.join(r, "region").join(s, "sector").join(y, "year")
-             .select("id", "activity_id", "country_name", F.col("region").alias("region_code"),
-                     F.col("sector").alias("sector_name"), "year",
-                     F.col("factor_name").alias("emission_factor_name"), "co2e", "co2e_unit",
-                     "activity_value", "activity_unit"))
-
-
 def activity_region_comparison(spark: SparkSession, landing_dir: str) -> DataFrame:
     """CO2e of one activity across countries, per activity, units and year."""
-    d = star_detail(_model(spark, landing_dir)).filter(F.col("co2e").isNotNull())
+    d = _model(spark, landing_dir).star.filter(F.col("co2e").isNotNull())
     agg = d.groupBy("activity_id", "activity_unit", "co2e_unit", "year").agg(
         F.count_distinct("country_name").alias("countries"),
         F.min("co2e").alias("min_co2e"),
@@ -50,10 +36,10 @@ def activity_region_comparison(spark: SparkSession, landing_dir: str) -> DataFra
 def year_over_year_change(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Record-weighted average CO2e (kg) per country, sector and year, against
     the previous year present for the same country and sector."""
-    d = star_detail(_model(spark, landing_dir)).filter(
+    d = _model(spark, landing_dir).star.filter(
         F.col("co2e").isNotNull() & (F.col("co2e_unit") == "kg"))
     yearly = d.groupBy("country_name", "sector_name", "year").agg(
-        F.avg("co2e").cast("double").alias("avg_co2e"))
+        F.expr(reports.AVG_CO2E).alias("avg_co2e"))
     w = Window.partitionBy("country_name", "sector_name").orderBy("year")
     prev = yearly.select("*", F.lag("year").over(w).alias("prev_year"),
                          F.lag("avg_co2e").over(w).alias("prev_avg"))
@@ -66,11 +52,11 @@ def year_over_year_change(spark: SparkSession, landing_dir: str) -> DataFrame:
 
 def country_rank_by_sector(spark: SparkSession, landing_dir: str, top: int = 5) -> DataFrame:
     """Top countries by record-weighted average CO2e in each sector and year."""
-    d = star_detail(_model(spark, landing_dir)).filter(
+    d = _model(spark, landing_dir).star.filter(
         F.col("co2e").isNotNull() & F.col("country_name").isNotNull()
         & F.col("sector_name").isNotNull() & F.col("year").isNotNull())
     per = d.groupBy("sector_name", "year", "country_name").agg(
-        F.avg("co2e").cast("double").alias("avg_co2e"), F.count(F.lit(1)).alias("facts"))
+        F.expr(reports.AVG_CO2E).alias("avg_co2e"), F.count(F.lit(1)).alias("facts"))
     w = Window.partitionBy("sector_name", "year").orderBy(F.col("avg_co2e").desc(),
                                                           F.col("country_name").asc())
     ranked = per.select("*", F.row_number().over(w).cast("int").alias("rank"))
@@ -80,7 +66,7 @@ def country_rank_by_sector(spark: SparkSession, landing_dir: str, top: int = 5)
 
 def co2e_percentiles(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Exact median and 90th percentile of CO2e per country and sector."""
-    d = star_detail(_model(spark, landing_dir)).filter(F.col("co2e").isNotNull())
+    d = _model(spark, landing_dir).star.filter(F.col("co2e").isNotNull())
     return exact_quantiles(d, ["country_name", "sector_name"], "co2e", {"p50": 0.5, "p90": 0.9})
 
 
@@ -115,7 +101,7 @@ def activity_factor_counts(spark: SparkSession, landing_dir: str) -> DataFrame:
 def sector_year_coverage(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Facts per sector and year with countries covered, Unknown-country facts
     and facts measured in kWh."""
-    d = star_detail(_model(spark, landing_dir))
+    d = _model(spark, landing_dir).star
     return d.groupBy("sector_name", "year").agg(
         F.count(F.lit(1)).alias("facts"),
         F.count_distinct("country_name").alias("countries"),

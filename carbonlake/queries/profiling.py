@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from carbonlake.model import EmissionsModel
 from carbonlake.plans import silver
-from carbonlake.queries.analytics import star_detail
 
 # HyperLogLog register exponent: relative standard error about 0.8%; small
 # cardinalities are kept as exact hash lists inside the sketch.
@@ -40,7 +39,7 @@ def approx_distinct_activities(spark: SparkSession, landing_dir: str) -> DataFra
 
 def approx_co2e_quantiles(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Per country: exact n and sketched median and 90th percentile of fact CO2e."""
-    d = star_detail(EmissionsModel.at(spark, landing_dir, materialize=True)).filter(
+    d = EmissionsModel.at(spark, landing_dir, materialize=True).star.filter(
         F.col("co2e").isNotNull())
     q = F.percentile_approx(F.col("co2e").cast("double"), [0.5, 0.9], QUANTILE_ACCURACY)
     out = d.groupBy("country_name").agg(F.count(F.lit(1)).alias("n"), q.alias("_q"))

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import datetime
-import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -38,24 +37,19 @@ def build_session(master: str | None = None, app_name: str = "carbonlake",
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``.
-
-    On a cluster this setting points at storage every executor can reach.
-    When it is unset (a local session) a fresh folder is created and set as
-    the checkpoint directory, so later calls agree on it.
-    """
-    conf_dir = spark.conf.get("spark.checkpoint.dir", None)
+    """The folder for intermediate data that every executor can reach: the one
+    that ``spark.checkpoint.dir`` names, else one beside the session's
+    warehouse tables. It also becomes the checkpoint directory."""
+    named = spark.conf.get("spark.checkpoint.dir", None)
+    beside = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_work"
     try:
         sc = spark.sparkContext
     except Exception:
-        # Remote sessions expose no SparkContext; the setting is enough.
-        return (conf_dir or tempfile.mkdtemp(prefix="carbonlake-")).rstrip("/")
-    d = sc.getCheckpointDir()
-    if not d:
-        d = conf_dir or tempfile.mkdtemp(prefix="carbonlake-")
-        sc.setCheckpointDir(d)
-        d = sc.getCheckpointDir() or d
-    return d.rstrip("/")
+        # Remote sessions expose no SparkContext; the settings are enough.
+        return (named or beside).rstrip("/")
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(named or beside)
+    return (sc.getCheckpointDir() or named or beside).rstrip("/")
 
 
 def checkpointed(df: DataFrame) -> DataFrame:
@@ -65,6 +59,14 @@ def checkpointed(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def written(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written once as Parquet to the shared folder, and read back: later
+    steps read only what they need, and no lost executor makes it run again."""
+    path = new_workspace(df.sparkSession, name)
+    df.write.option("compression", "zstd").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def new_workspace(spark: SparkSession, name: str) -> str:
     """A new, unique folder path under the shared folder (not created here)."""
     return f"{shared_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"

@@ -28,7 +28,7 @@ def test_distinct_estimates_close_to_exact(spark):
 
 
 def test_quantile_sketch_within_rank_band(spark):
-    d = analytics.star_detail(EmissionsModel.at(spark, D)).filter(F.col("co2e").isNotNull())
+    d = EmissionsModel.at(spark, D).star.filter(F.col("co2e").isNotNull())
     vals = {}
     for r in d.select("country_name", F.col("co2e").cast("double").alias("v")).collect():
         vals.setdefault(r["country_name"], []).append(r["v"])
