@@ -43,7 +43,7 @@ class StepResult:
 
 
 def _stamp(df: DataFrame, run_ts) -> DataFrame:
-    ts = F.lit(run_ts).cast("timestamp")
+    ts = F.lit(run_ts or run_timestamp(df.sparkSession)).cast("timestamp")
     return df.withColumn("created", ts).withColumn("modified", ts)
 
 
@@ -153,13 +153,14 @@ def load_emissions_fact(wh: Warehouse, system_code: str = DEFAULT_SYSTEM_CODE,
                           wh.table("gold", "year_dim"), system_code)
     new = absent_rows(rows, wh.table("gold", "emission_factors_fact"), "source_system_key")
     start = wh.max_id("gold", "emission_factors_fact", "emission_factors_fact_id")
-    numbered = gold.number_facts(new, start)
     # Cluster rows by year before the partitioned write, so each task writes
     # one or two year folders; a year holding many rows still spreads over
     # several tasks because the key continues the range.
-    clustered = numbered.repartitionByRange("year_dim_id", "source_system_key")
+    clustered = new.repartitionByRange("year_dim_id", "source_system_key")
+    # Ids follow the last shuffle: a task that runs again gives the same ones.
+    numbered = gold.number_facts(clustered, start)
     return StepResult("emission_factors_fact",
-                      wh.append("gold", "emission_factors_fact", _stamp(clustered, run_ts)))
+                      wh.append("gold", "emission_factors_fact", _stamp(numbered, run_ts)))
 
 
 # -- runs -------------------------------------------------------------------

@@ -5,6 +5,8 @@ import io
 
 from pyspark.sql import functions as F
 
+from carbonlake.session import new_workspace
+from carbonlake.warehouse import Warehouse
 from carbonlake import jobs
 from carbonlake.plans import gold, silver
 from carbonlake.queries import loads
@@ -63,7 +65,7 @@ def test_year_filter_prunes_fact_partitions(spark):
 
 
 def test_silver_join_on_id_reads_buckets_without_shuffle(spark):
-    wh = loads.workspace(spark, "buckets")
+    wh = Warehouse(spark, new_workspace(spark, "buckets"), "bucketed_", buckets=8).create_layers()
     jobs.run_silver(wh, Landing(spark, D))
     saved = {k: spark.conf.get(k, None) for k in ("spark.sql.autoBroadcastJoinThreshold",
                                                   "spark.sql.adaptive.autoBroadcastJoinThreshold")}
