@@ -24,12 +24,11 @@ def with_country(df: DataFrame, region_col: str, country_codes: DataFrame,
                  name_col: str = "country_name", matched_col: str | None = None) -> DataFrame:
     """Add the country name of ``region_col`` (and optionally how it matched).
 
-    The lookup is broadcast: it is keyed by unique two-letter codes, so it
-    can never exceed 26 x 26 rows, whatever the size of ``df``.
+    The lookup is a small table, which Spark broadcasts by its measured size.
     """
     cc = country_codes.select(F.col("code").alias("_cc_code"), F.col("name").alias("_cc_name"))
-    exact = F.broadcast(cc.select(F.col("_cc_code").alias("_e_code"), F.col("_cc_name").alias("_e_name")))
-    parent = F.broadcast(cc.select(F.col("_cc_code").alias("_p_code"), F.col("_cc_name").alias("_p_name")))
+    exact = cc.select(F.col("_cc_code").alias("_e_code"), F.col("_cc_name").alias("_e_name"))
+    parent = cc.select(F.col("_cc_code").alias("_p_code"), F.col("_cc_name").alias("_p_name"))
     r = F.col(region_col)
     out = (df.join(exact, F.upper(r) == F.col("_e_code"), "left")
              .join(parent, F.upper(parent_region(r)) == F.col("_p_code"), "left"))

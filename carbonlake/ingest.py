@@ -17,9 +17,12 @@ from carbonlake.sources.landing import Landing
 from carbonlake.warehouse import Warehouse
 
 
-def missing_responses(landing: Landing, run_id: int) -> list[str]:
-    """Descriptions of needed pages and batches of a run that have no
-    successful response (a handful of rows at most)."""
+SHOWN_MISSING = 20
+
+
+def missing_responses(landing: Landing, run_id: int) -> tuple[int, list[str]]:
+    """How many needed pages and batches of a run have no successful response,
+    and the first ``SHOWN_MISSING`` of them in words."""
     plan = pg.scan_plan(landing.factor_pages.filter(F.col("run_id") == run_id))
     bad_pages = (plan.filter(F.col("stop_page").isNull())
                      .select(F.concat(F.lit("sector "), F.col("sector"), F.lit(" page "),
@@ -27,7 +30,8 @@ def missing_responses(landing: Landing, run_id: int) -> list[str]:
     status = est.batch_status(landing.estimate_responses.filter(F.col("run_id") == run_id))
     bad_batches = status.filter(~F.col("ok")).select(
         F.concat(F.lit("batch "), F.col("batch_no").cast("string")).alias("m"))
-    return [r["m"] for r in bad_pages.unionByName(bad_batches).limit(20).collect()]
+    bad = bad_pages.unionByName(bad_batches)
+    return bad.count(), [r["m"] for r in bad.orderBy("m").limit(SHOWN_MISSING).collect()]
 
 
 def land_factor_run(wh: Warehouse, landing: Landing, run_id: int) -> int:
@@ -49,9 +53,10 @@ def land_estimate_run(wh: Warehouse, landing: Landing, run_id: int) -> int:
 
 def bronze_run(wh: Warehouse, landing: Landing, run_id: int) -> DataFrame:
     """Land one extraction run; returns rows appended per landing table."""
-    missing = missing_responses(landing, run_id)
-    if missing:
-        raise pg.MissingResponseError(f"run {run_id} cannot be landed; missing: {', '.join(missing)}")
+    count, missing = missing_responses(landing, run_id)
+    if count:
+        raise pg.MissingResponseError(
+            f"run {run_id} cannot be landed; {count} missing: {', '.join(missing)}")
     n_f = land_factor_run(wh, landing, run_id)
     n_e = land_estimate_run(wh, landing, run_id)
     return wh.spark.createDataFrame([("factor_raw", n_f), ("estimate_raw", n_e)],

@@ -4,9 +4,7 @@ The value at quantile q of n sorted values is the one at position
 1 + q*(n-1), interpolated between its neighbours.
 
 Rows are first collapsed to distinct (group, value) pairs with counts
-(map-side) and checkpointed.  When every group has at most
-``max_task_values`` distinct values, one window per group computes the
-running counts.  Otherwise the pairs are range-partitioned on
+(map-side) and checkpointed.  The pairs are range-partitioned on
 (group, value), so a group holding a large share of all rows is spread
 over several tasks: running counts are computed per (range slice, group)
 and each slice is shifted by the counts of the same group in earlier
@@ -24,32 +22,16 @@ from pyspark.sql import functions as F
 from carbonlake.session import checkpointed
 
 
-# Distinct values of one group that one task may rank on its own.
-MAX_TASK_VALUES = 1_000_000
-
-
 def exact_quantiles(df: DataFrame, group_cols: Sequence[str], value_col: str,
-                    quantiles: dict[str, float], slices: int | None = None,
-                    max_task_values: int = MAX_TASK_VALUES) -> DataFrame:
+                    quantiles: dict[str, float], slices: int | None = None) -> DataFrame:
     """One row per group: n and one double column per named quantile."""
     g = list(group_cols)
     spark = df.sparkSession
     slices = slices or int(spark.conf.get("spark.sql.shuffle.partitions"))
     pairs = checkpointed(df.groupBy(*g, value_col).agg(F.count(F.lit(1)).alias("_c")))
-    widest = pairs.groupBy(*g).count().agg(F.max("count")).first()[0] or 0
-    if widest <= max_task_values:
-        return _pick(_ranked_per_group(pairs, g, value_col), g, quantiles)
     return _pick(_ranked_in_slices(pairs, g, value_col, slices), g, quantiles)
 
 
-def _ranked_per_group(pairs: DataFrame, g: list[str], value_col: str) -> DataFrame:
-    w = Window.partitionBy(*g).orderBy(value_col)
-    return pairs.select(
-        *g, F.col(value_col).cast("double").alias("_v"), "_c",
-        F.sum("_c").over(w.rowsBetween(Window.unboundedPreceding, 0)).alias("_cum"),
-        F.sum("_c").over(Window.partitionBy(*g)).alias("_n"))
-
-
 def _ranked_in_slices(pairs: DataFrame, g: list[str], value_col: str, slices: int) -> DataFrame:
     ranged = checkpointed(
         pairs.repartitionByRange(slices, *[F.col(c) for c in g], F.col(value_col))

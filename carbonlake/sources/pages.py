@@ -32,7 +32,7 @@ def chosen_pages(factor_pages: DataFrame) -> DataFrame:
     """Per (run_id, sector, page) the earliest successful (status 200)
     response; identical repeated saves collapse.  Adds the parsed body
     ``_v``, the page size ``n`` and ``total_results`` (NULL when absent)."""
-    ok = factor_pages.filter(F.col("status") == 200)
+    ok = factor_pages.filter((F.col("status") == 200) & (F.col("page") >= 1))
     first = (ok.groupBy(*PAGE_KEY)
                .agg(F.min(F.struct("fetched_at", "body")).alias("_first")))
     p = first.select(*PAGE_KEY, F.col("_first.fetched_at").alias("fetched_at"),
@@ -117,8 +117,8 @@ def paginated_scan(factor_pages: DataFrame, cap: int = RECORD_CAP) -> DataFrame:
 
 def ingest_run_summary(factor_pages: DataFrame, cap: int = RECORD_CAP) -> DataFrame:
     """Per (run, sector): pages read, records, failed calls, repeated saves
-    and why the scan stopped."""
-    return scan_plan(factor_pages, cap).select(
+    and why the scan stopped.  Fails when a needed page has no response."""
+    return _require_complete(scan_plan(factor_pages, cap)).select(
         "run_id", "sector", F.col("stop_page").cast("int").alias("pages_read"), "records",
         "failed_calls", "repeated_saves", "stop_reason", "total_missing")
 
