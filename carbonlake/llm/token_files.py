@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import functools
 import os
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -27,6 +28,8 @@ from carbonlake.session import new_workspace
 COUNTS = (60, 30, 20, 15, 12, 10, 8, 7, 6, 5, 4, 3, 2, 1)
 SELECTORS = {count: i + 1 for i, count in enumerate(COUNTS)}
 PAYLOAD = np.uint64((1 << 60) - 1)
+TOGETHER = 500        # pieces that the library encodes as one text
+_PLAIN = re.compile(r" ?\S+")
 BLOCK_IDS = 1 << 18   # a block is closed once it has this many ids
 
 BLOCKS = ("file INT, block INT, start BIGINT, n_ids BIGINT, doc_ids ARRAY<BIGINT>, "
@@ -108,10 +111,29 @@ class LibraryEncoder:
         self.tokenizer.no_padding()
         self.cache = PieceCache(self._pieces)
 
-    def _pieces(self, pieces: list[str]) -> list[bytes]:
-        found = self.tokenizer.encode_batch_fast(pieces, add_special_tokens=False)
+        self.line_end = self._ids(["\n"])[0]
+
+    def _ids(self, strings: list[str]) -> list[bytes]:
+        found = self.tokenizer.encode_batch_fast(strings, add_special_tokens=False)
         return [np.array(e.ids, "<u4").tobytes() for e in found]
 
+    def _pieces(self, pieces: list[str]) -> list[bytes]:
+        """Pieces without white space inside are encoded many at a time: a line
+        end between two of them is always a token by itself."""
+        plain = [i for i, p in enumerate(pieces) if _PLAIN.fullmatch(p)]
+        other = sorted(set(range(len(pieces))).difference(plain))
+        out: list[bytes] = [b""] * len(pieces)
+        for i, ids in zip(other, self._ids([pieces[i] for i in other])):
+            out[i] = ids
+        groups = [plain[i:i + TOGETHER] for i in range(0, len(plain), TOGETHER)]
+        joined = self._ids(["\n".join([pieces[i] for i in g]) for g in groups])
+        end = int.from_bytes(self.line_end, "little")
+        for group, ids in zip(groups, joined):
+            ends = 4 * np.nonzero(np.frombuffer(ids, "<u4") == end)[0]
+            for i, a, b in zip(group, [0, *(ends + 4).tolist()], [*ends.tolist(), len(ids)]):
+                out[i] = ids[a:b]
+        return out
+
     def encode(self, texts) -> Iterator[bytes]:
         return (b"".join(v) for v in self.cache.values(texts))
 
