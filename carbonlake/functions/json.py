@@ -130,23 +130,54 @@ def string_array(parsed: Column, path: str) -> Column:
     return F.try_variant_get(parsed, path, "array<string>")
 
 
+# One string or number of a JSON text, or what lies between them.
+_TOKENS = r'("[^"\\]*+(?:\\.[^"\\]*+)*+"|-?[0-9][0-9.eE+-]*|[^"0-9-]+)'
+
+
 def canonical(parsed: Column) -> Column:
     """Canonical JSON text of a VARIANT: object keys sorted, no white space,
-    numbers normalised, so equal JSON values give equal text."""
-    return F.to_json(parsed)
+    numbers by value (``1e2`` as ``100``), so equal JSON values give equal text."""
+    text = F.to_json(parsed)
+
+    def by_value(token: Column) -> Column:
+        # Only numbers with an exponent or written as doubles need a new form.
+        number = token.try_cast("double")
+        whole, exact = token.try_cast("decimal(38,0)"), token.try_cast("decimal(38,18)")
+        plain = (F.when(whole.cast("double") == number, whole.cast("string"))
+                 .when((exact.cast("double") == number),
+                       F.regexp_replace(exact.cast("string"), r"\.?0+$", "")))
+        return F.when(token.rlike(r"^-?[0-9].*(E|\.0$)"), F.coalesce(plain, token)).otherwise(token)
+
+    tokens = F.regexp_extract_all(text, F.lit(_TOKENS), F.lit(1))
+    return F.when(text.rlike(r"[0-9]E|[0-9]\.0([,}\]]|$)"),
+                  F.array_join(F.transform(tokens, by_value), "")).otherwise(text)
+
 
+# A VARIANT holds at most 128 MiB, and takes up to a few times the text's size.
+LONG_TEXT = 16 << 20
 
-def parse_once(df: DataFrame, keep: list[str], fields, text_col: str = "raw_data") -> DataFrame:
+
+def parse_fields_of(text: str | Column, schema: str) -> Column:
+    """``parse`` for texts of any length. Of texts over ``LONG_TEXT`` bytes only
+    the fields of ``schema`` are read."""
+    c = _col(text)
+    read = F.from_json(c, f"{schema}, _invalid STRING", {"columnNameOfCorruptRecord": "_invalid"})
+    return F.when(F.octet_length(c) <= LONG_TEXT, parse(c)).otherwise(
+        parse(F.when(read["_invalid"].isNull(), F.to_json(read))))
+
+
+def parse_once(df: DataFrame, keep: list[str], fields, text_col: str = "raw_data",
+               schema: str | None = None) -> DataFrame:
     """Parse ``text_col`` once per row and return ``keep`` plus the parsed fields.
 
     ``fields`` maps the parsed VARIANT column to a dict of output name ->
     column.  The fields are emitted through a one-row generator, so a later
     filter on them (``reason IS NULL``) stays above the parse instead of
     being pushed below it with the parse expression copied into every
-    use.
+    use.  With ``schema``, the fields it names are read from texts of any length.
     """
-    p = df.select(*keep, parse(text_col).alias("_v"))
+    parsed = parse_fields_of(text_col, schema) if schema else parse(text_col)
+    p = df.select(*keep, parsed.alias("_v"))
     named = fields(F.col("_v"))
     cols = [c.alias(n) for n, c in named.items()]
     return p.select(*keep, F.inline(F.array(F.struct(*cols))))
-

@@ -26,6 +26,12 @@ ESTIMATE_COLUMNS = ["id", "activity_id", "emission_factor_name", "region", "year
 ESTIMATE_SCHEMA = ("id STRING, activity_id STRING, emission_factor_name STRING, region STRING, "
                    "year INT, source STRING, co2e DECIMAL(36,18), co2e_unit STRING, "
                    "activity_value DECIMAL(36,18), activity_unit STRING")
+# The payload fields that silver rows are made of, as text.
+FACTOR_PAYLOAD = ", ".join(f"{c} STRING" for c in FACTOR_COLUMNS)
+ESTIMATE_PAYLOAD = ("co2e STRING, co2e_unit STRING, emission_factor STRUCT<id: STRING, "
+                    "activity_id: STRING, name: STRING, region: STRING, year: STRING, "
+                    "source: STRING>, activity_data STRUCT<activity_value: STRING, "
+                    "activity_unit: STRING>")
 REGION_SCHEMA = "region_code STRING, country_name STRING"
 REJECT_SCHEMA = "source_table STRING, id BIGINT, reason STRING"
 
@@ -63,7 +69,7 @@ def parse_factors(factor_raw: DataFrame) -> DataFrame:
     """
     base = _landing_cols(factor_raw, F.col("sector").alias("landing_sector"))
     return jf.parse_once(base, ["landing_id", "fetched_at", "landing_sector", "raw_data"],
-                         _factor_fields).drop("raw_data")
+                         _factor_fields, schema=FACTOR_PAYLOAD).drop("raw_data")
 
 
 def _estimate_fields(v):
@@ -101,12 +107,13 @@ def parse_estimates(estimate_raw: DataFrame) -> DataFrame:
     """
     base = _landing_cols(estimate_raw)
     return jf.parse_once(base, ["landing_id", "fetched_at", "raw_data"],
-                         _estimate_fields).drop("raw_data")
+                         _estimate_fields, schema=ESTIMATE_PAYLOAD).drop("raw_data")
 
 
 def parse_fields(landing: DataFrame, fields: dict[str, str], extra=()) -> DataFrame:
     """Landing rows with ``is_object`` and the given text fields
     (output name -> JSON path), parsed once per row."""
+    schema = ESTIMATE_PAYLOAD if "activity_id" in landing.columns else FACTOR_PAYLOAD
     base = _landing_cols(landing, *extra)
     names = [c for c in base.columns if c not in ("landing_id", "fetched_at", "raw_data")]
 
@@ -115,7 +122,8 @@ def parse_fields(landing: DataFrame, fields: dict[str, str], extra=()) -> DataFr
         out.update({n: jf.text(v, path) for n, path in fields.items()})
         return out
 
-    return jf.parse_once(base, ["landing_id", "fetched_at", "raw_data", *names], make).drop("raw_data")
+    return jf.parse_once(base, ["landing_id", "fetched_at", "raw_data", *names], make,
+                         schema=schema).drop("raw_data")
 
 
 def accepted(parsed: DataFrame) -> DataFrame:

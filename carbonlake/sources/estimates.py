@@ -100,7 +100,7 @@ def request_duplicates(factor_raw: DataFrame, data_version: str = DEFAULT_DATA_V
     count, so repeated landings of one record never travel further; the
     id list of a request holds each distinct record id once."""
     rows = energy_rows(factor_raw)
-    canon = F.to_json(jf.parse(request_json(F.col("activity_json"), F.col("region_json"),
+    canon = jf.canonical(jf.parse(request_json(F.col("activity_json"), F.col("region_json"),
                                             F.col("year_json"), data_version)))
     sender = F.coalesce(F.col("record_id"),
                         F.concat(F.lit("\u0000null:"), F.col("landing_id").cast("string")))

@@ -141,11 +141,16 @@ def flatten_results(factor_pages: DataFrame) -> DataFrame:
         jf.text(F.col("rec"), "$.id").alias("record_id"))
 
 
+def own_fields(rec: Column) -> Column:
+    """MAP<STRING, VARIANT> of a record without ``_sector``, which only tells
+    what was searched for."""
+    return F.map_filter(F.try_variant_get(rec, "$", "map<string,variant>"),
+                        lambda k, _: k != "_sector")
+
+
 def tag_sector(rec: Column, sector: Column) -> Column:
     """The record as a JSON object with ``_sector`` set to ``sector``."""
-    fields = F.map_filter(F.try_variant_get(rec, "$", "map<string,variant>"),
-                          lambda k, _: k != "_sector")
-    tagged = F.map_concat(fields, F.create_map(F.lit("_sector"), sector.cast("variant")))
+    tagged = F.map_concat(own_fields(rec), F.create_map(F.lit("_sector"), sector.cast("variant")))
     return F.to_json(F.to_variant_object(tagged))
 
 

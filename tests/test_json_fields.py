@@ -6,6 +6,7 @@ from decimal import Decimal
 
 from pyspark.sql import functions as F
 
+from carbonlake.functions import json as jf
 from carbonlake.plans import silver
 
 
@@ -84,3 +85,15 @@ def test_regions_keep_case_and_spaces(spark):
     assert got == {"US": "United States", "us": "United States", " DE": "Unknown",
                    "CA-BC": "Canada", "ROW_EU": "Unknown", "": "Unknown"}
     assert silver.landed_regions(_factor_rows(spark, payloads)).filter(F.col("region_code").isNull()).count() == 0
+
+
+def test_long_payloads_give_the_same_rows(spark, monkeypatch):
+    payloads = ['{"id":"a","year":"2021","factor":0.25,"name":"x","scopes":["1"]}', '{"id":"b","year":2.5}',
+                '{"id":"c","factor":"-"}', '{"id":null}', '{}', '[{"id":"d"}]', '{"id":"e"', None,
+                '{"id":"f","id":"g","region":"DE","factor":null,"year":1999}']
+    raw = spark.createDataFrame([(i, None, p) for i, p in enumerate(payloads)],
+                                "id BIGINT, sector STRING, raw_data STRING").selectExpr(
+                                    "*", "TIMESTAMP '2026-01-01' AS fetched_at")
+    want = silver.parse_factors(raw).collect()
+    monkeypatch.setattr(jf, "LONG_TEXT", 0)
+    assert silver.parse_factors(raw).collect() == want
