@@ -429,6 +429,84 @@ SELECT source_table, reason, CAST(timezone('UTC', fetched_at) AS DATE) AS landin
 FROM r GROUP BY ALL
 """
 
+ESTIMATE_COVERAGE_SQL = f"""WITH {STAR_CTE}
+SELECT sector, year, count(*) AS records, count(*) FILTER (WHERE id IN (SELECT id FROM se)) AS estimated,
+       count(*) FILTER (WHERE id IN (SELECT id FROM star)) AS in_fact,
+       count(*) FILTER (WHERE id IN (SELECT id FROM se)) / count(*) AS estimated_share,
+       count(*) FILTER (WHERE id IN (SELECT id FROM star)) / count(*) AS fact_share
+FROM sf WHERE unit_type = 'Energy' GROUP BY sector, year
+"""
+
+ESTIMATE_BACKLOG_SQL = f"""WITH {PARSED_FACTORS_CTE}, {PARSED_ESTIMATES_CTE},
+p AS (SELECT activity_id, region, year, min(landing_id) AS first_id,
+             list_sort(list(id)) AS record_ids
+      FROM sf
+      WHERE unit_type = 'Energy' AND activity_id IS NOT NULL AND id NOT IN (SELECT id FROM se)
+        AND NOT EXISTS (SELECT 1 FROM se WHERE se.activity_id IS NOT DISTINCT FROM sf.activity_id
+                          AND se.region IS NOT DISTINCT FROM sf.region
+                          AND se.year IS NOT DISTINCT FROM sf.year)
+      GROUP BY ALL),
+n AS (SELECT *, row_number() OVER (ORDER BY first_id) - 1 AS k FROM p)
+SELECT k // 100 + 1 AS batch_no, k % 100 AS position, activity_id, region, year, record_ids,
+       '{{"emission_factor": {{"activity_id": ' || to_json(activity_id)
+       || ', "data_version": "20.20", "region": ' || coalesce(to_json(region), 'null')
+       || ', "year": ' || coalesce(CAST(year AS VARCHAR), 'null')
+       || '}}, "parameters": {{"energy": 1000, "energy_unit": "kWh"}}}}' AS request
+FROM n
+"""
+
+FACTOR_RECONCILIATION_SQL = f"""WITH {PARSED_FACTORS_CTE}, {PARSED_ESTIMATES_CTE},
+kwh(unit, n) AS (VALUES ('kWh', 1.0::DOUBLE), ('MWh', 1000.0), ('GJ', 1000.0 / 3.6),
+                        ('MMBTU', 1000 / 3.412142), ('therm', 100 / 3.412142)),
+j AS (SELECT sf.id, sf.unit, sf.factor,
+             CASE WHEN se.activity_value <> 0
+                  THEN se.co2e::DOUBLE / se.activity_value::DOUBLE / a.n * b.n END AS implied_factor
+      FROM se JOIN sf ON se.id = sf.id LEFT JOIN kwh a ON a.unit = se.activity_unit
+      LEFT JOIN kwh b ON sf.unit = se.co2e_unit || '/' || b.unit)
+SELECT *, CASE WHEN factor <> 0 THEN implied_factor / factor::DOUBLE END AS ratio FROM j
+"""
+
+FACTOR_CHANGE_LOG_SQL = f"""WITH {PARSED_FACTORS_CTE},
+a AS (SELECT *, row(activity_id, name, sector, category, source, region, year, unit_type, unit,
+                    factor) AS content
+      FROM pf WHERE reason IS NULL),
+o AS (SELECT *, row_number() OVER w = 1 OR content IS DISTINCT FROM lag(content) OVER w AS opens
+      FROM a WINDOW w AS (PARTITION BY id ORDER BY landing_id)),
+v AS (SELECT *, count(*) FILTER (WHERE opens) OVER (PARTITION BY id ORDER BY landing_id) AS version
+      FROM o),
+g AS (SELECT id, version, min(landing_id) AS landing_id, count(*) AS landings FROM v GROUP BY ALL)
+SELECT g.id, g.version, g.landing_id, lead(g.landing_id) OVER w AS next_landing_id, v.fetched_at,
+       lead(g.landing_id) OVER w IS NULL AS is_current, g.landings, activity_id, name, sector,
+       category, source, region, year, unit_type, unit, factor
+FROM g JOIN v ON v.landing_id = g.landing_id
+WINDOW w AS (PARTITION BY g.id ORDER BY g.version)
+"""
+
+LANDING_COMPACTION_SQL = """
+SELECT 'factor_raw' AS source_table, min(id) AS id, count(*) AS copies, max(fetched_at) AS last_fetched
+FROM factor_raw GROUP BY raw_data, sector
+UNION ALL
+SELECT 'estimate_raw', min(id), count(*), max(fetched_at) FROM estimate_raw GROUP BY raw_data, activity_id
+"""
+
+
+def _gas(name: str) -> str:
+    path = f"$.constituent_gases.{name}"
+    return (f"avg(CASE WHEN json_type(e.raw_data, '{path}') IN ('BIGINT', 'UBIGINT', 'DOUBLE') "
+            f"THEN CAST(json_extract_string(e.raw_data, '{path}') AS DOUBLE) END) AS avg_{name}")
+
+
+GHG_SCOPE_REPORT_SQL = f"""WITH {STAR_CTE},
+s AS (SELECT sf.id, unnest(CASE WHEN len(l) > 0 THEN l ELSE [NULL] END) AS scope
+      FROM sf JOIN (SELECT id, list_distinct(CAST(json_extract(raw_data, '$.scopes') AS VARCHAR[])) AS l
+                    FROM factor_raw WHERE id IN (SELECT landing_id FROM sf)) r ON r.id = sf.landing_id)
+SELECT star.country_name, s.scope, star.year, star.co2e_unit, count(*) AS facts,
+       CAST(avg(star.co2e) AS DOUBLE) AS avg_co2e, {_gas('co2')}, {_gas('ch4')}, {_gas('n2o')}
+FROM star JOIN s ON s.id = star.id JOIN se ON se.id = star.id
+JOIN estimate_raw e ON e.id = se.landing_id
+GROUP BY ALL
+"""
+
 # Query name -> DuckDB SQL.
 DUCKDB_SQL = {
     "silver_factors": SILVER_FACTORS_SQL,
@@ -468,4 +546,10 @@ DUCKDB_SQL = {
     "activity_region_comparison": ACTIVITY_REGION_COMPARISON_SQL,
     "dimension_key_lookup": DIMENSION_KEY_LOOKUP_SQL,
     "quarantine_summary": QUARANTINE_SUMMARY_SQL,
+    "estimate_coverage": ESTIMATE_COVERAGE_SQL,
+    "estimate_backlog": ESTIMATE_BACKLOG_SQL,
+    "factor_reconciliation": FACTOR_RECONCILIATION_SQL,
+    "factor_change_log": FACTOR_CHANGE_LOG_SQL,
+    "landing_compaction": LANDING_COMPACTION_SQL,
+    "ghg_scope_report": GHG_SCOPE_REPORT_SQL,
 }

@@ -2,12 +2,12 @@
 
 import pytest
 
-from carbonlake.queries import analytics, audits, core, landing, loads
+from carbonlake.queries import analytics, audits, core, coverage, history, landing, loads
 from carbonlake.queries.duckdb_sql import DUCKDB_SQL
 from conftest import data_dir
 from comparing import diff_rows, duckdb_rows, spark_rows
 
-MODULES = (core, loads, audits, analytics, landing)
+MODULES = (core, loads, audits, analytics, landing, coverage, history)
 
 
 def query_function(name):
