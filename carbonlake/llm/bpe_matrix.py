@@ -25,6 +25,7 @@ from carbonlake.llm.pieces import SPLIT_PATTERN, PieceCache
 NEVER = np.int32(2**31 - 1)   # rank of a pair that can't be merged
 PAD = 0xFFFF                  # fills rows up to the width of their matrix
 CELLS = 1 << 21               # matrix cells worked on at once
+KEPT_PIECES = 300_000         # pieces whose ids a task keeps
 
 
 class PairTable:
@@ -117,7 +118,7 @@ class MatrixEncoder:
         self.tokens = {r: t for t, r in self.ranks.items()}
         self.table = PairTable(self.ranks)
         self.split = regex.compile(pattern)
-        self.cache = PieceCache(self._pieces)
+        self.cache = PieceCache(self._pieces, KEPT_PIECES)
 
     def merged(self, strings: list[bytes]) -> dict[bytes, bytes]:
         """Ids of each string. One that is a token by itself has its id."""
@@ -158,7 +159,9 @@ class MatrixEncoder:
 
 @functools.lru_cache(2)
 def _encoder(vocabulary: bytes, pattern: str) -> MatrixEncoder:
-    """One for each Python worker, which keeps it for its next tasks."""
+    """One for each Python worker, which keeps it for its next tasks. Tasks
+    clear its cache when they end: the worker may go on with another stage,
+    which needs the memory."""
     return MatrixEncoder(vocabulary, pattern)
 
 
@@ -178,6 +181,7 @@ def encode(text: Column, rank_file: str, pattern: str = SPLIT_PATTERN) -> Column
         encoder = _encoder(vocabulary, pattern)
         for texts in small(batches):
             yield pa.array(encoder.encode(strings(texts)), pa.binary())
+        encoder.cache.clear()
 
     return ids(text)
 
@@ -208,5 +212,6 @@ def encode_and_decode(text: Column, rank_file: str, pattern: str = SPLIT_PATTERN
             yield pa.StructArray.from_arrays(
                 [pa.array(ids, pa.binary()),
                  pa.array(map(encoder.decode, ids), pa.binary())], ["ids", "decoded"])
+        encoder.cache.clear()
 
     return both(text)

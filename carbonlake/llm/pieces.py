@@ -41,22 +41,27 @@ class PieceCache:
     """Values of pieces, computed in bulk for those not seen before.
 
     ``compute`` maps a list of strings to their values. The first piece of a
-    text has no space before it and is kept apart from the others.
+    text has no space before it and is kept apart from the others. At most
+    about ``most`` pieces are kept.
     """
 
-    def __init__(self, compute: Callable[[list[str]], Iterable]):
-        self.compute = compute
+    def __init__(self, compute: Callable[[list[str]], Iterable], most: int = MAX_CACHED):
+        self.compute, self.most = compute, most
         self.kept: dict[str, object] = {}
         self.kept_first: dict[str, object] = {}
         self._often: set[str] = set()
         self._passing: list[tuple[dict, str]] = []
 
+    def clear(self) -> None:
+        for held in (self.kept, self.kept_first, self._often):
+            held.clear()
+
     def _known(self, wanted: set[str], kept: dict, before: str) -> dict:
         missing = wanted.difference(kept)
-        if len(kept) + len(missing) > MAX_CACHED:
+        if len(kept) + len(missing) > self.most:
             # Keep what came more than once since the last time, as far as it fits.
             often = self._often & kept.keys() | wanted - missing
-            frequent = {p: kept[p] for p in often} if 2 * len(often) < MAX_CACHED else {}
+            frequent = {p: kept[p] for p in often} if 2 * len(often) < self.most else {}
             kept.clear()
             kept.update(frequent)
             self._often.clear()
