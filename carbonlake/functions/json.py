@@ -157,6 +157,15 @@ def canonical(parsed: Column) -> Column:
 LONG_TEXT = 16 << 20
 
 
+def parse_response(text: str | Column) -> Column:
+    """``parse`` for saved responses. One over ``LONG_TEXT`` bytes that can't be
+    read fails the job: taken for an empty response, it would end a scan early."""
+    c = _col(text)
+    refuse = F.raise_error(F.concat(F.lit("can't read a saved response of "),
+                                    F.octet_length(c).cast("string"), F.lit(" bytes")))
+    return F.coalesce(parse(c), F.when(F.octet_length(c) > LONG_TEXT, refuse.cast("variant")))
+
+
 def parse_fields_of(text: str | Column, schema: str) -> Column:
     """``parse`` for texts of any length. Of texts over ``LONG_TEXT`` bytes only
     the fields of ``schema`` are read."""

@@ -156,7 +156,7 @@ def response_items(estimate_responses: DataFrame) -> DataFrame:
     """Result items of every chosen response: run_id, batch_no, pos, posted_at, item VARIANT."""
     c = chosen_responses(estimate_responses)
     return c.select("run_id", "batch_no", "posted_at",
-                    F.posexplode(F.try_variant_get(jf.parse("response"), "$.results",
+                    F.posexplode(F.try_variant_get(jf.parse_response("response"), "$.results",
                                                    "array<variant>")).alias("pos", "item"))
 
 
@@ -187,7 +187,7 @@ def estimate_response_check(estimate_responses: DataFrame) -> DataFrame:
             .join(first_any, ["run_id", "batch_no"], "left")
             .select("run_id", "batch_no", "ok", req_text.alias("request"), F.col("c.response").alias("response")))
     req_arr = F.try_variant_get(jf.parse("request"), "$", "array<variant>")
-    res_arr = F.try_variant_get(jf.parse("response"), "$.results", "array<variant>")
+    res_arr = F.try_variant_get(jf.parse_response("response"), "$.results", "array<variant>")
     arrays = base.select("run_id", "batch_no", "ok", req_arr.alias("req"), res_arr.alias("res"),
                          F.col("response").isNotNull().alias("has_response"))
     zipped = arrays.select(

@@ -36,7 +36,7 @@ def chosen_pages(factor_pages: DataFrame) -> DataFrame:
     first = (ok.groupBy(*PAGE_KEY)
                .agg(F.min(F.struct("fetched_at", "body")).alias("_first")))
     p = first.select(*PAGE_KEY, F.col("_first.fetched_at").alias("fetched_at"),
-                     jf.parse(F.col("_first.body")).alias("_v"))
+                     jf.parse_response(F.col("_first.body")).alias("_v"))
     return p.select(*PAGE_KEY, "fetched_at", "_v",
                     F.coalesce(F.size(F.try_variant_get("_v", "$.results", "array<variant>")),
                                F.lit(0)).alias("_n_raw"),
@@ -135,7 +135,7 @@ def flatten_results(factor_pages: DataFrame) -> DataFrame:
     """Every record of every distinct successful saved page, no stop rules."""
     ok = (factor_pages.filter(F.col("status") == 200)
                       .select("run_id", "sector", "page", "body").distinct())
-    p = ok.select("run_id", "sector", "page", jf.parse("body").alias("_v"))
+    p = ok.select("run_id", "sector", "page", jf.parse_response("body").alias("_v"))
     return page_records(p).select(
         "run_id", "sector", "page", F.col("pos").cast("int"), F.to_json("rec").alias("record"),
         jf.text(F.col("rec"), "$.id").alias("record_id"))

@@ -143,3 +143,14 @@ def test_request_duplicates(spark):
     got = sorted((r["activity_id"], r["year_text"], tuple(r["record_ids"]), r["requests"])
                  for r in est.request_duplicates(df).collect())
     assert got == [("x", "2020", ("a", "b"), 3), ("y", "2021", (), 2)]
+
+
+def test_unreadable_long_response_fails(spark):
+    cut_off = F.concat(F.lit('{"total_results": 1, "results": ["'), F.repeat("sector", 17 << 20))
+    long = _pages(spark, [(1, "S", 1, T0, 200, None)]).withColumn("body", cut_off)
+    for read in (pg.paginated_scan, pg.ingest_run_summary, pg.flatten_results):
+        with pytest.raises(Exception, match="can't read a saved response of 178"):
+            read(long).select("run_id").collect()
+    # A short one that is no JSON has no results, as before.
+    short = _pages(spark, [(1, "S", 1, T0, 200, "{")])
+    assert pg.ingest_run_summary(short).first()["stop_reason"] == "total"
