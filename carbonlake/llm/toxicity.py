@@ -38,9 +38,19 @@ LOOKS_LIKE = {
 DISGUISED = -1.5   # log-probability of writing a look-alike, mark or repeat
 BETWEEN = set(".-_*'~,:/\\ ")
 
+PIECE = 120        # characters of a long stretch that are decoded at once
+OVERLAP = 40       # longest written word that is sure to be whole in one piece
+EDGE_RUNS = 4      # runs of look-alikes beside a word that may be part of it
+
 _EDGES = "".join(chr(c) for c in range(33, 127) if not chr(c).isalnum())
+_PLAIN = "".join(c for c in _EDGES if c not in LOOKS_LIKE)
+_MARKS = set(LOOKS_LIKE) - set("0123456789")
 _SPACED = re.compile(r"(?<!\S)\S(?: \S){2,}(?!\S)")
 _REPEATED = re.compile(r"(.)\1\1")
+_LONG_RUN = re.compile(r"(.)\1{3,}")
+_STRETCHED = re.compile(f"([{re.escape(''.join(LOOKS_LIKE))}])\\1+|(.)\\2\\2+")
+_RUN = re.compile(r"(.)\1*")
+_JOINTS = (re.compile(f"[{re.escape(_PLAIN)}]+"), re.compile(r"[\W_]+"))
 
 
 def _letter(c: str) -> int:
@@ -90,14 +100,17 @@ def language_model(docs: DataFrame, text_col: str = "text") -> np.ndarray:
     return np.log((table + 5 * backed) / (table.sum(axis=1, keepdims=True) + 5)).astype(np.float32)
 
 
-def decode(stretch: str, model: np.ndarray) -> str:
-    """The most likely reading of a disguised stretch, in lower case."""
+def decode(stretch: str, model: np.ndarray, literal: bool = False) -> str:
+    """The most likely reading of a disguised stretch, in lower case. In a
+    ``literal`` one every letter and every look-alike stands for one letter."""
     # A path is kept for each context of three letters: context -> (score, text).
     paths = {0: (0.0, "")}
     runs = [(m.group(1), len(m.group())) for m in re.finditer(r"(.)\1*", stretch.lower(), re.S)]
     for c, n in runs:
         choices: list[tuple[str, float]] = []
-        if _letter(c):
+        if literal and (_letter(c) or c in LOOKS_LIKE):
+            choices = [(x * n, 0.0) for x in LOOKS_LIKE.get(c, c)]
+        elif _letter(c):
             choices = [(c * min(n, 2), DISGUISED if n > 2 else 0.0)]
             if n > 1:
                 choices.append((c, DISGUISED if n > 2 else 3 * DISGUISED))
@@ -129,25 +142,57 @@ class Restorer:
         self.model = model
         self.word = functools.lru_cache(200_000)(self._word)
 
-    def _word(self, token: str) -> tuple[str, ...]:
+    def _decoded(self, stretch: str, literal: bool) -> set[str]:
+        """Words of a stretch of any length, read in overlapping pieces."""
+        if literal:      # a repeated character may stand for one letter or two
+            written = {_STRETCHED.sub(lambda m: m.group()[0] * n, stretch) for n in (1, 2)}
+        else:
+            written = {_LONG_RUN.sub(r"\1\1\1", stretch)}
+        return {word for w in written for i in range(0, max(1, len(w) - OVERLAP), PIECE - OVERLAP)
+                for word in decode(w[i:i + PIECE], self.model, literal).split()}
+
+    def _readings(self, token: str) -> set[str]:
+        """The word between the marks at the ends, and what it may be if the
+        look-alikes among them are letters."""
         word = token.strip(_EDGES)
-        if not word.isalpha() or _REPEATED.search(word):
-            # Marks at the ends may stand for letters, unless they only repeat.
-            whole = re.sub(r"^(\W)\1+|(\W)\2+$", "", token).strip(".,;:?\"'")
-            if 3 <= len(whole) <= 40 and any(map(str.isalpha, whole)):
-                return tuple(decode(whole, self.model).split())
-        elif len(word) + 1 == len(token) and (token[0] in LOOKS_LIKE or token[-1] in LOOKS_LIKE):
-            return (word.lower(), *decode(token, self.model).split())
-        return (word.lower(),)
+        begin = token.index(word)
+        end = begin + len(word)
+        begins = [m.start() for m in _RUN.finditer(token[:begin]) if m.group(1) in _MARKS]
+        ends = [end + m.end() for m in _RUN.finditer(token[end:]) if m.group(1) in _MARKS]
+        plain = word.isalpha() and not _REPEATED.search(word)
+        found = {word} if plain else set()
+        for b in (begin, *begins[-EDGE_RUNS:]):
+            for e in (end, *ends[:EDGE_RUNS]):
+                stretch = token[b:e]
+                if (b, e) == (begin, end) and plain or len(stretch) < 3:
+                    continue
+                # Numbers and prices stay as they are.
+                if (any(map(str.isalpha, stretch))
+                        or 2 * sum(map(_MARKS.__contains__, stretch)) > len(stretch)):
+                    found |= self._decoded(stretch, literal=True)
+                    if (b, e) == (begin, end):
+                        found |= self._decoded(stretch, literal=False)
+        return found or {word}
+
+    def _word(self, token: str) -> tuple[str, ...]:
+        token = token.lower()
+        found = self._readings(token)
+        if not token.strip(_EDGES).isalpha():
+            # Marks may also join words, each of which may be disguised.
+            parts = {part for joint in _JOINTS for part in joint.split(token)}
+            for part in parts - {token}:
+                if len(part) >= 3:
+                    found |= self._readings(part)
+        return tuple(found)
 
     def words(self, text: str | None) -> set[str]:
         text = text or ""
         found = set()
         for token in set(text.split()):
-            found.update(self.word(token))
+            found.update(self.word(token) if len(token) <= PIECE else self._word(token))
         for m in _SPACED.finditer(text):
-            for i in range(0, len(m.group()), 80):
-                found.update(decode(m.group()[i:i + 120], self.model).split())
+            for literal in (False, True):
+                found |= self._decoded(m.group(), literal)
         found.discard("")
         return found
 

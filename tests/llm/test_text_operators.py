@@ -296,13 +296,16 @@ def test_toxicity(spark):
     word = lambda: "".join(r.choice(parts) for _ in range(r.randint(1, 3)))
     def text(k):
         w = [word() for _ in range(40)]
-        return " ".join(w[:20] + (["grumble"] if k % 4 == 0 else []) + w[20:])
+        return " ".join(w[:20] + (["grumble", "squints"] if k % 4 == 0 else []) + w[20:])
     docs = frame(spark, [(k, text(k)) for k in range(400)])
     labels = spark.createDataFrame([(k, int(k % 4 == 0)) for k in range(300)], "doc_id INT, toxic INT")
     model = toxicity.learn(docs, labels)
     assert "grumble" in model.lexicon
     probes = [("you grumble", 1), ("you grum8le!", 1), ("g r u m b l e", 1), ("gruuuumble", 1),
-              ("g.r.u.m.b.l.e", 1), (None, 0), ("", 0), ("baren toli", 0), ("71@mail.test", 0)]
+              ("g.r.u.m.b.l.e", 1), (None, 0), ("", 0), ("baren toli", 0), ("71@mail.test", 0),
+              ("gr" + "u" * 60 + "mble", 1), ("baren,toli-" * 6 + "grumble,lisa", 1),
+              ("<b>" + "toli_" * 9 + "gruuuumble</b>", 1), ("toli/" * 50 + "grum8le", 1),
+              ("$quints,", 1), ("(squint$$!)", 1), ("s q u i n t $", 1), ("baren,toli-" * 9, 0)]
     got = spark.createDataFrame(probes, "text STRING, toxic INT").select(
         "text", "toxic", toxicity.toxicity(F.col("text"), model).alias("t")).collect()
     assert [(r["text"], int(r["t"]["score"] >= 0.5)) for r in got] == probes
