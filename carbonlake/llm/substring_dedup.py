@@ -1,18 +1,20 @@
 """Removal of long strings that occur more than once anywhere in a corpus.
 
-This is prefix doubling over a thinned suffix array. Every string of ``LENGTH``
-bytes has an anchor: the first of its half-length strings with the smallest
-hash. Equal strings have equal anchors at equal places, so only strings around
-the same anchor can be equal, and one row stands for all strings around it.
-
-1. Spark groups anchors by the rank (hash) of their first half-length string.
-   Those that are unique drop out.
-2. Ranks are extended to the whole stretch around the anchor. A stretch found
-   twice is past the threshold in all its strings.
+Repeats are found by hashes around anchors. No suffix array is built and no
+prefix doubling done: that would sort a row for every byte of the corpus in
+each round. Every string of ``LENGTH`` bytes has an anchor: the first of its
+half-length strings with the smallest hash. Equal strings have equal anchors at
+equal places, so only strings around the same anchor can be equal, and one row
+stands for all strings around it.
+
+1. Spark groups anchors by their hash. Those that are unique drop out.
+2. The others are grouped by the hash of the whole stretch around the anchor. In
+   a stretch found twice, all strings are repeated.
 3. What is left are stretches where a repeat begins or ends. Their bytes meet
-   by anchor, and the ranks of both halves of each single string decide.
+   by anchor, and the hashes of both halves of each single string decide.
 
-Hashes have 64 bits and are taken from polynomial prefix sums.
+Hashes have 64 bits and are taken from polynomial prefix sums. Different strings
+with equal hashes would count as repeats.
 """
 
 from __future__ import annotations
@@ -176,7 +178,7 @@ def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 start = start[(place - start) % r["parts"] == r["part"]]
             else:
                 p = prefix_hashes(data)
-            # Ranks of both halves, as one number.
+            # Hashes of both halves, as one number.
             left, right = hashes(p, start, start + HALF), hashes(p, start + HALF, start + LENGTH)
             keys.append(left * np.uint64(3) ^ (right >> np.uint64(7)) ^ (right << np.uint64(57)))
             of.append(np.full(len(start), i))
