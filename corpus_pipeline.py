@@ -1,9 +1,9 @@
 """A training corpus from raw documents, in five stages.
 
 Each stage takes (spark, docs, folder) and returns what it keeps of ``docs``
-with the same columns; the last one returns token ids. ``run`` writes every
-stage as Parquet to the session's shared folder and goes on from there, so a
-lost executor never costs more than the stage at hand.
+with the same columns; the last one returns token ids, checked by decoding
+them. ``run`` writes every stage as Parquet to the session's shared folder and
+goes on from there, so a lost executor never costs more than the stage at hand.
 """
 
 from __future__ import annotations
@@ -45,10 +45,13 @@ def benchmark_stage(spark: SparkSession, docs: DataFrame, folder: str) -> DataFr
 
 
 def encoding_stage(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Token ids of each document (little-endian unsigned 32-bit integers)."""
-    ids = bpe_matrix.encode(F.col("text"), tokenizer("byte_bpe_multi_50k.tiktoken"))
-    return docs.select("doc_id", ids.alias("ids")).withColumn(
-        "n_tokens", (F.octet_length("ids") / 4).cast("bigint"))
+    """Token ids of each document (little-endian unsigned 32-bit integers), and
+    whether decoding them gives back its text."""
+    both = bpe_matrix.encode_and_decode(F.col("text"), tokenizer("byte_bpe_multi_50k.tiktoken"))
+    text = F.coalesce(F.col("text"), F.lit("")).cast("binary")
+    return docs.select("doc_id", "text", both.alias("b")).select(
+        "doc_id", "b.ids", (F.octet_length("b.ids") / 4).cast("bigint").alias("n_tokens"),
+        (F.col("b.decoded") == text).alias("restored"))
 
 
 STAGES = [

@@ -334,6 +334,20 @@ def test_pipeline(spark):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
     docs = spark.read.parquet(f"{folder}/documents.parquet")
     out = pipeline.run(spark, folder)
-    assert out.columns == ["doc_id", "ids", "n_tokens"]
+    assert out.columns == ["doc_id", "ids", "n_tokens", "restored"]
     assert 0.5 * docs.count() < out.count() < docs.count()
     assert out.select("doc_id").distinct().count() == out.count()
+    assert out.where("restored").count() == out.count()
+
+
+def test_pipeline_reports_lost_text(spark, monkeypatch):
+    pipeline = pytest.importorskip("corpus_pipeline")
+    docs = spark.createDataFrame([(1, "some text"), (2, ""), (3, None)], "doc_id INT, text STRING")
+    restored = lambda: {r["doc_id"]: r["restored"] for r in
+                        pipeline.encoding_stage(spark, docs, "").collect()}
+    assert restored() == {1: True, 2: True, 3: True}
+    # A made-up fault: the encoder sees only a part of each text.
+    whole = bpe_matrix.encode_and_decode
+    monkeypatch.setattr(bpe_matrix, "encode_and_decode",
+                        lambda text, *a: whole(F.substring(text, 1, 4), *a))
+    assert restored() == {1: False, 2: True, 3: True}
