@@ -13,8 +13,9 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carbonlake.llm import (bpe_matrix, decontaminate, line_dedup, quality_rules, sharding,
-                            simhash, substring_dedup, token_count, token_files, toxicity)
+from carbonlake.llm import (bpe_matrix, decontaminate, line_dedup, quality_rules,
+                            repeated_windows, sharding, simhash, substring_dedup, token_count,
+                            token_files, toxicity)
 
 SHARDS = 24
 MOST_TOKENS = 1024
@@ -130,3 +131,11 @@ def token_file_contents(spark: SparkSession, folder: str) -> DataFrame:
                                   tokenizer("byte_bpe_50k.json"), END_ID)
     return token_files.read_token_files(spark, path).select(
         "doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of each document without passages of words found elsewhere."""
+    docs = table(spark, folder, "documents").select("doc_id", "text")
+    return repeated_windows.remove_repeated(docs).select(
+        "doc_id", "rest.n_words", "rest.n_removed",
+        F.sha2(F.col("rest.kept").cast("binary"), 256).alias("kept_sha256"))
