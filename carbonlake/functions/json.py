@@ -1,9 +1,10 @@
 """JSON field access on landed payloads.
 
-Payloads are parsed once per row into a VARIANT (``try_parse_json``), which
-keeps numbers as exact decimals and records each value's JSON type.  All
-helpers below are plain Column expressions, so they stay inside whole-stage
-code generation.
+Payloads are read once per row: the fields that a table is made of
+(``read_fields``), or the whole value as a VARIANT (``parse``), which keeps
+numbers as exact decimals and records each value's JSON type.  All helpers
+below are plain Column expressions, so they stay inside whole-stage code
+generation.
 """
 
 from __future__ import annotations
@@ -24,31 +25,35 @@ def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def parse(text: str | Column) -> Column:
-    """VARIANT of a JSON text, or NULL when the text is not valid JSON.
+# What from_json would accept beyond the JSON standard.
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
 
-    Of a repeated key the last value counts, as in most JSON readers. Spark
-    refuses such objects by default, so the session's setting is changed."""
-    session = SparkSession.getActiveSession()
+def accept_repeated_keys(session: SparkSession | None) -> None:
+    """Of a repeated key the last value counts, as in most JSON readers. Spark
+    refuses a VARIANT of such an object unless the session's setting allows it.
+    A stream runs in a copy of the session, taken when it starts."""
     if session is not None:
         session.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    return F.try_parse_json(_col(text))
 
 
-def is_object(text: str | Column, parsed: Column) -> Column:
-    """True when the text is valid JSON whose top-level value is an object."""
-    return parsed.isNotNull() & _col(text).rlike(r"^[ \t\r\n]*\{")
+def _read(text: Column, kind: str) -> Column:
+    """The value of a JSON text as ``kind``; NULL if it isn't valid JSON, has
+    another type, or something follows the value.
 
+    Spark's readers stop after the first value. So the text is read as one field
+    of an object, and a number that only the text as a whole determines has to
+    be found in the next one."""
+    mark = F.xxhash64(text)
+    both = F.from_json(F.concat(F.lit('{"value":'), text, F.lit(',"mark":'), mark.cast("string"),
+                                F.lit("}")), f"value {kind}, mark BIGINT", _STRICT)
+    return F.when(both["mark"] == mark, both["value"])
 
-def value(parsed: Column, path: str) -> Column:
-    """The VARIANT at a JSON path (``$.a.b``); SQL NULL when absent."""
-    return F.variant_get(parsed, path, "variant")
 
-
-def json_type(parsed: Column, path: str) -> Column:
-    """Type name of the value at ``path``: BIGINT, DECIMAL(p,s), DOUBLE, STRING,
-    BOOLEAN, OBJECT<...>, ARRAY<...>, VOID for JSON null, NULL when absent."""
-    return F.schema_of_variant(value(parsed, path))
+def parse(text: str | Column) -> Column:
+    """VARIANT of a JSON text, or NULL when the text as a whole is not valid JSON."""
+    accept_repeated_keys(SparkSession.getActiveSession())
+    return _read(_col(text), "VARIANT")
 
 
 def text(parsed: Column, path: str) -> Column:
@@ -57,13 +62,22 @@ def text(parsed: Column, path: str) -> Column:
     return F.try_variant_get(parsed, path, "string")
 
 
-def type_name(parsed: Column, path: str) -> Column:
-    """JSON type name of a field: string, integer, number, boolean, array,
-    object, null; NULL when absent."""
-    t = json_type(parsed, path)
+def type_name(field: Column, key: str | None = None, text_col: str = "raw_data") -> Column:
+    """JSON type name of a field given as VARIANT: string, integer, number,
+    boolean, array, object, null; NULL when absent.
+
+    A VARIANT doesn't tell a long whole number from one written with a fraction
+    or an exponent. With ``key``, the field's name in ``text_col``, the text does."""
+    t = F.schema_of_variant(field)
+    whole = t.isin(*_INTEGER_TYPES)
+    if key is None:
+        whole = whole | t.rlike(_LONG_INTEGER)
+    else:
+        written = F.from_json(_col(text_col), f"`{key}` STRING")[key]
+        whole = whole | ((t.rlike(_LONG_INTEGER) | (t == "DOUBLE")) & written.rlike("^-?[0-9]+$"))
     return (
         F.when(t.isNull(), F.lit(None))
-        .when(t.isin(*_INTEGER_TYPES) | t.rlike(_LONG_INTEGER), F.lit("integer"))
+        .when(whole, F.lit("integer"))
         .when(_starts_any(t, _NUMBER_PREFIXES), F.lit("number"))
         .when(t == "STRING", F.lit("string"))
         .when(t == "BOOLEAN", F.lit("boolean"))
@@ -81,45 +95,44 @@ def _starts_any(c: Column, prefixes) -> Column:
     return out
 
 
-def strict_int(parsed: Column, path: str) -> tuple[Column, Column]:
-    """(value, ok) for an INTEGER field.
+def strict_int(field: Column) -> tuple[Column, Column]:
+    """(value, ok) for an INTEGER field, given as VARIANT.
 
     Accepted: absent, JSON null, a JSON integer that fits INT, or a string
     holding such an integer.  A fraction (even ``2024.0``), other text or any
     other JSON type is refused.
     """
-    t = json_type(parsed, path)
-    as_text = text(parsed, path)
+    t = F.schema_of_variant(field)
     v = (
-        F.when(t.isin(*_INTEGER_TYPES), F.try_variant_get(parsed, path, "int"))
-        .when(t == "STRING", as_text.try_cast("int"))
+        F.when(t.isin(*_INTEGER_TYPES), F.try_variant_get(field, "$", "int"))
+        .when(t == "STRING", text(field, "$").try_cast("int"))
     )
     ok = t.isNull() | (t == "VOID") | v.isNotNull()
     return v, ok
 
 
-def strict_decimal(parsed: Column, path: str, dtype: str = MEASURE_TYPE,
+def strict_decimal(field: Column, keys: str, dtype: str = MEASURE_TYPE,
                    text_col: str = "raw_data") -> tuple[Column, Column]:
-    """(value, ok) for a NUMERIC(36,18) field.
+    """(value, ok) for a NUMERIC(36,18) field, given as VARIANT.
 
     Accepted: absent, JSON null, a JSON number or numeric string that fits the
     type after rounding half away from zero.  NaN, infinities, other text and
     other JSON types are refused.  A VARIANT keeps a number with an exponent as
-    a double; its digits are read from the JSON text in ``text_col``.
+    a double; its digits are read from the JSON text in ``text_col``, where
+    ``keys`` (``a.b``) lead to it.
     """
-    t = json_type(parsed, path)
-    keys = path.removeprefix("$.").split(".")
+    t = F.schema_of_variant(field)
     schema = dtype
-    for k in reversed(keys):
+    for k in reversed(keys.split(".")):
         schema = f"STRUCT<`{k}`: {schema}>"
     exact = F.from_json(_col(text_col), schema)
-    for k in keys:
+    for k in keys.split("."):
         exact = exact[k]
     v = (
         F.when(t == "DOUBLE", exact)
         .when(t.isin(*_INTEGER_TYPES) | _starts_any(t, _NUMBER_PREFIXES),
-              F.try_variant_get(parsed, path, dtype))
-        .when(t == "STRING", text(parsed, path).try_cast(dtype))
+              F.try_variant_get(field, "$", dtype))
+        .when(t == "STRING", text(field, "$").try_cast(dtype))
     )
     ok = t.isNull() | (t == "VOID") | v.isNotNull()
     return v, ok
@@ -153,40 +166,40 @@ def canonical(parsed: Column) -> Column:
                   F.array_join(F.transform(tokens, by_value), "")).otherwise(text)
 
 
-# A VARIANT holds at most 128 MiB, and takes up to a few times the text's size.
-LONG_TEXT = 16 << 20
-
-
 def parse_response(text: str | Column) -> Column:
-    """``parse`` for saved responses. One over ``LONG_TEXT`` bytes that can't be
+    """``parse`` for saved responses that a scan or load needs. One that can't be
     read fails the job: taken for an empty response, it would end a scan early."""
     c = _col(text)
     refuse = F.raise_error(F.concat(F.lit("can't read a saved response of "),
-                                    F.octet_length(c).cast("string"), F.lit(" bytes")))
-    return F.coalesce(parse(c), F.when(F.octet_length(c) > LONG_TEXT, refuse.cast("variant")))
-
-
-def parse_fields_of(text: str | Column, schema: str) -> Column:
-    """``parse`` for texts of any length. Of texts over ``LONG_TEXT`` bytes only
-    the fields of ``schema`` are read."""
-    c = _col(text)
-    read = F.from_json(c, f"{schema}, _invalid STRING", {"columnNameOfCorruptRecord": "_invalid"})
-    return F.when(F.octet_length(c) <= LONG_TEXT, parse(c)).otherwise(
-        parse(F.when(read["_invalid"].isNull(), F.to_json(read))))
-
-
-def parse_once(df: DataFrame, keep: list[str], fields, text_col: str = "raw_data",
-               schema: str | None = None) -> DataFrame:
-    """Parse ``text_col`` once per row and return ``keep`` plus the parsed fields.
-
-    ``fields`` maps the parsed VARIANT column to a dict of output name ->
-    column.  The fields are emitted through a one-row generator, so a later
-    filter on them (``reason IS NULL``) stays above the parse instead of
-    being pushed below it with the parse expression copied into every
-    use.  With ``schema``, the fields it names are read from texts of any length.
-    """
-    parsed = parse_fields_of(text_col, schema) if schema else parse(text_col)
-    p = df.select(*keep, parsed.alias("_v"))
-    named = fields(F.col("_v"))
-    cols = [c.alias(n) for n, c in named.items()]
-    return p.select(*keep, F.inline(F.array(F.struct(*cols))))
+                                    F.coalesce(F.octet_length(c), F.lit(0)).cast("string"),
+                                    F.lit(" bytes")))
+    return F.coalesce(parse(c), refuse.cast("variant"))
+
+
+def with_fields(df: DataFrame, keep: list[str], columns: dict[str, Column]) -> DataFrame:
+    """``keep`` and ``columns``, which are emitted through a one-row generator:
+    later filters on them stay above it instead of being pushed below the parse
+    with a copy of its expression."""
+    return df.select(*keep, F.inline(F.array(F.struct(*[c.alias(n) for n, c in columns.items()]))))
+
+
+def read_fields(df: DataFrame, keep: list[str], schema: str, fields,
+                text_col: str = "raw_data") -> DataFrame:
+    """``keep`` and the fields of the JSON object in ``text_col``, read once per row.
+
+    ``schema`` names the top-level fields to read: as STRING (text of any value
+    that isn't text) or VARIANT (with its JSON type). ``fields`` maps the struct
+    of them, which is NULL if the text isn't one JSON object, to a dict of output
+    name -> column. Texts can have any length."""
+    accept_repeated_keys(df.sparkSession)
+    read = df.select(*dict.fromkeys([*keep, text_col]),
+                     _read(_col(text_col), f"STRUCT<{schema}>").alias("_v"))
+    return with_fields(read, keep, fields(F.col("_v")))
+
+
+def parse_once(df: DataFrame, keep: list[str], fields, text_col: str = "raw_data") -> DataFrame:
+    """``keep`` and columns made of the whole VARIANT of ``text_col``, parsed once
+    per row; ``fields`` maps it to a dict of output name -> column."""
+    accept_repeated_keys(df.sparkSession)
+    return with_fields(df.select(*dict.fromkeys([*keep, text_col]), parse(text_col).alias("_v")), keep,
+                       fields(F.col("_v")))

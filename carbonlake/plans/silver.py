@@ -9,7 +9,7 @@ row.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from carbonlake.functions import json as jf
@@ -26,11 +26,12 @@ ESTIMATE_COLUMNS = ["id", "activity_id", "emission_factor_name", "region", "year
 ESTIMATE_SCHEMA = ("id STRING, activity_id STRING, emission_factor_name STRING, region STRING, "
                    "year INT, source STRING, co2e DECIMAL(36,18), co2e_unit STRING, "
                    "activity_value DECIMAL(36,18), activity_unit STRING")
-# The payload fields that silver rows are made of, as text.
-FACTOR_PAYLOAD = ", ".join(f"{c} STRING" for c in FACTOR_COLUMNS)
-ESTIMATE_PAYLOAD = ("co2e STRING, co2e_unit STRING, emission_factor STRUCT<id: STRING, "
-                    "activity_id: STRING, name: STRING, region: STRING, year: STRING, "
-                    "source: STRING>, activity_data STRUCT<activity_value: STRING, "
+# The payload fields that silver rows are made of. Keys and numbers keep their type.
+FACTOR_PAYLOAD = ", ".join(f"{c}: {'VARIANT' if c in ('id', 'year', 'factor') else 'STRING'}"
+                           for c in FACTOR_COLUMNS)
+ESTIMATE_PAYLOAD = ("co2e: VARIANT, co2e_unit: STRING, emission_factor: STRUCT<id: VARIANT, "
+                    "activity_id: STRING, name: STRING, region: STRING, year: VARIANT, "
+                    "source: STRING>, activity_data: STRUCT<activity_value: VARIANT, "
                     "activity_unit: STRING>")
 REGION_SCHEMA = "region_code STRING, country_name STRING"
 REJECT_SCHEMA = "source_table STRING, id BIGINT, reason STRING"
@@ -40,24 +41,19 @@ def _landing_cols(landing: DataFrame, *extra) -> DataFrame:
     return landing.select(F.col("id").alias("landing_id"), "fetched_at", "raw_data", *extra)
 
 
-def _factor_fields(v):
-    year, year_ok = jf.strict_int(v, "$.year")
-    factor, factor_ok = jf.strict_decimal(v, "$.factor")
-    is_obj = jf.is_object("raw_data", v)
-    rid = jf.text(v, "$.id")
-    reason = (F.when(~is_obj, F.lit("invalid_json"))
+def factor_fields(v: Column) -> dict[str, Column]:
+    """The silver fields and the reason for refusal, of the fields that
+    ``FACTOR_PAYLOAD`` names."""
+    year, year_ok = jf.strict_int(v["year"])
+    factor, factor_ok = jf.strict_decimal(v["factor"], "factor")
+    rid = jf.text(v["id"], "$")
+    reason = (F.when(v.isNull(), F.lit("invalid_json"))
               .when(rid.isNull(), F.lit("missing_id"))
               .when(~year_ok, F.lit("bad_year"))
               .when(~factor_ok, F.lit("bad_factor")))
-    out = {"is_object": is_obj, "id": rid}
-    for c in ("activity_id", "name", "sector", "category", "source", "region"):
-        out[c] = jf.text(v, f"$.{c}")
-    out["year"] = year
-    out["unit_type"] = jf.text(v, "$.unit_type")
-    out["unit"] = jf.text(v, "$.unit")
-    out["factor"] = factor
-    out["reason"] = reason
-    return out
+    typed = {"id": rid, "year": year, "factor": factor}
+    return {"is_object": v.isNotNull(), **{c: typed.get(c, v[c]) for c in FACTOR_COLUMNS},
+            "reason": reason}
 
 
 def parse_factors(factor_raw: DataFrame) -> DataFrame:
@@ -68,33 +64,33 @@ def parse_factors(factor_raw: DataFrame) -> DataFrame:
     'bad_factor').
     """
     base = _landing_cols(factor_raw, F.col("sector").alias("landing_sector"))
-    return jf.parse_once(base, ["landing_id", "fetched_at", "landing_sector", "raw_data"],
-                         _factor_fields, schema=FACTOR_PAYLOAD).drop("raw_data")
+    return jf.read_fields(base, ["landing_id", "fetched_at", "landing_sector"], FACTOR_PAYLOAD,
+                          factor_fields)
 
 
-def _estimate_fields(v):
-    year, year_ok = jf.strict_int(v, "$.emission_factor.year")
-    co2e, co2e_ok = jf.strict_decimal(v, "$.co2e")
-    av, av_ok = jf.strict_decimal(v, "$.activity_data.activity_value")
-    is_obj = jf.is_object("raw_data", v)
-    rid = jf.text(v, "$.emission_factor.id")
-    reason = (F.when(~is_obj, F.lit("invalid_json"))
+def estimate_fields(v: Column) -> dict[str, Column]:
+    factor, activity = v["emission_factor"], v["activity_data"]
+    year, year_ok = jf.strict_int(factor["year"])
+    co2e, co2e_ok = jf.strict_decimal(v["co2e"], "co2e")
+    amount, amount_ok = jf.strict_decimal(activity["activity_value"], "activity_data.activity_value")
+    rid = jf.text(factor["id"], "$")
+    reason = (F.when(v.isNull(), F.lit("invalid_json"))
               .when(rid.isNull(), F.lit("missing_id"))
               .when(~year_ok, F.lit("bad_year"))
               .when(~co2e_ok, F.lit("bad_co2e"))
-              .when(~av_ok, F.lit("bad_activity_value")))
+              .when(~amount_ok, F.lit("bad_activity_value")))
     return {
-        "is_object": is_obj,
+        "is_object": v.isNotNull(),
         "id": rid,
-        "activity_id": jf.text(v, "$.emission_factor.activity_id"),
-        "emission_factor_name": jf.text(v, "$.emission_factor.name"),
-        "region": jf.text(v, "$.emission_factor.region"),
+        "activity_id": factor["activity_id"],
+        "emission_factor_name": factor["name"],
+        "region": factor["region"],
         "year": year,
-        "source": jf.text(v, "$.emission_factor.source"),
+        "source": factor["source"],
         "co2e": co2e,
-        "co2e_unit": jf.text(v, "$.co2e_unit"),
-        "activity_value": av,
-        "activity_unit": jf.text(v, "$.activity_data.activity_unit"),
+        "co2e_unit": v["co2e_unit"],
+        "activity_value": amount,
+        "activity_unit": activity["activity_unit"],
         "reason": reason,
     }
 
@@ -105,25 +101,33 @@ def parse_estimates(estimate_raw: DataFrame) -> DataFrame:
     Reasons in order: 'invalid_json', 'missing_id' (no emission_factor.id,
     which includes error items), 'bad_year', 'bad_co2e', 'bad_activity_value'.
     """
-    base = _landing_cols(estimate_raw)
-    return jf.parse_once(base, ["landing_id", "fetched_at", "raw_data"],
-                         _estimate_fields, schema=ESTIMATE_PAYLOAD).drop("raw_data")
+    return jf.read_fields(_landing_cols(estimate_raw), ["landing_id", "fetched_at"],
+                          ESTIMATE_PAYLOAD, estimate_fields)
 
 
 def parse_fields(landing: DataFrame, fields: dict[str, str], extra=()) -> DataFrame:
-    """Landing rows with ``is_object`` and the given text fields
-    (output name -> JSON path), parsed once per row."""
-    schema = ESTIMATE_PAYLOAD if "activity_id" in landing.columns else FACTOR_PAYLOAD
+    """Landing rows with ``is_object`` and the given text fields (output name ->
+    JSON path, of at most two keys), read once per row."""
     base = _landing_cols(landing, *extra)
-    names = [c for c in base.columns if c not in ("landing_id", "fetched_at", "raw_data")]
-
-    def make(v):
-        out = {"is_object": jf.is_object("raw_data", v)}
-        out.update({n: jf.text(v, path) for n, path in fields.items()})
+    names = [c for c in base.columns if c not in ("fetched_at", "raw_data", "landing_id")]
+    tree: dict[str, list[str]] = {}
+    for path in fields.values():
+        top, *below = path.removeprefix("$.").split(".")
+        tree.setdefault(top, []).extend(below)
+    schema = ", ".join(
+        f"`{top}`: " + (f"STRUCT<{', '.join(f'`{k}`: VARIANT' for k in dict.fromkeys(below))}>"
+                        if below else "VARIANT") for top, below in tree.items())
+
+    def make(v: Column) -> dict[str, Column]:
+        out = {"is_object": v.isNotNull()}
+        for name, path in fields.items():
+            field = v
+            for key in path.removeprefix("$.").split("."):
+                field = field[key]
+            out[name] = jf.text(field, "$")
         return out
 
-    return jf.parse_once(base, ["landing_id", "fetched_at", "raw_data", *names], make,
-                         schema=schema).drop("raw_data")
+    return jf.read_fields(base, ["landing_id", "fetched_at", *names], schema, make)
 
 
 def accepted(parsed: DataFrame) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carbonlake.functions import json as jf
@@ -223,13 +223,9 @@ def payload_schema_check(spark: SparkSession, landing_dir: str) -> DataFrame:
     m = _model(spark, landing_dir)
     base = m.landing.factor_raw.select(F.col("id").alias("landing_id"), "raw_data")
 
-    def fields(v):
-        out = {"is_object": jf.is_object("raw_data", v)}
-        for name in EXPECTED_TYPES:
-            out[f"t_{name}"] = jf.type_name(v, f"$.{name}")
-        return out
-
-    p = jf.parse_once(base, ["landing_id", "raw_data"], fields)
+    p = jf.read_fields(base, ["landing_id"], ", ".join(f"`{n}`: VARIANT" for n in EXPECTED_TYPES),
+                       lambda v: {"is_object": v.isNotNull(),
+                                  **{f"t_{n}": jf.type_name(v[n], n) for n in EXPECTED_TYPES}})
     checks = []
     for name, expected in EXPECTED_TYPES.items():
         t = F.col(f"t_{name}")
@@ -250,21 +246,27 @@ def factor_payload_fields(spark: SparkSession, landing_dir: str) -> DataFrame:
     base = m.landing.factor_raw.select(F.col("id").alias("landing_id"), "fetched_at",
                                                  "raw_data", F.col("sector").alias("landing_sector"))
 
-    def fields(v):
-        out = silver._factor_fields(v)
-        keep = {"id": out["id"], "reason": out["reason"]}
-        for g in ("co2", "ch4", "n2o", "co2e_total"):
-            keep[g] = F.try_variant_get(v, f"$.constituent_gases.{g}", "double")
-        for a in ("scopes", "supported_calculation_methods", "data_quality_flags"):
-            keep[a] = jf.string_array(v, f"$.{a}")
-        keep["data_version_status"] = jf.text(v, "$.data_version.status")
-        keep["year_released"] = F.try_variant_get(v, "$.year_released", "int")
-        keep["uncertainty"] = F.try_variant_get(v, "$.uncertainty", "double")
-        keep["requested_sector"] = jf.text(v, "$._sector")
-        keep["description"] = jf.text(v, "$.description")
-        return keep
-
-    p = jf.parse_once(base, ["landing_id", "raw_data"], fields).drop("raw_data")
+    gases = ("co2", "ch4", "n2o", "co2e_total")
+    lists = ("scopes", "supported_calculation_methods", "data_quality_flags")
+    schema = ", ".join([
+        silver.FACTOR_PAYLOAD, f"constituent_gases: STRUCT<{', '.join(f'{g}: VARIANT' for g in gases)}>",
+        *[f"{c}: VARIANT" for c in lists], "data_version: STRUCT<status: STRING>",
+        "year_released: VARIANT", "uncertainty: VARIANT", "_sector: STRING", "description: STRING"])
+
+    def fields(v: Column) -> dict[str, Column]:
+        typed = silver.factor_fields(v)
+        return {
+            "id": typed["id"], "reason": typed["reason"],
+            **{g: F.try_variant_get(v["constituent_gases"][g], "$", "double") for g in gases},
+            **{c: jf.string_array(v[c], "$") for c in lists},
+            "data_version_status": v["data_version"]["status"],
+            "year_released": F.try_variant_get(v["year_released"], "$", "int"),
+            "uncertainty": F.try_variant_get(v["uncertainty"], "$", "double"),
+            "requested_sector": v["_sector"],
+            "description": v["description"],
+        }
+
+    p = jf.read_fields(base, ["landing_id"], schema, fields)
     cols = ["co2", "ch4", "n2o", "co2e_total", "scopes", "supported_calculation_methods",
             "data_quality_flags", "data_version_status", "year_released", "uncertainty",
             "requested_sector", "description"]

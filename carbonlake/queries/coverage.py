@@ -77,9 +77,9 @@ def factor_reconciliation(spark: SparkSession, landing_dir: str) -> DataFrame:
             .withColumn("ratio", F.when(factor != 0, F.col("implied_factor") / factor)))
 
 
-def _number(v: Column, path: str) -> Column:
-    return F.when(jf.type_name(v, path).isin("integer", "number"),
-                  F.try_variant_get(v, path, "double"))
+def _number(field: Column) -> Column:
+    return F.when(jf.type_name(field).isin("integer", "number"),
+                  F.try_variant_get(field, "$", "double"))
 
 
 def ghg_scope_report(spark: SparkSession, landing_dir: str) -> DataFrame:
@@ -88,21 +88,24 @@ def ghg_scope_report(spark: SparkSession, landing_dir: str) -> DataFrame:
     m = _model(spark, landing_dir)
     gases = ["co2", "ch4", "n2o"]
 
-    def winning(raw: DataFrame, typed, more) -> DataFrame:
+    def winning(raw: DataFrame, schema: str, typed, more) -> DataFrame:
         base = raw.select(F.col("id").alias("landing_id"), "raw_data")
 
         def fields(v: Column) -> dict[str, Column]:
             parsed = typed(v)
             return {"id": parsed["id"], "reason": parsed["reason"]} | more(v)
 
-        names = list(more(F.lit(None).cast("variant")))
-        return silver.winners(jf.parse_once(base, ["landing_id", "raw_data"], fields)
-                              .drop("raw_data"), names).select("id", *names)
-
-    scopes = winning(m.landing.factor_raw, silver._factor_fields,
-                     lambda v: {"scopes": jf.string_array(v, "$.scopes")})
-    parts = winning(m.landing.estimate_raw, silver._estimate_fields,
-                    lambda v: {g: _number(v, f"$.constituent_gases.{g}") for g in gases})
+        rows = jf.read_fields(base, ["landing_id"], schema, fields)
+        names = [c for c in rows.columns if c not in ("landing_id", "id", "reason")]
+        return silver.winners(rows, names).select("id", *names)
+
+    scopes = winning(m.landing.factor_raw, f"{silver.FACTOR_PAYLOAD}, scopes: VARIANT",
+                     silver.factor_fields, lambda v: {"scopes": jf.string_array(v["scopes"], "$")})
+    gas_fields = ", ".join(f"{g}: VARIANT" for g in gases)
+    parts = winning(m.landing.estimate_raw,
+                    f"{silver.ESTIMATE_PAYLOAD}, constituent_gases: STRUCT<{gas_fields}>",
+                    silver.estimate_fields,
+                    lambda v: {g: _number(v["constituent_gases"][g]) for g in gases})
     distinct = F.array_distinct(F.filter("scopes", lambda s: s.isNotNull()))
     return (m.star.select("id", "country_name", "year", "co2e", "co2e_unit")
             .join(scopes, "id").join(parts, "id")

@@ -26,23 +26,22 @@ def energy_rows(factor_raw: DataFrame) -> DataFrame:
     No deduplication: each landing of a record is kept."""
     base = factor_raw.select(F.col("id").alias("landing_id"), "raw_data")
 
-    def fields(v):
+    def fields(v: Column) -> dict[str, Column]:
         return {
-            "is_object": jf.is_object("raw_data", v),
-            "unit_type_type": jf.json_type(v, "$.unit_type"),
-            "unit_type": jf.text(v, "$.unit_type"),
-            "record_id": jf.text(v, "$.id"),
-            "activity_id": jf.text(v, "$.activity_id"),
-            "region": jf.text(v, "$.region"),
-            "year_text": jf.text(v, "$.year"),
-            "activity_json": F.to_json(jf.value(v, "$.activity_id")),
-            "region_json": F.to_json(jf.value(v, "$.region")),
-            "year_json": F.to_json(jf.value(v, "$.year")),
+            "unit_type_type": F.schema_of_variant(v["unit_type"]),
+            "unit_type": jf.text(v["unit_type"], "$"),
+            "record_id": jf.text(v["id"], "$"),
+            "activity_id": jf.text(v["activity_id"], "$"),
+            "region": jf.text(v["region"], "$"),
+            "year_text": jf.text(v["year"], "$"),
+            "activity_json": F.to_json(v["activity_id"]),
+            "region_json": F.to_json(v["region"]),
+            "year_json": F.to_json(v["year"]),
         }
 
-    p = jf.parse_once(base, ["landing_id", "raw_data"], fields).drop("raw_data")
-    return p.filter(F.col("is_object") & (F.col("unit_type_type") == "STRING")
-                    & (F.col("unit_type") == "Energy"))
+    p = jf.read_fields(base, ["landing_id"],
+                       ", ".join(f"{c}: VARIANT" for c in ("id", "unit_type", "activity_id", "region", "year")), fields)
+    return p.filter((F.col("unit_type_type") == "STRING") & (F.col("unit_type") == "Energy"))
 
 
 def energy_factors(factor_raw: DataFrame) -> DataFrame:
@@ -187,7 +186,7 @@ def estimate_response_check(estimate_responses: DataFrame) -> DataFrame:
             .join(first_any, ["run_id", "batch_no"], "left")
             .select("run_id", "batch_no", "ok", req_text.alias("request"), F.col("c.response").alias("response")))
     req_arr = F.try_variant_get(jf.parse("request"), "$", "array<variant>")
-    res_arr = F.try_variant_get(jf.parse_response("response"), "$.results", "array<variant>")
+    res_arr = F.try_variant_get(jf.parse("response"), "$.results", "array<variant>")
     arrays = base.select("run_id", "batch_no", "ok", req_arr.alias("req"), res_arr.alias("res"),
                          F.col("response").isNotNull().alias("has_response"))
     zipped = arrays.select(

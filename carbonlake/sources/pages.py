@@ -3,9 +3,9 @@
 The search client reads a sector page by page and stops, after adding a
 page's results, when the records collected reach the cap, reach the page's
 ``total_results`` (absent counts as 0), or the page was empty.  Here the
-saved responses replay that walk as a DataFrame plan: per (run, sector) a
-running sum of page sizes finds the stop page, and only pages up to it are
-exploded into records.  Pages of one sector are few (the cap bounds them),
+saved responses replay that walk as a DataFrame plan: a small index holds the
+size and total of every page, per (run, sector) a running sum of sizes finds
+the stop page, and only the bodies of pages up to it are read into records.  Pages of one sector are few (the cap bounds them),
 so windows partitioned by (run, sector) stay small; records are never
 grouped.
 """
@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 
 from carbonlake.functions import json as jf
 from carbonlake.operators.surrogate import dense_ids
+from carbonlake.session import written
+from carbonlake.sources import saved
 
 # Largest number of records the search client collects per sector.
 RECORD_CAP = 9_999_999
@@ -28,30 +30,32 @@ class MissingResponseError(RuntimeError):
     """A page or batch the client needed has no successful saved response."""
 
 
-def chosen_pages(factor_pages: DataFrame) -> DataFrame:
-    """Per (run_id, sector, page) the earliest successful (status 200)
-    response; identical repeated saves collapse.  Adds the parsed body
-    ``_v``, the page size ``n`` and ``total_results`` (NULL when absent)."""
-    ok = factor_pages.filter((F.col("status") == 200) & (F.col("page") >= 1))
-    first = (ok.groupBy(*PAGE_KEY)
-               .agg(F.min(F.struct("fetched_at", "body")).alias("_first")))
-    p = first.select(*PAGE_KEY, F.col("_first.fetched_at").alias("fetched_at"),
-                     jf.parse_response(F.col("_first.body")).alias("_v"))
-    return p.select(*PAGE_KEY, "fetched_at", "_v",
-                    F.coalesce(F.size(F.try_variant_get("_v", "$.results", "array<variant>")),
-                               F.lit(0)).alias("_n_raw"),
-                    F.try_variant_get("_v", "$.total_results", "bigint").alias("total_results")
-                    ).withColumn("n", F.greatest(F.col("_n_raw"), F.lit(0))).drop("_n_raw")
+def page_index(pages: DataFrame) -> DataFrame:
+    """Per (run_id, sector, page) the place of the earliest successful (status
+    200) response that can be read, with its size ``n`` and ``total_results``
+    (NULL when absent). ``pages`` come from ``saved.placed``.
 
+    A response that is cut off or no JSON is no success: the page counts as
+    missing, unless it was saved again."""
+    ok = pages.filter((F.col("status") == 200) & (F.col("page") >= 1))
+    read = jf.parse_once(ok, [*PAGE_KEY, "fetched_at", *saved.PLACE], lambda v: {
+        "readable": v.isNotNull(),
+        "n": F.greatest(F.size(F.try_variant_get(v, "$.results", "array<variant>")), F.lit(0)),
+        "total_results": F.try_variant_get(v, "$.total_results", "bigint"),
+        "digest": F.sha2("body", 256)}, text_col="body")
+    return saved.first_saved(read.filter("readable"), PAGE_KEY, "fetched_at", "digest",
+                             ["n", "total_results"])
 
-def scan_plan(factor_pages: DataFrame, cap: int = RECORD_CAP) -> DataFrame:
-    """One row per (run_id, sector) with the scan outcome.
+
+def scan_plan(factor_pages: DataFrame, cap: int = RECORD_CAP,
+              index: DataFrame | None = None) -> DataFrame:
+    """One row per (run_id, sector) with the scan outcome, from the page index.
 
     Columns: run_id, sector, stop_page (NULL when the walk needs a page that
     has no successful response), first_gap (first page without one),
     records, stop_reason, total_missing, failed_calls, repeated_saves.
     """
-    pages = chosen_pages(factor_pages)
+    pages = page_index(saved.placed(factor_pages)) if index is None else index
     w = Window.partitionBy("run_id", "sector").orderBy("page")
     walk = pages.select(
         "run_id", "sector", "page", "n", "total_results",
@@ -86,28 +90,34 @@ def scan_plan(factor_pages: DataFrame, cap: int = RECORD_CAP) -> DataFrame:
 
 
 def _require_complete(plan: DataFrame) -> DataFrame:
-    """Fail the job (inside the tasks) when a needed page has no response."""
-    msg = F.concat(F.lit("no successful response for run "), F.col("run_id").cast("string"),
-                   F.lit(" sector "), F.col("sector"), F.lit(" page "),
-                   F.col("first_gap").cast("string"))
-    return plan.filter(F.when(F.col("stop_page").isNull(), F.raise_error(msg)).otherwise(F.lit(True)))
+    """``plan``, computed once; fails when a needed page has no response."""
+    plan = written(plan, "scan-plan")
+    gap = plan.filter(F.col("stop_page").isNull()).orderBy("run_id", "sector").head(1)
+    if gap:
+        raise MissingResponseError("no successful response for run {run_id} sector {sector} page "
+                                   "{first_gap}".format(**gap[0].asDict()))
+    return plan
 
 
-def page_records(pages: DataFrame) -> DataFrame:
-    """Explode chosen pages into (…, pos, rec VARIANT)."""
-    keep = [c for c in pages.columns if c != "_v"]
-    return pages.select(*keep, F.posexplode(F.try_variant_get("_v", "$.results", "array<variant>"))
-                        .alias("pos", "rec"))
+def _records(pages: DataFrame, chosen: DataFrame) -> DataFrame:
+    """The records of chosen pages: the columns of ``chosen``, pos, rec VARIANT."""
+    keep = [c for c in chosen.columns if c not in saved.PLACE]
+    read = saved.bodies(pages, chosen, ["body"]).select(*keep, jf.parse("body").alias("_v"))
+    return read.select(*keep, F.posexplode(F.try_variant_get("_v", "$.results", "array<variant>"))
+                       .alias("pos", "rec"))
 
 
 def scanned_records(factor_pages: DataFrame, cap: int = RECORD_CAP) -> DataFrame:
     """Records the client collects: (run_id, sector, page, pos, fetched_at, rec VARIANT).
     Fails when a needed page has no successful response."""
-    plan = _require_complete(scan_plan(factor_pages, cap)).select("run_id", "sector", "stop_page")
-    pages = chosen_pages(factor_pages).join(plan, ["run_id", "sector"], "inner").filter(
-        F.col("page") <= F.col("stop_page")).drop("stop_page")
-    return page_records(pages).select("run_id", "sector", "page", F.col("pos").cast("int"),
-                                      "fetched_at", "rec")
+    pages = saved.placed(factor_pages)
+    index = written(page_index(pages), "page-index")
+    plan = _require_complete(scan_plan(factor_pages, cap, index)).select("run_id", "sector",
+                                                                         "stop_page")
+    needed = index.join(plan, ["run_id", "sector"]).filter(F.col("page") <= F.col("stop_page")).select(
+        *PAGE_KEY, "fetched_at", *saved.PLACE)
+    return _records(pages, needed).select("run_id", "sector", "page", F.col("pos").cast("int"),
+                                          "fetched_at", "rec")
 
 
 def paginated_scan(factor_pages: DataFrame, cap: int = RECORD_CAP) -> DataFrame:
@@ -125,18 +135,18 @@ def ingest_run_summary(factor_pages: DataFrame, cap: int = RECORD_CAP) -> DataFr
 
 def factor_page_lookup(factor_pages: DataFrame, run_id: int, sector: str, page: int) -> DataFrame:
     """Records of one saved page: pos, record, total_results."""
-    sel = factor_pages.filter((F.col("run_id") == run_id) & (F.col("sector") == sector)
-                              & (F.col("page") == page))
-    return page_records(chosen_pages(sel)).select(
+    pages = saved.placed(factor_pages.filter(
+        (F.col("run_id") == run_id) & (F.col("sector") == sector) & (F.col("page") == page)))
+    return _records(pages, page_index(pages)).select(
         F.col("pos").cast("int"), F.to_json("rec").alias("record"), "total_results")
 
 
 def flatten_results(factor_pages: DataFrame) -> DataFrame:
     """Every record of every distinct successful saved page, no stop rules."""
-    ok = (factor_pages.filter(F.col("status") == 200)
-                      .select("run_id", "sector", "page", "body").distinct())
-    p = ok.select("run_id", "sector", "page", jf.parse_response("body").alias("_v"))
-    return page_records(p).select(
+    pages = saved.placed(factor_pages.filter(F.col("status") == 200))
+    distinct = (pages.groupBy(*PAGE_KEY, F.sha2("body", 256).alias("digest"))
+                .agg(F.min(F.struct(*saved.PLACE)).alias("_p")).select(*PAGE_KEY, "_p.*"))
+    return _records(pages, distinct).select(
         "run_id", "sector", "page", F.col("pos").cast("int"), F.to_json("rec").alias("record"),
         jf.text(F.col("rec"), "$.id").alias("record_id"))
 

@@ -28,15 +28,16 @@ PAGES_SCHEMA = ("run_id BIGINT, sector STRING, page INT, fetched_at TIMESTAMP, s
 
 
 def _start(df: DataFrame, fn, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    jf.accept_repeated_keys(df.sparkSession)
     w = df.writeStream.foreachBatch(fn).option("checkpointLocation", checkpoint)
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="30 seconds")
     return w.start()
 
 
-def ensure_folder(spark: SparkSession, path: str, schema: str) -> None:
+def ensure_folder(spark: SparkSession, path: str, schema: str, partition_by=()) -> None:
     """Create an empty Parquet table at ``path`` if nothing is there yet, so
     later reads never fail on a missing folder."""
-    spark.createDataFrame([], schema).write.mode("append").parquet(path)
+    spark.createDataFrame([], schema).write.partitionBy(*partition_by).mode("append").parquet(path)
 
 
 def latest_per_key(log: DataFrame, keys: list[str], version_col: str = "batch_id") -> DataFrame:
@@ -185,10 +186,16 @@ def bronze_factor_stream(wh: Warehouse, pages_stream: DataFrame, checkpoint: str
 def _landing_paths(wh: Warehouse) -> tuple[str, str]:
     staged, runs = (f"{wh.root.rstrip('/')}/streams/{t}" for t in ("factor_pages", "landed_runs"))
     ensure_folder(wh.spark, runs, RUNS_SCHEMA)
-    ensure_folder(wh.spark, staged, PAGES_SCHEMA + ", _epoch BIGINT")
+    ensure_folder(wh.spark, staged, PAGES_SCHEMA, ["run_id"])
     return staged, runs
 
 
+def _staged(spark: SparkSession, path: str) -> DataFrame:
+    """The staged pages. They are partitioned by run, so a filter on runs reads
+    only their files."""
+    return spark.read.schema(PAGES_SCHEMA).parquet(path)
+
+
 def pages_batch(wh: Warehouse):
     """The micro-batch function of ``bronze_factor_stream``.  Replaying a
     micro-batch lands no run twice."""
@@ -197,13 +204,16 @@ def pages_batch(wh: Warehouse):
 
     def batch(df: DataFrame, epoch_id: int) -> None:
         landed = spark.read.schema(RUNS_SCHEMA).parquet(runs_path).select("run_id").distinct()
-        staged = spark.read.parquet(staged_path).drop("_epoch")
-        known = staged.join(landed, "run_id", "left_semi").select(df.columns)
-        late = df.join(landed, "run_id", "left_semi").select(df.columns).subtract(known).head(1)
-        if late:
-            raise LatePageError(f"run {late[0]['run_id']} has been landed; new page for sector "
-                                f"{late[0]['sector']}: {late[0]['page']}")
-        df.withColumn("_epoch", F.lit(epoch_id)).write.mode("append").parquet(staged_path)
+        again = [r[0] for r in df.select("run_id").distinct().join(landed, "run_id").collect()]
+        if again:
+            known = _staged(spark, staged_path).filter(F.col("run_id").isin(again))
+            late = (df.filter(F.col("run_id").isin(again)).select(df.columns)
+                    .subtract(known.select(df.columns)).head(1))
+            if late:
+                raise LatePageError(f"run {late[0]['run_id']} has been landed; new page for sector "
+                                    f"{late[0]['sector']}: {late[0]['page']}")
+        df.filter(~F.col("run_id").isin(again)).write.partitionBy("run_id").mode("append") \
+            .parquet(staged_path)
         land_runs(wh)
 
     return batch
@@ -213,30 +223,33 @@ def land_runs(wh: Warehouse, complete_input: bool = False) -> None:
     """Land staged runs in ascending order, up to the first that misses a page.
 
     The newest run is left open unless ``complete_input`` says that no more
-    pages will come.  A run is recorded, with the id it starts from, before
-    its rows are appended: if the append never commits, the run is landed
-    again before any later one."""
+    pages will come.  Then a run that still misses a page is passed over: it adds
+    no rows, and later runs are landed all the same.  A run is recorded, with the
+    id it starts from, before its rows are appended: if the append never commits,
+    the run is landed again before any later one.  Only pages of runs that are
+    not landed yet are read."""
     staged_path, runs_path = _landing_paths(wh)
     spark = wh.spark
     recorded = spark.read.schema(RUNS_SCHEMA).parquet(runs_path)
-    staged = spark.read.parquet(staged_path).drop("_epoch")
+    staged = _staged(spark, staged_path)
 
     def land(run_id: int, start: int) -> None:
-        rows = staged.filter(F.col("run_id") == run_id).distinct()
-        wh.append("landing", "factor_raw", pg.factor_landing_rows(rows, run_id, start))
+        wh.append("landing", "factor_raw", pg.factor_landing_rows(staged, run_id, start))
 
     last = recorded.orderBy(F.col("start_id").desc(), F.col("run_id").desc()).head(1)
     if last and wh.max_id("landing", "factor_raw", "id") == last[0]["start_id"]:
         land(last[0]["run_id"], last[0]["start_id"])
 
-    newest = staged.agg(F.max("run_id")).first()[0]
-    waiting = staged.join(recorded.select("run_id"), "run_id", "left_anti")
-    if not complete_input:
-        waiting = waiting.filter(F.col("run_id") < F.lit(newest))
-    plan = (pg.scan_plan(waiting.distinct()).groupBy("run_id")
+    runs = staged.select("run_id").distinct()
+    newest = runs.agg(F.max("run_id")).first()[0]
+    waiting = [r[0] for r in runs.join(recorded, "run_id", "left_anti").collect()
+               if complete_input or r[0] < newest]
+    plan = (pg.scan_plan(staged.filter(F.col("run_id").isin(waiting))).groupBy("run_id")
             .agg(F.count_if(F.col("stop_page").isNull()).alias("missing")))
-    for run in plan.orderBy("run_id").collect():
+    for run in plan.orderBy("run_id").collect() if waiting else []:
         if run["missing"]:
+            if complete_input:
+                continue
             break
         start = wh.max_id("landing", "factor_raw", "id")
         spark.createDataFrame([(run["run_id"], start)], RUNS_SCHEMA).write.mode("append") \
@@ -250,9 +263,8 @@ def hourly_fetch_counts_stream(factor_stream: DataFrame, checkpoint: str, sink_p
     """Rows and invalid rows per UTC hour and landed sector.  Windows accept
     rows up to ``lateness`` behind the newest landing time seen; updated
     windows are appended to ``sink_path`` each micro-batch."""
-    parsed = factor_stream.select(
-        "sector", "fetched_at",
-        (~jf.is_object("raw_data", jf.parse("raw_data"))).alias("_invalid"))
+    parsed = jf.read_fields(factor_stream, ["sector", "fetched_at"], "id: STRING",
+                            lambda v: {"_invalid": v.isNull()})
     agg = (parsed.withWatermark("fetched_at", lateness)
                  .groupBy(F.window("fetched_at", "1 hour"), "sector")
                  .agg(F.count(F.lit(1)).alias("rows"), F.count_if("_invalid").alias("invalid_rows"))

@@ -87,13 +87,23 @@ def test_regions_keep_case_and_spaces(spark):
     assert silver.landed_regions(_factor_rows(spark, payloads)).filter(F.col("region_code").isNull()).count() == 0
 
 
-def test_long_payloads_give_the_same_rows(spark, monkeypatch):
-    payloads = ['{"id":"a","year":"2021","factor":0.25,"name":"x","scopes":["1"]}', '{"id":"b","year":2.5}',
-                '{"id":"c","factor":"-"}', '{"id":null}', '{}', '[{"id":"d"}]', '{"id":"e"', None,
-                '{"id":"f","id":"g","region":"DE","factor":null,"year":1999}']
-    raw = spark.createDataFrame([(i, None, p) for i, p in enumerate(payloads)],
-                                "id BIGINT, sector STRING, raw_data STRING").selectExpr(
-                                    "*", "TIMESTAMP '2026-01-01' AS fetched_at")
-    want = silver.parse_factors(raw).collect()
-    monkeypatch.setattr(jf, "LONG_TEXT", 0)
-    assert silver.parse_factors(raw).collect() == want
+def test_long_payloads_are_read_like_short_ones(spark):
+    raw = _factor_rows(spark, ['{"id":"a","description":"']).withColumn(
+        "raw_data", F.concat("raw_data", F.repeat(F.lit("long "), 4 << 20), F.lit('","year":2021}')))
+    row = silver.parse_factors(raw).first()
+    assert (row["id"], row["year"], row["reason"]) == ("a", 2021, None)
+    cut = raw.withColumn("raw_data", F.expr("substring(raw_data, 1, 20000000)"))
+    assert silver.parse_factors(cut).first()["reason"] == "invalid_json"
+
+
+def test_nothing_may_follow_a_payload(spark):
+    ok = ['{"id":"x"}', ' {"id":"x"} \n', '{"id":"y","id":"x"}']
+    bad = ['{"id":"x"}{"id":"y"}', '{"id":"x"} and more', '{"id":"x"} ] x', '{"id":"x"}} x', '] x',
+           '{"id":"x"},"mark":1} x', '{"id":"x"},', "{'id':'x'}", '{"id":"x","factor":NaN}', "", None]
+    got = silver.parse_factors(_factor_rows(spark, ok + bad)).orderBy("landing_id").collect()
+    assert [r["reason"] for r in got] == [None] * len(ok) + ["invalid_json"] * len(bad)
+    assert {r["id"] for r in got[:len(ok)]} == {"x"}
+    whole = _factor_rows(spark, ok + bad).select(jf.parse("raw_data").isNull().alias("n"))
+    assert [r["n"] for r in whole.collect()] == [False] * len(ok) + [True] * len(bad)
+    assert [r["is_object"] for r in silver.parse_fields(_factor_rows(spark, ok + bad), {"n": "$.a.b"})
+            .orderBy("landing_id").collect()] == [True] * len(ok) + [False] * len(bad)

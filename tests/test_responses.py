@@ -145,12 +145,25 @@ def test_request_duplicates(spark):
     assert got == [("x", "2020", ("a", "b"), 3), ("y", "2021", (), 2)]
 
 
-def test_unreadable_long_response_fails(spark):
+def test_unreadable_pages_fail_scans_of_any_length(spark):
     cut_off = F.concat(F.lit('{"total_results": 1, "results": ["'), F.repeat("sector", 17 << 20))
-    long = _pages(spark, [(1, "S", 1, T0, 200, None)]).withColumn("body", cut_off)
-    for read in (pg.paginated_scan, pg.ingest_run_summary, pg.flatten_results):
-        with pytest.raises(Exception, match="can't read a saved response of 178"):
-            read(long).select("run_id").collect()
-    # A short one that is no JSON has no results, as before.
-    short = _pages(spark, [(1, "S", 1, T0, 200, "{")])
-    assert pg.ingest_run_summary(short).first()["stop_reason"] == "total"
+    short = _pages(spark, [(1, "S", 1, T0, 200, _body(["a"], 1)[:-1])])
+    after = _pages(spark, [(1, "S", 1, T0, 200, _body(["a"], 1) + "{}")])
+    for pages in (short, short.withColumn("body", cut_off), after):
+        for read in (pg.paginated_scan, pg.ingest_run_summary):
+            with pytest.raises(Exception, match="no successful response"):
+                read(pages).select("run_id").collect()
+        assert pg.flatten_results(pages).count() == 0
+    # A later save of the same page that can be read takes its place.
+    again = short.unionByName(_pages(spark, [(1, "S", 1, T0 + dt.timedelta(1), 200, _body(["b"], 1))]))
+    assert [r["record"] for r in pg.paginated_scan(again).collect()] == ['{"id":"b","sector":"S"}']
+
+
+def test_page_bodies_are_not_aggregated(spark, scratch):
+    path = f"{scratch}/pages"
+    rows = [(1, "S", 1, T0, 200, _body(["a"], 1))] * 2 + [(1, "S", 2, T0, 200, _body([], 1))]
+    _pages(spark, rows).write.parquet(path)
+    scan = pg.paginated_scan(spark.read.parquet(path))
+    assert [r["page"] for r in scan.collect()] == [1]
+    plan = scan._jdf.queryExecution().optimizedPlan().toString()
+    assert not any("body#" in line for line in plan.splitlines() if "Aggregate" in line)

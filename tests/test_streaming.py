@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from carbonlake.plans import silver
-from carbonlake.queries import core, loads
+from carbonlake.queries import core, loads, streams
 from carbonlake.sources.landing import (ESTIMATE_RAW_SCHEMA, FACTOR_RAW_SCHEMA, Landing,
                                         read_stream)
 from carbonlake.streaming import jobs as sj
@@ -151,15 +151,16 @@ def test_runs_land_whole_and_in_order(spark):
     pages(frame(_page(1, "A", 1, "a", total=1)), 0)
     pages(frame(_page(1, "B", 1, "b", total=2)), 1)          # a late sector, not whole yet
     pages(frame(_page(2, "A", 1, "c", total=1)), 2)
-    sj.land_runs(wh, complete_input=True)
+    pages(frame(_page(3, "A", 1, "f", total=1)), 3)
     assert landed() == []                                    # run 2 waits for run 1
-    pages(frame(_page(1, "B", 2, "d", total=2)), 3)
-    assert landed() == ["a", "b", "d"]
-    pages(frame(_page(1, "B", 2, "d", total=2)), 3)          # replayed
-    sj.land_runs(wh, complete_input=True)
+    pages(frame(_page(1, "B", 2, "d", total=2)), 4)
     assert landed() == ["a", "b", "d", "c"]
+    pages(frame(_page(1, "B", 2, "d", total=2)), 4)          # replayed
+    pages(frame(_page(4, "A", 2, "g", total=2), _page(5, "A", 1, "h", total=1)), 5)
+    sj.land_runs(wh, complete_input=True)                    # page 1 of run 4 never came
+    assert landed() == ["a", "b", "d", "c", "f", "h"]
     with pytest.raises(sj.LatePageError):
-        pages(frame(_page(1, "C", 1, "e", total=1)), 4)
+        pages(frame(_page(1, "C", 1, "e", total=1)), 6)
 
 
 def test_unfinished_run_after_an_empty_one_is_landed(spark):
@@ -168,8 +169,23 @@ def test_unfinished_run_after_an_empty_one_is_landed(spark):
         [_page(1, "A", 1, total=0), _page(2, "A", 1, "x", total=1)],
         "run_id BIGINT, sector STRING, page INT, fetched_at TIMESTAMP, status INT, body STRING")
     staged, runs = sj._landing_paths(wh)
-    frame.selectExpr("*", "0L AS _epoch").write.mode("append").parquet(staged)
+    frame.write.partitionBy("run_id").mode("append").parquet(staged)
     # Both runs were recorded, and the job stopped before run 2 was appended.
     spark.createDataFrame([(2, 0), (1, 0)], sj.RUNS_SCHEMA).write.mode("append").parquet(runs)
     sj.land_runs(wh)
     assert wh.row_count("landing", "factor_raw") == 1
+
+
+def test_repeated_keys_survive_streams_of_a_new_session(spark, scratch):
+    """The last value of a repeated key counts, whatever the session's settings."""
+    fresh = spark.newSession()
+    rows = [(1, None, '{"id":"dup","name":"a","name":"b"}'),
+            (2, None, '{"emission_factor":{"id":"dup","region":"FR","region":"DE"},"co2e":1,"co2e":2}')]
+    for name, row in zip(("factor_raw", "estimate_raw"), rows):
+        extra = "sector" if name == "factor_raw" else "activity_id"
+        fresh.createDataFrame([row], f"id BIGINT, {extra} STRING, raw_data STRING").selectExpr(
+            "*", "TIMESTAMP '2026-01-01' AS fetched_at").write.parquet(f"{scratch}/{name}.parquet")
+    factors = streams.stream_silver_factors(fresh, scratch).collect()
+    estimates = streams.stream_silver_estimates(fresh, scratch).collect()
+    assert [(r["id"], r["name"]) for r in factors] == [("dup", "b")]
+    assert [(r["id"], r["region"], r["co2e"]) for r in estimates] == [("dup", "DE", 2)]

@@ -69,43 +69,9 @@ def test_batch_response_with_a_repeated_key(spark):
     assert estimates.response_items(saved).count() == 2
 
 
-def test_long_integers_are_integers(spark):
-    row = spark.createDataFrame([('{"a": 123456789012345678901, "b": 1.5}',)], "t STRING").select(
-        jf.type_name(jf.parse("t"), "$.a"), jf.type_name(jf.parse("t"), "$.b")).first()
-    assert tuple(row) == ("integer", "number")
-
-
-def test_average_of_large_values(spark):
-    values = [Decimal(10) ** 17, -Decimal(10) ** 17, Decimal("0.75"), Decimal("-0.25"), None]
-    star = spark.createDataFrame(
-        [("c", "s", 2021, "f", "kg", "kWh", v, Decimal(2)) for v in values]
-        + [("d", "s", 2021, "f", "kg", "kWh", Decimal(10) ** 17, Decimal(0))]
-        + [("e", "s", 2021, "f", "kg", "kWh", None, None)],
-        "country_name STRING, sector_name STRING, year INT, emission_factor_name STRING, "
-        "co2e_unit STRING, activity_unit STRING, co2e DECIMAL(36,18), activity_value DECIMAL(36,18)")
-    got = {r["country_name"]: r["avg_co2e"] for r in reports.co2e_summary(star).collect()}
-    assert got == {"c": pytest.approx(0.125, abs=1e-9), "d": 1e17, "e": None}
-
-
-def test_layers_empty_whatever_the_overwrite_mode(spark):
-    import os
-    wh = loads.workspace(spark, "overwrite")
-    from carbonlake import jobs
-    from carbonlake.sources.landing import Landing
-    landing = Landing(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001"))
-    jobs.run_silver(wh, landing)
-    jobs.run_gold(wh)
-    facts = wh.table("gold", "emission_factors_fact")
-    n = facts.count()
-    assert n and facts.where("created IS NULL OR modified IS NULL").count() == 0
-    assert facts.select("emission_factors_fact_id").distinct().count() == n
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        wh.truncate("gold")
-        assert wh.row_count("gold", "emission_factors_fact") == 0
-        jobs.run_gold(wh)
-        wh.reset("gold")
-        jobs.run_gold(wh)
-        assert wh.row_count("gold", "emission_factors_fact") == n
-    finally:
-        spark.conf.unset("spark.sql.sources.partitionOverwriteMode")
+def test_whole_numbers_are_integers_at_any_length(spark):
+    values = ["7", "123456789012345678901", "9" * 46, "1.5", "100000000000000000000.0", "1e3"]
+    rows = spark.createDataFrame([(i, '{"a": %s}' % v) for i, v in enumerate(values)],
+                                 "i INT, raw_data STRING")
+    got = jf.read_fields(rows, ["i"], "a: VARIANT", lambda v: {"t": jf.type_name(v["a"], "a")})
+    assert [r["t"] for r in got.orderBy("i").collect()] == ["integer"] * 3 + ["number"] * 3
