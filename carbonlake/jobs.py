@@ -15,11 +15,11 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from carbonlake.functions.lineage import DEFAULT_SYSTEM_CODE
+from carbonlake.functions.lineage import DEFAULT_SYSTEM_CODE, lineage_columns
 from carbonlake.functions.time import utc_date
 from carbonlake.operators.merge import absent_rows
 from carbonlake.plans import gold, silver
-from carbonlake.session import run_timestamp
+from carbonlake.session import run_timestamp, written
 from carbonlake.sources.landing import Landing
 from carbonlake.warehouse import Warehouse
 
@@ -92,6 +92,8 @@ def _load_winners(wh: Warehouse, parsed: DataFrame, columns, table: str, source_
         refused = _quarantine(wh, parsed, source_table, run_ts)
         winners = silver.winners(parsed, columns).select(*columns)
         new = absent_rows(winners, wh.table("silver", table), "id")
+        if table == "estimates":
+            new = new.withColumn("silver_load", F.lit(wh.max_id("silver", table, "silver_load") + 1))
         inserted = wh.append("silver", table, _stamp(new, run_ts))
     finally:
         if not keep:
@@ -147,20 +149,33 @@ def load_sector_dim(wh: Warehouse, system_code: str = DEFAULT_SYSTEM_CODE, run_t
 
 def load_emissions_fact(wh: Warehouse, system_code: str = DEFAULT_SYSTEM_CODE,
                         run_ts=None) -> StepResult:
-    """Facts for stored silver estimates, joined to the dimensions as stored."""
-    rows = gold.fact_rows(wh.table("silver", "estimates"), wh.table("silver", "emission_factors"),
-                          wh.table("gold", "region_dim"), wh.table("gold", "sector_dim"),
-                          wh.table("gold", "year_dim"), system_code)
-    new = absent_rows(rows, wh.table("gold", "emission_factors_fact"), "source_system_key")
+    """Facts for the silver estimates that have none yet, joined to the dimensions
+    as stored. Estimates that lack a factor or a member keep waiting."""
+    silver_load = wh.max_id("silver", "estimates", "silver_load")
+    fact = wh.table("gold", "emission_factors_fact")
     start = wh.max_id("gold", "emission_factors_fact", "emission_factors_fact_id")
+    key = lineage_columns(system_code, "id")[0]
+    may_lack = wh.waiting.candidates(wh.table("silver", "estimates"), system_code).withColumn(
+        "_key", key)
+    # The facts that are there are looked up by the candidates' keys: a small load
+    # is sent to the stored keys, and not they to it.
+    there = fact.select(F.col("source_system_key").alias("_key")).join(
+        may_lack.select("_key"), "_key", "left_semi")
+    lack = written(may_lack.join(there, "_key", "left_anti"), "estimates-to-load")
+    new = gold.fact_rows(lack, wh.table("silver", "emission_factors"),
+                         wh.table("gold", "region_dim"), wh.table("gold", "sector_dim"),
+                         wh.table("gold", "year_dim"), system_code)
     # Cluster rows by year before the partitioned write, so each task writes
     # one or two year folders; a year holding many rows still spreads over
     # several tasks because the key continues the range.
     clustered = new.repartitionByRange("year_dim_id", "source_system_key")
     # Ids follow the last shuffle: a task that runs again gives the same ones.
     numbered = gold.number_facts(clustered, start)
-    return StepResult("emission_factors_fact",
-                      wh.append("gold", "emission_factors_fact", _stamp(numbered, run_ts)))
+    inserted = wh.append("gold", "emission_factors_fact", _stamp(numbered, run_ts))
+    loaded = wh.table("gold", "emission_factors_fact").filter(
+        F.col("emission_factors_fact_id") > start).select(F.col("source_system_key").alias("_key"))
+    wh.waiting.keep(lack.join(loaded, "_key", "left_anti"), system_code, silver_load)
+    return StepResult("emission_factors_fact", inserted)
 
 
 # -- runs -------------------------------------------------------------------

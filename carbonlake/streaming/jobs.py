@@ -84,8 +84,8 @@ def emissions_stream(wh: Warehouse, landing: Landing, factor_stream: DataFrame,
     """Keep silver and gold current while both landing tables stream in.
 
     Each micro-batch loads its landing rows into silver (insert-if-absent),
-    then runs the gold steps: dimensions first, then facts for every stored
-    estimate not yet in the fact, so an estimate that arrived before its
+    then runs the gold steps: dimensions first, then facts for new and waiting
+    estimates, so an estimate that arrived before its
     factor (or a dimension member) is loaded as soon as they exist.  Star
     rows of newly loaded facts are appended to a log that the summary
     stream reads."""
@@ -113,16 +113,19 @@ def emissions_batch(wh: Warehouse, landing: Landing, system_code: str = DEFAULT_
             part = landing.with_tables(factor_raw=fr, estimate_raw=er)
             jobs.run_silver(wh, part, ts)
             jobs.run_gold(wh, system_code, ts)
-            # Log star rows of every fact not logged yet (not "ids above the
-            # old maximum"), so a micro-batch replayed after its fact load
-            # committed still logs those facts.
-            logged = wh.spark.read.schema(STAR_LOG_SCHEMA).parquet(star_log_path(wh)).select(
-                "source_system_key")
-            new_facts = wh.table("gold", "emission_factors_fact").join(
-                logged, "source_system_key", "left_anti")
+            # Log star rows of every fact not logged yet: later facts have larger
+            # ids. So a micro-batch replayed after its fact load committed still
+            # logs those facts.
+            log = wh.spark.read.schema(f"{STAR_LOG_SCHEMA}, up_to BIGINT").parquet(star_log_path(wh))
+            logged = log.agg(F.max("up_to")).first()[0] or 0
+            newest = wh.max_id("gold", "emission_factors_fact", "emission_factors_fact_id")
+            new_facts = wh.table("gold", "emission_factors_fact").filter(
+                (F.col("emission_factors_fact_id") > logged)
+                & (F.col("emission_factors_fact_id") <= newest))
             star = gold.star_join(new_facts, wh.table("gold", "region_dim"),
                                   wh.table("gold", "sector_dim"), wh.table("gold", "year_dim"))
-            star.withColumn("batch_id", F.lit(epoch_id)).write.mode("append").parquet(star_log_path(wh))
+            (star.withColumns({"batch_id": F.lit(epoch_id), "up_to": F.lit(newest)})
+             .write.mode("append").parquet(star_log_path(wh)))
         finally:
             df.unpersist()
 

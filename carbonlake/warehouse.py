@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from carbonlake.plans import gold, reports, silver
 from carbonlake.sources.landing import ESTIMATE_RAW_SCHEMA, FACTOR_RAW_SCHEMA
+from carbonlake.waiting import WaitingEstimates
 
 AUDIT = "created TIMESTAMP, modified TIMESTAMP"
 
@@ -30,7 +31,7 @@ LAYERS: dict[str, dict[str, str]] = {
     "silver": {
         "regions": silver.REGION_SCHEMA,
         "emission_factors": f"{silver.FACTOR_SCHEMA}, {AUDIT}",
-        "estimates": f"{silver.ESTIMATE_SCHEMA}, {AUDIT}",
+        "estimates": f"{silver.ESTIMATE_SCHEMA}, {AUDIT}, silver_load BIGINT",
     },
     "gold": {
         "region_dim": f"{gold.REGION_DIM_SCHEMA}, {AUDIT}",
@@ -43,8 +44,10 @@ QUARANTINE = ("quarantine", "rejected_records", f"{silver.REJECT_SCHEMA}, {AUDIT
 
 # Partition columns of tables stored partitioned.  The fact is partitioned by
 # year, so reports filtered on a year read only that year's files (the year
-# dimension filter prunes fact partitions at run time).
-PARTITION_COLUMNS = {("gold", "emission_factors_fact"): ["year_dim_id"]}
+# dimension filter prunes fact partitions at run time). Silver estimates are
+# partitioned by load, so that a fact load reads only those that are new to it.
+PARTITION_COLUMNS = {("gold", "emission_factors_fact"): ["year_dim_id"],
+                     ("silver", "estimates"): ["silver_load"]}
 
 # Tables that can be bucketed by their record id.  Joins and insert-if-absent anti joins
 # on that id then read both sides bucket by bucket, without shuffling the
@@ -175,6 +178,10 @@ class Warehouse:
         finally:
             self.spark.conf.set(mode, before)
 
+    @property
+    def waiting(self) -> WaitingEstimates:
+        return WaitingEstimates(self.spark, self.root)
+
     def max_id(self, layer: str, table: str, id_col: str) -> int:
         """Largest stored id (0 when empty): a single scalar."""
         v = self.table(layer, table).agg(F.max(id_col)).first()[0]
@@ -186,6 +193,7 @@ class Warehouse:
     def truncate(self, layer: str) -> None:
         """Empty every table of one layer; ids restart because new ids are
         numbered from the stored maximum."""
+        self.waiting.forget()
         for t in LAYERS[layer]:
             empty = self.spark.createDataFrame([], self.schema(layer, t))
             self.append_frame(layer, t, empty, overwrite=True)
@@ -195,6 +203,7 @@ class Warehouse:
         gold, so it is dropped first and recreated afterwards.  The tables are
         external, so each is emptied through the catalog before it is dropped
         and registered again with its original schema."""
+        self.waiting.forget()
         self.spark.sql(f"DROP VIEW IF EXISTS {self.view_name}")
         for t in LAYERS[layer]:
             empty = self.spark.createDataFrame([], self.schema(layer, t))

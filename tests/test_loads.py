@@ -5,6 +5,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from carbonlake import jobs
+from carbonlake.functions.lineage import DEFAULT_SYSTEM_CODE
 from carbonlake.plans import gold
 from carbonlake.queries import audits, core, loads
 from carbonlake.sources.landing import Landing
@@ -156,3 +157,30 @@ def test_strict_mode_fails_on_first_refused_row(spark):
     assert wh.row_count("silver", "emission_factors") == 1
     assert [tuple(r) for r in wh.table("quarantine", "rejected_records")
             .select("source_table", "id", "reason").collect()] == [("factor_raw", 2, "invalid_json")]
+
+
+def test_fact_loads_read_new_and_waiting_estimates_only(spark):
+    at = dt.datetime(2026, 1, 1)
+    factor = lambda i, k: (i, None, f'{{"id": "{k}", "region": "DE", "sector": "S", "year": 2020}}', at)
+    estimate = lambda i, k: (i, None, f'{{"emission_factor": {{"id": "{k}", "region": "DE", '
+                                      f'"year": 2020}}, "co2e": {i}}}', at)
+    raw = lambda rows, extra: spark.createDataFrame(
+        rows, f"id BIGINT, {extra} STRING, raw_data STRING, fetched_at TIMESTAMP")
+    wh = loads.workspace(spark, "waiting")
+
+    def load(factors, estimates):
+        landing = Landing(spark, D).with_tables(factor_raw=raw(factors, "sector"),
+                                                estimate_raw=raw(estimates, "activity_id"))
+        jobs.run_silver(wh, landing)
+        jobs.run_gold(wh)
+        read = wh.waiting.candidates(wh.table("silver", "estimates"), DEFAULT_SYSTEM_CODE)
+        stored = wh.table("gold", "emission_factors_fact").select("source_system_key")
+        return (sorted(r["id"] for r in read.select("id").collect()),
+                sorted(r[0].split(".")[1] for r in stored.collect()))
+
+    assert load([factor(1, "a")], [estimate(1, "a"), estimate(2, "b")]) == (["b"], ["a"])
+    assert load([], [estimate(3, "c")]) == (["b", "c"], ["a"])
+    assert load([factor(2, "b")], []) == (["c"], ["a", "b"])
+    assert load([], []) == (["c"], ["a", "b"])
+    wh.truncate("gold")
+    assert load([], []) == (["c"], ["a", "b"])
