@@ -143,27 +143,34 @@ def string_array(parsed: Column, path: str) -> Column:
     return F.try_variant_get(parsed, path, "array<string>")
 
 
+# A string of a JSON text, or the ``.0`` of a number outside of strings.
+_STRING_OR_ZERO = r'("[^"\\]*+(?:\\.[^"\\]*+)*+")|\.0(?=[,}\]]|$)'
 # One string or number of a JSON text, or what lies between them.
 _TOKENS = r'("[^"\\]*+(?:\\.[^"\\]*+)*+"|-?[0-9][0-9.eE+-]*|[^"0-9-]+)'
+_EXPONENT = r"^(-?)([0-9]+)\.?([0-9]*)E(-?[0-9]+)$"
+
+
+def _written_out(number: Column) -> Column:
+    """A number with an exponent (``1.5E-7``), written without it."""
+    sign, whole, part, exponent = (F.regexp_extract(number, _EXPONENT, i) for i in range(1, 5))
+    part = F.regexp_replace(part, "0+$", "")
+    digits, shift = F.concat(whole, part), exponent.cast("int") - F.length(part)
+    filled = F.lpad(digits, F.greatest(F.length(digits), 1 - shift), F.lit("0"))
+    point = F.length(filled) + shift
+    return F.concat(sign, F.when(shift >= 0, F.concat(digits, F.repeat(F.lit("0"), shift))).otherwise(
+        F.concat(F.substring(filled, F.lit(1), point), F.lit("."),
+                 F.substring(filled, point + 1, F.length(filled)))))
 
 
 def canonical(parsed: Column) -> Column:
     """Canonical JSON text of a VARIANT: object keys sorted, no white space,
     numbers by value (``1e2`` as ``100``), so equal JSON values give equal text."""
-    text = F.to_json(parsed)
-
-    def by_value(token: Column) -> Column:
-        # Only numbers with an exponent or written as doubles need a new form.
-        number = token.try_cast("double")
-        whole, exact = token.try_cast("decimal(38,0)"), token.try_cast("decimal(38,18)")
-        plain = (F.when(whole.cast("double") == number, whole.cast("string"))
-                 .when((exact.cast("double") == number),
-                       F.regexp_replace(exact.cast("string"), r"\.?0+$", "")))
-        return F.when(token.rlike(r"^-?[0-9].*(E|\.0$)"), F.coalesce(plain, token)).otherwise(token)
-
+    text = F.regexp_replace(F.to_json(parsed), _STRING_OR_ZERO, "$1")
     tokens = F.regexp_extract_all(text, F.lit(_TOKENS), F.lit(1))
-    return F.when(text.rlike(r"[0-9]E|[0-9]\.0([,}\]]|$)"),
-                  F.array_join(F.transform(tokens, by_value), "")).otherwise(text)
+    plain = lambda t: F.when(t.rlike(_EXPONENT), _written_out(t)).otherwise(t)
+    # Few texts hold a number with an exponent.
+    return F.when(text.rlike(r"(^|[\[:,])-?[0-9.]+E"),
+                  F.array_join(F.transform(tokens, plain), "")).otherwise(text)
 
 
 def parse_response(text: str | Column) -> Column:

@@ -92,9 +92,11 @@ def country_mean(summary: DataFrame) -> DataFrame:
     )
 
 
-def filter_options(summary: DataFrame) -> DataFrame:
-    """Distinct countries, sectors and years that have at least one view row."""
-    opts = summary.select(
+def filter_options(star: DataFrame) -> DataFrame:
+    """Distinct countries, sectors and years that have at least one fact, and so
+    a view row; the view itself need not be computed."""
+    used = star.select("country_name", "sector_name", "year").distinct()
+    opts = used.select(
         F.explode(F.array(
             F.struct(F.lit("country").alias("kind"), F.col("country_name").alias("value")),
             F.struct(F.lit("sector").alias("kind"), F.col("sector_name").alias("value")),
@@ -103,11 +105,11 @@ def filter_options(summary: DataFrame) -> DataFrame:
     return opts.select("o.kind", "o.value").distinct()
 
 
-def sorted_years(summary: DataFrame) -> DataFrame:
-    """Distinct non-null years of the view with their ascending position.
+def sorted_years(star: DataFrame) -> DataFrame:
+    """Distinct non-null years of facts with their ascending position.
     The set of years is tiny, so one ordered window over it is cheap."""
     from pyspark.sql import Window
-    years = summary.select("year").filter(F.col("year").isNotNull()).distinct()
+    years = star.select("year").filter(F.col("year").isNotNull()).distinct()
     return years.select(F.row_number().over(Window.orderBy("year")).cast("int").alias("position"),
                         "year")
 

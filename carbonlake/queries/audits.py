@@ -91,19 +91,18 @@ def unique_key_check(spark: SparkSession, landing_dir: str) -> DataFrame:
 def foreign_key_check(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Silver estimate ids, regions and years with no parent on the factor side."""
     m = _model(spark, landing_dir)
-    e = m.silver_estimates
-    ids = e.select("id").join(m.silver_factors.select("id"), "id", "left_anti").select(
-        F.lit("id").alias("column_name"), F.col("id").alias("value"))
-    codes = m.silver_regions.select(F.col("region_code").alias("region"))
-    regions = (e.filter(F.col("region").isNotNull()).select("region")
-                .join(codes, "region", "left_anti")
-                .select(F.lit("region").alias("column_name"), F.col("region").alias("value")))
-    years_known = m.silver_factors.select("year").filter(F.col("year").isNotNull()).distinct()
-    years = (e.filter(F.col("year").isNotNull()).select("year")
-              .join(years_known, "year", "left_anti")
-              .select(F.lit("year").alias("column_name"), F.col("year").cast("string").alias("value")))
-    return (ids.unionByName(regions).unionByName(years)
-               .groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("rows")))
+    parents = {"id": m.silver_factors.select("id"),
+               "region": m.silver_regions.select(F.col("region_code").alias("region")),
+               "year": m.silver_factors.select("year").distinct()}
+
+    def orphans(column: str) -> DataFrame:
+        # Many estimates share a region or year: they are counted before the lookup.
+        counts = (m.silver_estimates.where(F.col(column).isNotNull())
+                  .groupBy(column).agg(F.count(F.lit(1)).alias("rows")))
+        return counts.join(parents[column], column, "left_anti").select(
+            F.lit(column).alias("column_name"), F.col(column).cast("string").alias("value"), "rows")
+
+    return orphans("id").unionByName(orphans("region")).unionByName(orphans("year"))
 
 
 def estimate_drop_reasons(spark: SparkSession, landing_dir: str) -> DataFrame:

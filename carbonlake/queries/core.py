@@ -80,12 +80,12 @@ def country_mean(spark: SparkSession, landing_dir: str) -> DataFrame:
 
 def filter_options(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Dashboard choice lists: countries, sectors and years with view rows."""
-    return reports.filter_options(_model(spark, landing_dir).summary)
+    return reports.filter_options(_model(spark, landing_dir).star)
 
 
 def sorted_years(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Ascending distinct years of the view with their position."""
-    return reports.sorted_years(_model(spark, landing_dir).summary)
+    return reports.sorted_years(_model(spark, landing_dir).star)
 
 
 def report_batch(spark: SparkSession, landing_dir: str) -> DataFrame:

@@ -96,7 +96,8 @@ def test_numbers_equal_by_value_have_one_canonical_text(spark):
     # Made-up texts: each line holds the same JSON value in several forms.
     same = [['{"a":1e2,"b":"1e2, 1.0"}', '{"b":"1e2, 1.0","a":100}', '{"a":100.0,"b":"1e2, 1.0"}'],
             ["[1e10,0.5]", "[10000000000,5e-1]"], ["[0.00001]", "[1e-5]"], ["-1.5e1", "-15"],
-            ["[1e300]", "[10e299]"], ['["\\"1.0E5",1e0]', '["\\"1.0E5",1]'], ["[101]"], ["[1.001]"]]
+            ["[1e300]", "[10e299]"], ['["\\"1.0E5",1e0]', '["\\"1.0E5",1]'], ["[101]"], ["[1.001]"],
+            ["[1e-20]", "[0.00000000000000000001]"], ["[-25e-3]", "[-0.0250]"], ["[1.0]", "[1]"]]
     rows = [(i, t) for i, texts in enumerate(same) for t in texts]
     got = (spark.createDataFrame(rows, "i INT, t STRING")
            .select("i", jf.canonical(jf.parse("t")).alias("c")).distinct().collect())
