@@ -77,7 +77,7 @@ class SortedLists:
             # No row that is still unseen scores more than this.
             threshold = (-np.inf if read == n else
                          anchor[up] @ self.values[up, n - read] + anchor[down] @ self.values[down, read - 1])
-            done = True
+            done = True     # unless a window can still change
             for i, (low, high) in enumerate(windows):
                 inside = np.flatnonzero((scores >= low) & (scores <= high))
                 if len(inside) > k:
@@ -86,7 +86,7 @@ class SortedLists:
                 first = inside[np.lexsort((ids[inside], -scores[inside]))[:k]]
                 found[i] = [(int(scores[j]), int(ids[j])) for j in first]
                 done &= threshold < low or (len(first) == k and threshold < found[i][-1][0])
-            if done:
+            if done or read == n:
                 return found
 
 

@@ -39,12 +39,12 @@ DOCUMENTS = "file INT, doc_id BIGINT, start BIGINT, n_tokens BIGINT, ids BINARY"
 
 def _widths(ids: np.ndarray) -> np.ndarray:
     """Bits that each id needs."""
-    out = np.zeros(len(ids), np.uint8)
-    left = ids.copy()
-    while left.any():
-        out += left != 0
-        left >>= np.uint64(1)
-    return out
+    high = ids >> np.uint64(32)
+    # Halves are small enough to be exact as doubles, whose exponent is the width.
+    low = np.frexp((ids & np.uint64(0xFFFFFFFF)).astype(np.float64))[1].astype(np.uint8)
+    if not high.any():
+        return low
+    return np.where(high > 0, np.frexp(high.astype(np.float64))[1].astype(np.uint8) + 32, low)
 
 
 def pack(ids: np.ndarray) -> np.ndarray:
@@ -57,7 +57,10 @@ def pack(ids: np.ndarray) -> np.ndarray:
         if count > 1:                  # the widest of `count` ids from here on
             widest = np.maximum(widest[:-1], widths[count - 1:])
         if count in SELECTORS:
-            best[widest[:n] <= 60 // count] = count
+            fits = widest[:n] <= 60 // count
+            if count > 1 and not fits.any():
+                break                  # more ids have to be narrower still
+            best[fits] = count
     steps, starts, i = np.maximum(best, 1).tolist(), [], 0
     while i < n:
         starts.append(i)
