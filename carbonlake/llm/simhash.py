@@ -9,7 +9,7 @@ components over these links are the groups.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from itertools import combinations
 
 import numpy as np
@@ -114,19 +114,22 @@ def near_links(codes: DataFrame, most_bits: int = 4, code_col: str = "code") ->
             .mapInArrow(search, "a BIGINT, b BIGINT"))
 
 
-def near_duplicates(docs: DataFrame, shingle: int = 4, most_bits: int = 4,
-                    id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """One row for each document: doc_id, fingerprint (BIGINT) and component_id,
-    the smallest document id reachable over links of at most ``most_bits``
-    differing bits. Rows without an id get one from their group, if it has any."""
+def near_duplicates(docs: DataFrame, shingle: int = 4, most_bits: int = 4, id_col: str = "doc_id",
+                    text_col: str = "text", others: Sequence[str] = ()) -> DataFrame:
+    """One row for each document: doc_id, fingerprint (BIGINT), component_id, the
+    smallest document id reachable over links of at most ``most_bits`` differing
+    bits, group_code, one fingerprint for the whole group, and the columns
+    ``others``. Rows without an id get a component_id from their group, if it has any."""
     prints = stored(docs.select(F.col(id_col).cast("bigint").alias("doc_id"),
-                                fingerprint(F.col(text_col), shingle).alias("fingerprint")),
+                                fingerprint(F.col(text_col), shingle).alias("fingerprint"), *others),
                     "fingerprints")
     codes = stored(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first")), "codes")
     groups = components(near_links(codes, most_bits, "fingerprint"))
     groups = groups.join(codes, groups["node"] == codes["fingerprint"]).drop("fingerprint")
     ids = groups.groupBy("root").agg(F.min("first").alias("component_id"))
-    linked = groups.join(ids, "root").select(F.col("node").alias("fingerprint"), "component_id")
+    linked = groups.join(ids, "root").select(F.col("node").alias("fingerprint"), "component_id", "root")
     every = codes.join(linked, "fingerprint", "left").select(
-        "fingerprint", F.coalesce("component_id", "first").alias("component_id"))
-    return prints.join(every, "fingerprint").select("doc_id", "fingerprint", "component_id")
+        "fingerprint", F.coalesce("component_id", "first").alias("component_id"),
+        F.coalesce("root", "fingerprint").alias("group_code"))
+    return prints.join(every, "fingerprint").select("doc_id", "fingerprint", "component_id",
+                                                    "group_code", *others)
