@@ -217,9 +217,12 @@ def run_silver(wh: Warehouse, landing: Landing, run_ts=None, strict: bool = Fals
 
 def run_gold(wh: Warehouse, system_code: str = DEFAULT_SYSTEM_CODE, run_ts=None,
              stop_after: int | None = None) -> list[StepResult]:
-    """Region, year and sector dimensions, then the fact; publishes the view."""
+    """Region, year and sector dimensions, then the fact; adds the new facts to
+    the stored summary and publishes the view."""
     run_ts = run_ts or run_timestamp(wh.spark)
     out = _run(gold_steps(wh, system_code, run_ts), stop_after)
+    if out[-1].rows_inserted:
+        wh.summarise_new_facts()
     wh.create_view()
     return out
 

@@ -20,17 +20,42 @@ SUMMARY_KEYS = ["country_name", "sector_name", "year", "emission_factor_name", "
 # fractions are added up apart.
 AVG_CO2E = ("(CAST(SUM(FLOOR(co2e)) AS DOUBLE) + CAST(SUM(co2e - FLOOR(co2e)) AS DOUBLE))"
             " / NULLIF(COUNT(co2e), 0)")
-# The summary's measures; the stored view and the DataFrame share them.
+INTENSITY = ("CASE WHEN activity_value <> 0 "
+             "THEN CAST(co2e AS DOUBLE) / CAST(activity_value AS DOUBLE) END")
+# The summary's measures over facts.
 SUMMARY_MEASURES = {
     "avg_co2e": AVG_CO2E,
     "min_co2e": "MIN(co2e)",
     "max_co2e": "MAX(co2e)",
-    "avg_factor": "AVG(CASE WHEN activity_value <> 0 "
-                  "THEN CAST(co2e AS DOUBLE) / CAST(activity_value AS DOUBLE) END)",
+    "avg_factor": f"AVG({INTENSITY})",
     "record_count": "COUNT(*)",
 }
 SUMMARY_COLUMNS = SUMMARY_KEYS + list(SUMMARY_MEASURES)
 
+# The summary of a part of the facts, by the keys that a fact itself has, in a
+# form that can be merged: type, measure over facts.
+PART_KEYS = {"region_dim_id": "BIGINT", "sector_dim_id": "BIGINT", "year_dim_id": "BIGINT",
+             "emission_factor_name": "STRING", "co2e_unit": "STRING", "activity_unit": "STRING"}
+PART_MEASURES = {
+    "co2e_whole": ("DECIMAL(38,0)", "SUM(FLOOR(co2e))"),
+    "co2e_rest": ("DECIMAL(38,18)", "SUM(co2e - FLOOR(co2e))"),
+    "co2e_rows": ("BIGINT", "COUNT(co2e)"),
+    "least_co2e": ("DECIMAL(36,18)", "MIN(co2e)"),
+    "most_co2e": ("DECIMAL(36,18)", "MAX(co2e)"),
+    "factor_sum": ("DOUBLE", f"SUM({INTENSITY})"),
+    "factor_rows": ("BIGINT", f"COUNT({INTENSITY})"),
+    "fact_rows": ("BIGINT", "COUNT(*)"),
+}
+# The summary's measures over such parts.
+MERGED_MEASURES = {
+    "avg_co2e": "(CAST(SUM(co2e_whole) AS DOUBLE) + CAST(SUM(co2e_rest) AS DOUBLE))"
+                " / NULLIF(SUM(co2e_rows), 0)",
+    "min_co2e": "MIN(least_co2e)",
+    "max_co2e": "MAX(most_co2e)",
+    "avg_factor": "SUM(factor_sum) / NULLIF(SUM(factor_rows), 0)",
+    "record_count": "SUM(fact_rows)",
+}
+
 # Dashboard defaults.
 DEFAULT_COUNTRIES = ("United States", "Germany", "France", "Canada", "Belgium")
 DEFAULT_SECTOR = "Energy"

@@ -13,6 +13,7 @@ from carbonlake.model import EmissionsModel
 from carbonlake.operators.dedup import first_wins
 from carbonlake.operators.surrogate import dense_ids_by_number
 from carbonlake.plans import silver
+from carbonlake.sources.landing import Landing
 
 
 def _model(spark, landing_dir, system_code=DEFAULT_SYSTEM_CODE) -> EmissionsModel:
@@ -75,34 +76,41 @@ def daily_replay(spark: SparkSession, landing_dir: str) -> DataFrame:
                          (F.col("w.landing_id") != F.col("one_shot")).alias("changed_vs_one_shot"))
 
 
+def landed_keys(landing: Landing) -> DataFrame:
+    """source_table, key_value and landing_id of every landed JSON object with a record key."""
+    paths = {"factor_raw": "$.id", "estimate_raw": "$.emission_factor.id"}
+    f, e = (silver.parse_fields(landing.table(t), {"key_value": p}).withColumn("source_table", F.lit(t))
+            for t, p in paths.items())
+    return f.unionByName(e).filter(F.col("is_object") & F.col("key_value").isNotNull())
+
+
 def unique_key_check(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Record keys landed more than once, per landing table."""
-    m = _model(spark, landing_dir)
-    f = silver.parse_fields(m.landing.factor_raw, {"key_value": "$.id"}).withColumn(
-        "source_table", F.lit("factor_raw"))
-    e = silver.parse_fields(m.landing.estimate_raw, {"key_value": "$.emission_factor.id"}).withColumn(
-        "source_table", F.lit("estimate_raw"))
-    rows = (f.unionByName(e).filter(F.col("is_object") & F.col("key_value").isNotNull()))
-    return (rows.groupBy("source_table", "key_value")
+    return (landed_keys(_model(spark, landing_dir).landing).groupBy("source_table", "key_value")
                 .agg(F.count(F.lit(1)).alias("occurrences"), F.min("landing_id").alias("first_id"))
                 .filter(F.col("occurrences") > 1))
 
 
-def foreign_key_check(spark: SparkSession, landing_dir: str) -> DataFrame:
-    """Silver estimate ids, regions and years with no parent on the factor side."""
-    m = _model(spark, landing_dir)
-    parents = {"id": m.silver_factors.select("id"),
-               "region": m.silver_regions.select(F.col("region_code").alias("region")),
-               "year": m.silver_factors.select("year").distinct()}
+def orphans(estimates: DataFrame, factors: DataFrame, regions: DataFrame) -> DataFrame:
+    """Ids, regions and years of silver estimates that the factor side doesn't have."""
+    parents = {"id": factors.select("id"),
+               "region": regions.select(F.col("region_code").alias("region")),
+               "year": factors.select("year").distinct()}
 
-    def orphans(column: str) -> DataFrame:
+    def of(column: str) -> DataFrame:
         # Many estimates share a region or year: they are counted before the lookup.
-        counts = (m.silver_estimates.where(F.col(column).isNotNull())
+        counts = (estimates.where(F.col(column).isNotNull())
                   .groupBy(column).agg(F.count(F.lit(1)).alias("rows")))
         return counts.join(parents[column], column, "left_anti").select(
             F.lit(column).alias("column_name"), F.col(column).cast("string").alias("value"), "rows")
 
-    return orphans("id").unionByName(orphans("region")).unionByName(orphans("year"))
+    return of("id").unionByName(of("region")).unionByName(of("year"))
+
+
+def foreign_key_check(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Silver estimate ids, regions and years with no parent on the factor side."""
+    m = _model(spark, landing_dir)
+    return orphans(m.silver_estimates, m.silver_factors, m.silver_regions)
 
 
 def estimate_drop_reasons(spark: SparkSession, landing_dir: str) -> DataFrame:

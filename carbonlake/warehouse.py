@@ -42,11 +42,26 @@ LAYERS: dict[str, dict[str, str]] = {
 }
 QUARANTINE = ("quarantine", "rejected_records", f"{silver.REJECT_SCHEMA}, {AUDIT}")
 
+# What earlier loads have already added up, in a database beside the layers. Each row
+# says up to which id its load has read; later rows are added to it when it is read.
+RUNNING = {
+    "summary_parts": ", ".join([*(f"{k} {t}" for k, t in reports.PART_KEYS.items()),
+                                *(f"{m} {t}" for m, (t, _) in reports.PART_MEASURES.items()),
+                                "newest_id BIGINT"]),
+    "key_counts": "source_table STRING, key_value STRING, occurrences BIGINT, first_id BIGINT, "
+                  "newest_id BIGINT",
+}
+
+# The tables that running sums are made from.
+RUNNING_OVER = {("gold", "emission_factors_fact"): "summary_parts",
+                ("landing", "factor_raw"): "key_counts", ("landing", "estimate_raw"): "key_counts"}
+
 # Partition columns of tables stored partitioned.  The fact is partitioned by
 # year, so reports filtered on a year read only that year's files (the year
 # dimension filter prunes fact partitions at run time). Silver estimates are
 # partitioned by load, so that a fact load reads only those that are new to it.
 PARTITION_COLUMNS = {("gold", "emission_factors_fact"): ["year_dim_id"],
+                     ("running", "summary_parts"): ["year_dim_id"],
                      ("silver", "estimates"): ["silver_load"]}
 
 # Tables that can be bucketed by their record id.  Joins and insert-if-absent anti joins
@@ -56,10 +71,20 @@ PARTITION_COLUMNS = {("gold", "emission_factors_fact"): ["year_dim_id"],
 # misreading files bucketed differently.
 BUCKET_COLUMNS = {("silver", "emission_factors"): "id", ("silver", "estimates"): "id"}
 
-# The reporting view: the summary's measures over the joined star schema.
-VIEW_SQL = "SELECT {keys}, {measures} FROM {{gold}}.emission_factors_fact {joins} GROUP BY {keys}".format(
-    keys=", ".join(reports.SUMMARY_KEYS),
-    measures=", ".join(f"{sql} AS {name}" for name, sql in reports.SUMMARY_MEASURES.items()),
+# Facts that no stored part of the summary covers yet, summed up like one.
+NEW_PART_SQL = """SELECT {keys}, {measures}, MAX(emission_factors_fact_id) AS newest_id
+FROM {{gold}}.emission_factors_fact
+WHERE emission_factors_fact_id > (SELECT COALESCE(MAX(newest_id), 0) FROM {{running}}.summary_parts)
+GROUP BY {keys}""".format(
+    keys=", ".join(reports.PART_KEYS),
+    measures=", ".join(f"{sql} AS {name}" for name, (_, sql) in reports.PART_MEASURES.items()))
+
+# The reporting view: stored parts and new facts merged, with the dimensions' names.
+VIEW_SQL = """SELECT {keys}, {measures}
+FROM (SELECT {columns} FROM {{running}}.summary_parts UNION ALL {new}) {joins} GROUP BY {keys}""".format(
+    keys=", ".join(reports.SUMMARY_KEYS), new=NEW_PART_SQL,
+    columns=", ".join([*reports.PART_KEYS, *reports.PART_MEASURES, "newest_id"]),
+    measures=", ".join(f"{sql} AS {name}" for name, sql in reports.MERGED_MEASURES.items()),
     joins=" ".join(f"JOIN {{gold}}.{d}_dim USING ({d}_dim_id)" for d in ("region", "sector", "year")))
 
 
@@ -101,6 +126,8 @@ class Warehouse:
     def schema(layer: str, table: str) -> str:
         if (layer, table) == QUARANTINE[:2]:
             return QUARANTINE[2]
+        if layer == "running":
+            return RUNNING[table]
         return LAYERS[layer][table]
 
     # -- DDL --------------------------------------------------------------
@@ -116,18 +143,27 @@ class Warehouse:
                        f"LOCATION '{self.path(layer, table)}'")
 
     def create_layers(self) -> "Warehouse":
-        """Create the three databases, their nine tables, the quarantine table
-        and the reporting view when absent.  Safe to call at any time."""
+        """Create the three databases, their nine tables, the quarantine table,
+        the running sums and the reporting view when absent.  Safe to call at any time."""
         for layer, tables in LAYERS.items():
             for t in tables:
                 self._create_table(layer, t)
         self._create_table(*QUARANTINE[:2])
+        for t in RUNNING:
+            self._create_table("running", t)
         self.create_view()
         return self
 
     def create_view(self) -> None:
         self.spark.sql(f"CREATE OR REPLACE VIEW {self.view_name} AS "
-                       + VIEW_SQL.format(gold=self.db("gold")))
+                       + VIEW_SQL.format(gold=self.db("gold"), running=self.db("running")))
+
+    def summarise_new_facts(self) -> None:
+        """Store the summary of facts added since the last call, so that the view
+        needn't read them again. Without it the view is as right, but slower."""
+        self._refresh_summary()
+        self.append_frame("running", "summary_parts", self.spark.sql(
+            NEW_PART_SQL.format(gold=self.db("gold"), running=self.db("running"))))
 
     def tables(self, layer: str) -> list[str]:
         return list(LAYERS[layer])
@@ -140,9 +176,13 @@ class Warehouse:
         self.spark.catalog.refreshTable(name)
         return self.spark.table(name)
 
-    def view(self) -> DataFrame:
+    def _refresh_summary(self) -> None:
         for t in LAYERS["gold"]:
             self.spark.catalog.refreshTable(self.name("gold", t))
+        self.spark.catalog.refreshTable(self.name("running", "summary_parts"))
+
+    def view(self) -> DataFrame:
+        self._refresh_summary()
         return self.spark.table(self.view_name)
 
     def _ordered(self, layer: str, table: str, df: DataFrame) -> DataFrame:
@@ -168,6 +208,12 @@ class Warehouse:
         return int(obs.get.get("rows", 0) or 0)
 
     def append_frame(self, layer: str, table: str, df: DataFrame, overwrite: bool = False) -> None:
+        """``append`` without a count. With ``overwrite`` the rows replace all that
+        are stored; what was added up of the old ones is emptied before."""
+        outdated = RUNNING_OVER.get((layer, table)) if overwrite else None
+        if outdated:
+            self.append_frame("running", outdated, self.spark.createDataFrame([], RUNNING[outdated]),
+                              overwrite=True)
         # A session may overwrite only the partitions at hand; here all rows go.
         mode = "spark.sql.sources.partitionOverwriteMode"
         before = self.spark.conf.get(mode)
