@@ -3,7 +3,9 @@
 Strings of similar length are laid out as the rows of one matrix, a column
 for each byte. In each round every row merges its leftmost pair of lowest
 rank, and the matrix closes the gap, so each round is a few array operations
-for thousands of strings. Rows without a pair left are taken out.
+for thousands of strings. Rows without a pair left are taken out. A very long
+string merges all its pairs of lowest rank in a round, as long as that gives the
+same tokens, so its time doesn't grow with the square of its length.
 """
 
 from __future__ import annotations
@@ -25,6 +27,7 @@ from carbonlake.llm.pieces import SPLIT_PATTERN, PieceCache
 NEVER = np.int32(2**31 - 1)   # rank of a pair that can't be merged
 PAD = 0xFFFF                  # fills rows up to the width of their matrix
 CELLS = 1 << 21               # matrix cells worked on at once
+LONG = 1024                   # a string of more bytes is merged by itself
 KEPT_PIECES = 300_000         # pieces whose ids a task keeps
 
 
@@ -106,6 +109,41 @@ def merge_rows(tokens: np.ndarray, table: PairTable) -> Iterator[tuple[np.ndarra
             ranks[near, c] = table.ranks(tokens[near, c], tokens[near, c + 1])
 
 
+def merge_long(tokens: np.ndarray, table: PairTable) -> np.ndarray:
+    """Final tokens of one long string.
+
+    Merging one pair after the other, from the left, only differs from merging all
+    pairs of the lowest rank at once if a merged token forms a pair of a still lower
+    rank with a neighbour. A round ends with the first merge that does."""
+    n = len(tokens)
+    tokens = np.concatenate([[PAD], tokens, [PAD]]).astype(np.int32)
+    after, before = np.arange(1, n + 3, dtype=np.int32), np.arange(-1, n + 1, dtype=np.int32)
+    ranks = np.full(n + 2, NEVER, np.int32)     # of each token with the one after it
+    ranks[1:n] = table.ranks(tokens[1:n], tokens[2:n + 1])
+    left = np.ones(n + 2, bool)
+    left[[0, -1]] = False
+    while (best := ranks.min()) != NEVER:
+        at = np.nonzero(ranks == best)[0]
+        # In a chain of overlapping pairs every other one is merged.
+        starts = np.concatenate([[True], after[at[:-1]] != at[1:]])
+        place = np.arange(len(at))
+        at = at[(place - np.maximum.accumulate(np.where(starts, place, 0))) % 2 == 0]
+        gone = after[at]
+        merged_before = np.concatenate([[False], before[at[1:]] == gone[:-1]])
+        pairs = np.minimum(table.ranks(np.where(merged_before, best, tokens[before[at]]),
+                                       np.full(len(at), best)),
+                           table.ranks(np.full(len(at), best), tokens[after[gone]]))
+        lower = np.nonzero(pairs < best)[0]
+        if len(lower):
+            at, gone = at[:lower[0] + 1], gone[:lower[0] + 1]
+        tokens[at], ranks[gone], left[gone] = best, NEVER, False
+        after[at] = after[gone]
+        before[after[at]] = at
+        for first in (at, before[at]):
+            ranks[first] = table.ranks(tokens[first], tokens[after[first]])
+    return tokens[left]
+
+
 class MatrixEncoder:
     """Token ids of texts as little-endian unsigned 32-bit integers."""
 
@@ -126,6 +164,9 @@ class MatrixEncoder:
         for s in strings:
             if (r := self.ranks.get(s)) is not None:
                 out[s] = r.to_bytes(4, "little")
+            elif len(s) > LONG:
+                tokens = self.single[np.frombuffer(s, np.uint8)]
+                out[s] = merge_long(tokens, self.table).astype("<u4").tobytes()
             else:
                 by_width.setdefault((len(s) - 1).bit_length(), []).append(s)
         for bits, group in by_width.items():

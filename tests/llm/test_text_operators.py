@@ -1,6 +1,7 @@
 """Text operators against brute-force versions on small built rows, which
 include nulls, empty texts, repeated rows and columns with clashing names."""
 
+import base64
 import collections
 import os
 import random
@@ -223,8 +224,6 @@ def test_packed_ids(most):
 
 
 def test_matrix_encoding(spark, docs):
-    import base64
-
     import tiktoken
 
     path = _tokenizer_file("byte_bpe_multi_50k.tiktoken")
@@ -243,6 +242,27 @@ def test_matrix_encoding(spark, docs):
                back.select("text", bpe_matrix.decode(F.col("i"), path)).collect())
 
 
+def test_long_words(monkeypatch):
+    import tiktoken
+
+    # A made-up vocabulary, in which merged tokens often form pairs of a lower rank.
+    r = random.Random(5)
+    tokens = [bytes([b]) for b in range(256)]
+    while len(tokens) < 700:
+        t = r.choice(tokens[97:100] + tokens[256:]) + r.choice(tokens[97:100] + tokens[256:])
+        if t not in tokens and len(t) < 9:
+            tokens.append(t)
+    r.shuffle(tokens)
+    ranks = {t: i for i, t in enumerate(tokens)}
+    library = tiktoken.Encoding("test", pat_str=r"\S+", mergeable_ranks=ranks, special_tokens={})
+    lines = b"\n".join(base64.b64encode(t) + b" %d" % i for t, i in ranks.items())
+    monkeypatch.setattr(bpe_matrix, "LONG", 1)
+    encoder = bpe_matrix.MatrixEncoder(lines, r"\S+")
+    words = ["".join(r.choices("abc", k=r.choice([2, 3, 9, 60, 900]))) for _ in range(600)]
+    for word, ids in zip(words, encoder.encode(words)):
+        assert np.frombuffer(ids, "<u4").tolist() == library.encode_ordinary(word)
+
+
 def test_shards(spark, docs):
     r = random.Random(1)
     rows = docs + [(1000 + k, "copy" * 9 if k % 3 == 0 else "x" * r.randint(0, 90))
