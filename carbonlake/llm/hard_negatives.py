@@ -8,8 +8,11 @@ two vectors of whole numbers.
 Rows lie in blocks. A block sorts its rows once by every component. A search
 reads these lists from the end that suits the sign of the anchor's component,
 scores each row that it meets for the first time, and stops as soon as no row
-further down the lists can score high enough to matter. The best rows of each
-block then compete for the best of all, so no result depends on the blocks.
+further down the lists can score high enough to matter. Many anchors search a
+block together: they read the lists to the same depth, a row that one of them
+meets is scored with all in one matrix product, and each leaves the search when
+its own threshold allows. The best rows of each block then compete for the best
+of all, so no result depends on the blocks.
 """
 
 from __future__ import annotations
@@ -27,6 +30,10 @@ from carbonlake.llm.storage import stored
 BLOCK = 4096
 # Entries read from each sorted list before the first look at the threshold.
 FIRST_READ = 64
+# Anchors of one label that search a block together, to bound the table of scores.
+TOGETHER = 512
+# Beyond every score.
+FAR = 1 << 62
 
 _ROW = "struct<id: bigint, label: bigint, v: array<double>>"
 
@@ -53,41 +60,69 @@ class SortedLists:
 
     def best(self, anchor: np.ndarray, windows: list[tuple[float, float]], k: int,
              skip: np.ndarray) -> list[list[tuple[int, int]]]:
-        """For each window (lowest, highest score) the first ``k`` (score, id)
-        in it, higher scores first, then smaller ids; rows in ``skip`` don't count."""
-        n = len(self.ids)
-        up, down = np.flatnonzero(anchor > 0), np.flatnonzero(anchor < 0)
-        unseen = ~skip
-        scores, ids = anchor[:0], self.ids[:0]
-        found: list[list[tuple[int, int]]] = [[] for _ in windows]
+        """``search`` for one anchor: a list of (score, id) for each window."""
+        low, high = np.array(windows, float).T
+        _, window, scores, ids = self.search(anchor[None], low[None], high[None], k, skip)
+        return [[(int(s), int(i)) for s, i in zip(scores[window == w], ids[window == w])]
+                for w in range(len(windows))]
+
+    def search(self, anchors: np.ndarray, low: np.ndarray, high: np.ndarray, k: int,
+               skip: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """(anchor, window, score, id): the first ``k`` rows in each anchor's windows,
+        higher scores first, then smaller ids; rows in ``skip`` don't count. A row of
+        ``low`` and ``high`` holds the lowest and highest scores of one anchor's windows."""
+        n, (m, width) = len(self.ids), low.shape
+        low, high = low.astype(anchors.dtype), high.astype(anchors.dtype)
+        unseen, going = ~skip, np.arange(m)
+        found = (going[:0], going[:0], anchors[:0, 0], self.ids[:0])
         read, step = 0, FIRST_READ
-        if not len(up) and not len(down):
-            read, rows = n, np.flatnonzero(unseen)
-        while True:
-            if read < n:
-                until = min(n, read + step)
-                met = np.zeros(n, bool)
-                met[self.order[up, n - until:n - read]] = True
-                met[self.order[down, read:until]] = True
-                rows = np.flatnonzero(met & unseen)
-                read, step = until, 2 * step
+        while len(going) and unseen.any():
+            a = anchors[going]
+            until = min(n, read + step)
+            met = np.full(n, until == n)
+            met[self.order[(a > 0).any(0), n - until:n - read]] = True
+            met[self.order[(a < 0).any(0), read:until]] = True
+            rows = np.flatnonzero(met & unseen)
+            read, step = until, 2 * step
             unseen[rows] = False
-            scores = np.concatenate([scores, self.vectors[rows] @ anchor])
-            ids = np.concatenate([ids, self.ids[rows]])
+            if len(rows):
+                i, window, scores, row = _highest(a @ self.vectors[rows].T, low[going], high[going], k)
+                found = _cut([np.concatenate(x) for x in zip(
+                    found, (going[i], window, scores, self.ids[rows[row]]))], width, k)
             # No row that is still unseen scores more than this.
-            threshold = (-np.inf if read == n else
-                         anchor[up] @ self.values[up, n - read] + anchor[down] @ self.values[down, read - 1])
-            done = True     # unless a window can still change
-            for i, (low, high) in enumerate(windows):
-                inside = np.flatnonzero((scores >= low) & (scores <= high))
-                if len(inside) > k:
-                    bar = np.partition(scores[inside], len(inside) - k)[len(inside) - k]
-                    inside = inside[scores[inside] >= bar]
-                first = inside[np.lexsort((ids[inside], -scores[inside]))[:k]]
-                found[i] = [(int(scores[j]), int(ids[j])) for j in first]
-                done &= threshold < low or (len(first) == k and threshold < found[i][-1][0])
-            if done or read == n:
-                return found
+            threshold = (np.maximum(a, 0) @ self.values[:, n - read]
+                         + np.minimum(a, 0) @ self.values[:, read - 1])[:, None]
+            group = found[0] * width + found[1]
+            full = (np.bincount(group, minlength=m * width) == k).reshape(m, width)
+            last = np.zeros(m * width, anchors.dtype)
+            last[group] = found[2]      # of equal groups the last score stays
+            can_change = (threshold >= low[going]) & ~(
+                full[going] & (threshold < last.reshape(m, width)[going]))
+            going = going[can_change.any(1)]
+        return found
+
+
+def _highest(scores: np.ndarray, low: np.ndarray, high: np.ndarray, k: int):
+    """(anchor, window, score, column) of the scores in each window down to its
+    ``k``-th highest. ``scores`` has a row for each anchor."""
+    bars = low.copy()
+    for i, ordered in enumerate(np.sort(scores, axis=1)):
+        end = np.searchsorted(ordered, high[i], "right")
+        # A window below all scores gets a bar above it.
+        bars[i] = np.maximum(low[i], ordered[np.where(end > 0, np.maximum(end - k, 0), -1)])
+    i, column = np.nonzero((scores >= bars.min(1)[:, None]) & (scores <= high.max(1)[:, None]))
+    score = scores[i, column]
+    row, window = np.nonzero((score[:, None] >= bars[i]) & (score[:, None] <= high[i]))
+    return i[row], window, score[row], column[row]
+
+
+def _cut(found: list[np.ndarray], width: int, k: int) -> tuple[np.ndarray, ...]:
+    """The first ``k`` of each anchor and window, in order."""
+    anchor, window, scores, ids = found
+    order = np.lexsort((ids, -scores, window, anchor))
+    group = (anchor * width + window)[order]
+    kept = order[np.arange(len(order)) - np.searchsorted(group, group) < k]
+    return anchor[kept], window[kept], scores[kept], ids[kept]
 
 
 def _columns(rows: pa.StructScalar) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -96,21 +131,32 @@ def _columns(rows: pa.StructScalar) -> tuple[np.ndarray, np.ndarray, np.ndarray]
     return ids, labels, values.field("v").flatten().to_numpy().reshape(len(ids), -1)
 
 
+def _by_label(labels: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    """Each label with the places of at most ``TOGETHER`` anchors that have it."""
+    for label in np.unique(labels):
+        places = np.flatnonzero(labels == label)
+        for start in range(0, len(places), TOGETHER):
+            yield label, places[start:start + TOGETHER]
+
+
 def _positives(k: int):
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows, anchors in zip(batch["rows"], batch["anchors"]):
                 (ids, labels, v), (a_ids, a_labels, a) = _columns(rows), _columns(anchors)
                 kind = exact(v, a)
-                v, a, out = v.astype(kind), a.astype(kind), []
-                for label in np.unique(a_labels):
-                    same = labels == label
-                    lists = SortedLists(ids[same], v[same])
-                    for i in np.flatnonzero(a_labels == label):
-                        own = lists.ids == a_ids[i]
-                        out += [(int(a_ids[i]), s, other) for s, other in lists.best(
-                            a[i], [(-np.inf, np.inf)], k, own)[0]]
-                yield _batch(out, ("anchor", "score", "id"))
+                v, a, lists = v.astype(kind), a.astype(kind), {}
+                for label, some in _by_label(a_labels):
+                    if label not in lists:
+                        same = labels == label
+                        lists = {label: SortedLists(ids[same], v[same])}
+                    every = np.full((len(some), 1), FAR)
+                    # One more than wanted, for the anchor itself may be among them.
+                    i, _, scores, found = lists[label].search(
+                        a[some], -every, every, k + 1, np.zeros(len(lists[label].ids), bool))
+                    own = a_ids[some][i]
+                    other = found != own
+                    yield _batch(anchor=own[other], score=scores[other], id=found[other])
     return search
 
 
@@ -120,20 +166,31 @@ def _negatives(k: int):
             for rows, anchors, windows in zip(batch["rows"], batch["anchors"], batch["windows"]):
                 (ids, labels, v), (a_ids, a_labels, a) = _columns(rows), _columns(anchors)
                 kind = exact(v, a)
-                v, a, out = v.astype(kind), a.astype(kind), []
-                lists = SortedLists(ids, v)
-                for i, wanted in enumerate(windows.as_py()):
-                    ranges = [(w["low"], w["high"]) for w in wanted]
-                    for w, best in zip(wanted, lists.best(a[i], ranges, k, labels == a_labels[i])):
-                        out += [(int(a_ids[i]), w["positive"], w["score"], s, other)
-                                for s, other in best]
-                yield _batch(out, ("anchor", "positive", "positive_score", "score", "id"))
+                v, a = v.astype(kind), a.astype(kind)
+                lists, wanted = SortedLists(ids, v), _table(windows.values)
+                for label, some in _by_label(a_labels):
+                    i, window, scores, found = lists.search(
+                        a[some], wanted["low"][some], wanted["high"][some], k, labels == label)
+                    at = some[i]
+                    yield _batch(anchor=a_ids[at], positive=wanted["positive"][at, window],
+                                 positive_score=wanted["score"][at, window], score=scores, id=found)
     return search
 
 
-def _batch(rows: list[tuple], names: tuple[str, ...]) -> pa.RecordBatch:
-    columns = list(zip(*rows)) or [()] * len(names)
-    return pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], list(names))
+def _table(windows: pa.ListArray) -> dict[str, np.ndarray]:
+    """The fields of each anchor's windows, one row for each anchor. Rows are
+    filled up with windows that hold no score."""
+    lengths, fields = windows.value_lengths().to_numpy(), windows.flatten()
+    there = np.arange(lengths.max(initial=0)) < lengths[:, None]
+    table = {}
+    for name, filler in (("positive", 0), ("score", 0), ("low", FAR), ("high", -FAR)):
+        table[name] = np.full(there.shape, filler)
+        table[name][there] = fields.field(name).to_numpy()
+    return table
+
+
+def _batch(**columns: np.ndarray) -> pa.RecordBatch:
+    return pa.RecordBatch.from_pydict({n: pa.array(c.astype(np.int64)) for n, c in columns.items()})
 
 
 def _first(rows: DataFrame, keys: list[str], k: int) -> DataFrame:
@@ -186,9 +243,9 @@ def mine(vectors: DataFrame, is_anchor: Callable[[Column], Column], positives: i
         "anchors")
 
     def meet(named: DataFrame) -> DataFrame:
-        """Every group of anchors beside every block of rows."""
-        every = named.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(max(blocks, 1) - 1))))
-        return every.join(rows, "block")
+        """Every group of anchors beside every block of rows. There is no key to
+        shuffle by, so blocks are not copied for each group."""
+        return rows.select("rows").crossJoin(named)
 
     near = meet(anchors.groupBy("group").agg(F.collect_list("a").alias("anchors")))
     best = _first(near.select("rows", "anchors").mapInArrow(

@@ -65,6 +65,31 @@ def test_search_stops_early_with_the_same_result():
     assert sum(reads) < 1000
 
 
+def test_anchors_search_together_with_the_same_result():
+    r = np.random.default_rng(2)
+    vectors = np.floor(r.normal(size=(2000, 8)) * 3).astype(np.float32)
+    vectors[50] = 0
+    ids, skip, reads = np.arange(2000) * 3, np.arange(2000) % 5 == 0, []
+    lists = hard_negatives.SortedLists(ids, vectors)
+
+    class Counting(np.ndarray):
+        def __getitem__(self, rows):
+            reads.append(len(rows))
+            return np.asarray(self)[rows]
+
+    lists.vectors = vectors.view(Counting)
+    low, high = np.tile([[-40, 10, 5]], (100, 1)), np.tile([[20, 10, 4]], (100, 1))
+    found = lists.search(vectors[:100], low, high, 3, skip)
+    assert sum(reads) <= 1600       # no row is read again for another anchor
+    want = []
+    for a, scores in enumerate(vectors[:100] @ vectors.T):
+        order = [i for i in np.lexsort((ids, -scores)) if not skip[i]]
+        for w in range(3):
+            inside = [i for i in order if low[a, w] <= scores[i] <= high[a, w]][:3]
+            want += [(a, w, scores[i], ids[i]) for i in inside]
+    assert list(zip(*found)) == want
+
+
 def test_no_vectors(spark):
     df = spark.createDataFrame([], VECTORS)
     assert hard_negatives.mine(df, lambda i: i % 10 == 0).collect() == []
