@@ -37,9 +37,9 @@ def accept_repeated_keys(session: SparkSession | None) -> None:
         session.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
 
 
-def _read(text: Column, kind: str) -> Column:
-    """The value of a JSON text as ``kind``; NULL if it isn't valid JSON, has
-    another type, or something follows the value.
+def _marked(text: Column, kind: str) -> tuple[Column, Column]:
+    """The value of a JSON text as ``kind`` with the mark read after it, and the
+    mark that has to be there.
 
     Spark's readers stop after the first value. So the text is read as one field
     of an object, and a number that only the text as a whole determines has to
@@ -47,9 +47,26 @@ def _read(text: Column, kind: str) -> Column:
     mark = F.xxhash64(text)
     both = F.from_json(F.concat(F.lit('{"value":'), text, F.lit(',"mark":'), mark.cast("string"),
                                 F.lit("}")), f"value {kind}, mark BIGINT", _STRICT)
+    return both, mark
+
+
+def _read(text: Column, kind: str) -> Column:
+    """The value of a JSON text as ``kind``; NULL if it isn't valid JSON, has
+    another type, or something follows the value."""
+    both, mark = _marked(text, kind)
     return F.when(both["mark"] == mark, both["value"])
 
 
+def _with_read(df: DataFrame, keep: list[str], text_col: str, kind: str) -> DataFrame:
+    """``keep``, ``text_col`` and, as ``_v``, what ``_read`` gives for it. The text is
+    parsed in a step of its own: within one expression Spark would parse it for the
+    mark and again for the value."""
+    columns = list(dict.fromkeys([*keep, text_col]))
+    both, mark = _marked(_col(text_col), kind)
+    return df.select(*columns, both.alias("_both"), mark.alias("_mark")).select(
+        *columns, F.when(F.col("_both.mark") == F.col("_mark"), F.col("_both.value")).alias("_v"))
+
+
 def parse(text: str | Column) -> Column:
     """VARIANT of a JSON text, or NULL when the text as a whole is not valid JSON."""
     accept_repeated_keys(SparkSession.getActiveSession())
@@ -162,15 +179,26 @@ def _written_out(number: Column) -> Column:
                  F.substring(filled, point + 1, F.length(filled)))))
 
 
+def value_text(parsed: Column) -> Column:
+    """JSON text of a VARIANT with sorted object keys, no white space and no ``.0``
+    after whole numbers; numbers may have an exponent."""
+    return F.regexp_replace(F.to_json(parsed), _STRING_OR_ZERO, "$1")
+
+
+def without_exponents(text: Column) -> Column:
+    """A ``value_text`` whose numbers are all written out (``1e2`` as ``100``)."""
+    tokens = F.regexp_extract_all(text, F.lit(_TOKENS), F.lit(1))
+    plain = lambda t: F.when(t.rlike(_EXPONENT), _written_out(t)).otherwise(t)
+    # Few texts hold a number with an exponent, and most are ruled out by the first,
+    # quicker pattern.
+    exponent = text.rlike("[0-9.]E") & text.rlike(r"(^|[\[:,])-?[0-9.]+E")
+    return F.when(exponent, F.array_join(F.transform(tokens, plain), "")).otherwise(text)
+
+
 def canonical(parsed: Column) -> Column:
     """Canonical JSON text of a VARIANT: object keys sorted, no white space,
     numbers by value (``1e2`` as ``100``), so equal JSON values give equal text."""
-    text = F.regexp_replace(F.to_json(parsed), _STRING_OR_ZERO, "$1")
-    tokens = F.regexp_extract_all(text, F.lit(_TOKENS), F.lit(1))
-    plain = lambda t: F.when(t.rlike(_EXPONENT), _written_out(t)).otherwise(t)
-    # Few texts hold a number with an exponent.
-    return F.when(text.rlike(r"(^|[\[:,])-?[0-9.]+E"),
-                  F.array_join(F.transform(tokens, plain), "")).otherwise(text)
+    return without_exponents(value_text(parsed))
 
 
 def parse_response(text: str | Column) -> Column:
@@ -186,8 +214,10 @@ def parse_response(text: str | Column) -> Column:
 def with_fields(df: DataFrame, keep: list[str], columns: dict[str, Column]) -> DataFrame:
     """``keep`` and ``columns``, which are emitted through a one-row generator:
     later filters on them stay above it instead of being pushed below the parse
-    with a copy of its expression."""
-    return df.select(*keep, F.inline(F.array(F.struct(*[c.alias(n) for n, c in columns.items()]))))
+    with a copy of its expression. The columns are computed in a projection before
+    it, where Spark evaluates what they have in common once."""
+    fields = F.struct(*[c.alias(n) for n, c in columns.items()])
+    return df.select(*keep, fields.alias("_fields")).select(*keep, F.inline(F.array("_fields")))
 
 
 def read_fields(df: DataFrame, keep: list[str], schema: str, fields,
@@ -199,14 +229,11 @@ def read_fields(df: DataFrame, keep: list[str], schema: str, fields,
     of them, which is NULL if the text isn't one JSON object, to a dict of output
     name -> column. Texts can have any length."""
     accept_repeated_keys(df.sparkSession)
-    read = df.select(*dict.fromkeys([*keep, text_col]),
-                     _read(_col(text_col), f"STRUCT<{schema}>").alias("_v"))
-    return with_fields(read, keep, fields(F.col("_v")))
+    return with_fields(_with_read(df, keep, text_col, f"STRUCT<{schema}>"), keep, fields(F.col("_v")))
 
 
 def parse_once(df: DataFrame, keep: list[str], fields, text_col: str = "raw_data") -> DataFrame:
     """``keep`` and columns made of the whole VARIANT of ``text_col``, parsed once
     per row; ``fields`` maps it to a dict of output name -> column."""
     accept_repeated_keys(df.sparkSession)
-    return with_fields(df.select(*dict.fromkeys([*keep, text_col]), parse(text_col).alias("_v")), keep,
-                       fields(F.col("_v")))
+    return with_fields(_with_read(df, keep, text_col, "VARIANT"), keep, fields(F.col("_v")))

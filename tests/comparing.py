@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import contextlib
 import datetime as dt
 import decimal
+import io
 import math
 
 import duckdb
@@ -81,3 +83,11 @@ def diff_rows(got: list[tuple], want: list[tuple], rel: float = 1e-9, limit: int
 
 def spark_rows(df) -> tuple[list[str], list[tuple]]:
     return df.columns, [tuple(r) for r in df.collect()]
+
+
+def plan_text(df):
+    """The physical plan as ``explain`` prints it."""
+    printed = io.StringIO()
+    with contextlib.redirect_stdout(printed):
+        df.explain()
+    return printed.getvalue()

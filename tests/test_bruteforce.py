@@ -383,3 +383,8 @@ def test_stream_landing_of_all_runs(spark):
     got = [(r["id"], r["sector"], canon(loads_exact(r["raw_data"])), r["fetched_at"])
            for r in streams.stream_bronze_factor_ingest(spark, data_dir(folder)).collect()]
     assert sorted(got, key=repr) == sorted(want, key=repr)
+
+
+def test_duplicate_payloads_reads_payloads_once(spark):
+    repeats = audits.duplicate_payloads(spark, data_dir("sf0.001"))
+    assert repeats.inputFiles() and not [f for f in repeats.inputFiles() if "factor_raw" in f]

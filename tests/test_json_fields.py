@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from carbonlake.functions import json as jf
 from carbonlake.plans import silver
+from comparing import plan_text
 
 
 def _factor_rows(spark, payloads):
@@ -107,3 +108,9 @@ def test_nothing_may_follow_a_payload(spark):
     assert [r["n"] for r in whole.collect()] == [False] * len(ok) + [True] * len(bad)
     assert [r["is_object"] for r in silver.parse_fields(_factor_rows(spark, ok + bad), {"n": "$.a.b"})
             .orderBy("landing_id").collect()] == [True] * len(ok) + [False] * len(bad)
+
+
+def test_a_payload_is_parsed_once(spark):
+    rows = spark.createDataFrame([(1, '{"source": "made up"}')], "id BIGINT, raw_data STRING")
+    read = jf.parse_once(rows, ["id"], lambda v: {"text": jf.value_text(v)})
+    assert plan_text(read).count("from_json") == 1
