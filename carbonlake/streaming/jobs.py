@@ -104,30 +104,29 @@ def emissions_batch(wh: Warehouse, landing: Landing, system_code: str = DEFAULT_
     ensure_folder(wh.spark, star_log_path(wh), STAR_LOG_SCHEMA)
 
     def batch(df: DataFrame, epoch_id: int) -> None:
-        df = df.persist()
-        try:
-            fr = df.filter(F.col("_src") == "factor").select("id", "sector", "raw_data", "fetched_at")
-            er = df.filter(F.col("_src") == "estimate").select("id", "activity_id", "raw_data",
-                                                               "fetched_at")
-            ts = run_timestamp(wh.spark)
-            part = landing.with_tables(factor_raw=fr, estimate_raw=er)
-            jobs.run_silver(wh, part, ts)
-            jobs.run_gold(wh, system_code, ts)
-            # Log star rows of every fact not logged yet: later facts have larger
-            # ids. So a micro-batch replayed after its fact load committed still
-            # logs those facts.
-            log = wh.spark.read.schema(f"{STAR_LOG_SCHEMA}, up_to BIGINT").parquet(star_log_path(wh))
-            logged = log.agg(F.max("up_to")).first()[0] or 0
-            newest = wh.max_id("gold", "emission_factors_fact", "emission_factors_fact_id")
-            new_facts = wh.table("gold", "emission_factors_fact").filter(
-                (F.col("emission_factors_fact_id") > logged)
-                & (F.col("emission_factors_fact_id") <= newest))
-            star = gold.star_join(new_facts, wh.table("gold", "region_dim"),
-                                  wh.table("gold", "sector_dim"), wh.table("gold", "year_dim"))
-            (star.withColumns({"batch_id": F.lit(epoch_id), "up_to": F.lit(newest)})
-             .write.mode("append").parquet(star_log_path(wh)))
-        finally:
-            df.unpersist()
+        # Silver keeps the typed fields of each table at hand. The payloads are
+        # read from the source once for each table: held in memory, they would
+        # take many times the size of their files.
+        fr = df.filter(F.col("_src") == "factor").select("id", "sector", "raw_data", "fetched_at")
+        er = df.filter(F.col("_src") == "estimate").select("id", "activity_id", "raw_data",
+                                                           "fetched_at")
+        ts = run_timestamp(wh.spark)
+        part = landing.with_tables(factor_raw=fr, estimate_raw=er)
+        jobs.run_silver(wh, part, ts)
+        jobs.run_gold(wh, system_code, ts)
+        # Log star rows of every fact not logged yet: later facts have larger
+        # ids. So a micro-batch replayed after its fact load committed still
+        # logs those facts.
+        log = wh.spark.read.schema(f"{STAR_LOG_SCHEMA}, up_to BIGINT").parquet(star_log_path(wh))
+        logged = log.agg(F.max("up_to")).first()[0] or 0
+        newest = wh.max_id("gold", "emission_factors_fact", "emission_factors_fact_id")
+        new_facts = wh.table("gold", "emission_factors_fact").filter(
+            (F.col("emission_factors_fact_id") > logged)
+            & (F.col("emission_factors_fact_id") <= newest))
+        star = gold.star_join(new_facts, wh.table("gold", "region_dim"),
+                              wh.table("gold", "sector_dim"), wh.table("gold", "year_dim"))
+        (star.withColumns({"batch_id": F.lit(epoch_id), "up_to": F.lit(newest)})
+         .write.mode("append").parquet(star_log_path(wh)))
 
     return batch
 

@@ -4,6 +4,7 @@ import os
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.classic.dataframe import DataFrame
 
 from carbonlake.plans import silver
 from carbonlake.queries import core, loads, streams
@@ -189,3 +190,16 @@ def test_repeated_keys_survive_streams_of_a_new_session(spark, scratch):
     estimates = streams.stream_silver_estimates(fresh, scratch).collect()
     assert [(r["id"], r["name"]) for r in factors] == [("dup", "b")]
     assert [(r["id"], r["region"], r["co2e"]) for r in estimates] == [("dup", "DE", 2)]
+
+
+@pytest.mark.parametrize("query", [streams.stream_emissions_fact])
+def test_streamed_payloads_are_not_held_in_memory(spark, monkeypatch, query):
+    held, persist = [], DataFrame.persist
+
+    def noted(df, *level):
+        held.append(df.columns)
+        return persist(df, *level)
+
+    monkeypatch.setattr(DataFrame, "persist", noted)
+    assert query(spark, D).count()
+    assert held and not [columns for columns in held if "raw_data" in columns]
