@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carbonlake import jobs
+from carbonlake.functions import json as jf
 from carbonlake.model import EmissionsModel
 from carbonlake.plans import reports, silver
 from carbonlake.queries.loads import workspace
@@ -60,6 +61,21 @@ def report_restatement(spark: SparkSession, landing_dir: str) -> DataFrame:
 
 # -- withdrawn sources -------------------------------------------------------
 
+# Where the payloads of a landing table name their source.
+NAMED_SOURCE = {
+    "factor_raw": ("source: VARIANT", lambda v: v["source"]),
+    "estimate_raw": ("emission_factor: STRUCT<source: VARIANT>", lambda v: v["emission_factor"]["source"]),
+}
+
+
+def without_source(rows: DataFrame, table: str, source: str) -> DataFrame:
+    """The rows of a landing table whose payload doesn't name ``source``. Each row
+    tells by itself whether it stays, so payloads are not shuffled."""
+    schema, field = NAMED_SOURCE[table]
+    read = jf.read_fields(rows, rows.columns, schema, lambda v: {"_source": jf.text(field(v), "$")})
+    return read.where(~F.col("_source").eqNullSafe(F.lit(source))).drop("_source")
+
+
 def withdraw_source(wh: Warehouse, landing: Landing, source: str) -> None:
     """Remove a data source from every layer of a loaded warehouse.
 
@@ -67,13 +83,9 @@ def withdraw_source(wh: Warehouse, landing: Landing, source: str) -> None:
     the rest, so that another source's later landing can take a withdrawn one's
     place. Dimension members that are still in use keep their ids. Stopped at any
     point, the job can be run again."""
-    paths = {"factor_raw": "$.source", "estimate_raw": "$.emission_factor.source"}
-    for table, path in paths.items():
-        stored = wh.table("landing", table)
-        gone = silver.parse_fields(stored, {"source": path}).where(F.col("source") == source).select(
-            F.col("landing_id").alias("id"))
-        rest = written(stored.join(gone, "id", "left_anti"), f"{table}-left")
-        wh.append_frame("landing", table, rest, overwrite=True)
+    for table in NAMED_SOURCE:
+        rest = without_source(wh.table("landing", table), table, source)
+        wh.append_frame("landing", table, written(rest, f"{table}-left"), overwrite=True)
     wh.truncate("silver")
     remaining = landing.with_tables(factor_raw=wh.table("landing", "factor_raw"),
                                     estimate_raw=wh.table("landing", "estimate_raw"))

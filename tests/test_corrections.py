@@ -9,6 +9,7 @@ from carbonlake.model import EmissionsModel
 from carbonlake.plans import reports, silver
 from carbonlake.queries import corrections
 from carbonlake.sources.landing import Landing
+from comparing import plan_text
 from conftest import data_dir
 
 D = data_dir("sf0.001")
@@ -52,6 +53,15 @@ def test_withdrawal_leaves_what_the_remaining_rows_give(spark):
     _same(got, before, _means(EmissionsModel(rest).summary))
 
 
+def test_withdrawal_keeps_other_rows_without_a_shuffle(spark):
+    # Payloads made up for the test.
+    payloads = ['{"source": "A"}', '{"source": "B"}', '{"source": null}', "{}", "no JSON", '{"source": "\\u0041"}']
+    rows = spark.createDataFrame(list(enumerate(payloads)), "id BIGINT, raw_data STRING")
+    left = corrections.without_source(rows, "factor_raw", "A")
+    assert sorted(map(tuple, left.collect())) == list(enumerate(payloads))[1:5]
+    assert "Exchange" not in plan_text(left)
+
+
 def test_proxy_factors_take_the_closest_facts(spark):
     m = EmissionsModel.at(spark, D)
     facts = collections.defaultdict(list)
