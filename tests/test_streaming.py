@@ -192,8 +192,18 @@ def test_repeated_keys_survive_streams_of_a_new_session(spark, scratch):
     assert [(r["id"], r["region"], r["co2e"]) for r in estimates] == [("dup", "DE", 2)]
 
 
-@pytest.mark.parametrize("query", [streams.stream_emissions_fact])
-def test_streamed_payloads_are_not_held_in_memory(spark, monkeypatch, query):
+# Payloads made up for the test.
+FACTOR = '{"id": "a", "name": "Grid", "sector": "Energy", "region": "DE", "year": 2024, "factor": 0.5}'
+ESTIMATE = ('{"co2e": 2, "co2e_unit": "kg", "emission_factor": {"id": "a", "region": "DE", "year": 2024}, '
+            '"activity_data": {"activity_value": 4, "activity_unit": "kWh"}}')
+
+
+@pytest.mark.parametrize("query", [streams.stream_emissions_fact, streams.stream_co2e_summary])
+def test_streamed_payloads_are_not_held_in_memory(spark, scratch, monkeypatch, query):
+    for name, row, schema in (("factor_raw", (1, "Energy", FACTOR, None), FACTOR_RAW_SCHEMA),
+                              ("estimate_raw", (1, None, ESTIMATE, None), ESTIMATE_RAW_SCHEMA),
+                              ("country_codes", ("DE", "Germany"), "code STRING, name STRING")):
+        spark.createDataFrame([row], schema).write.parquet(f"{scratch}/{name}.parquet")
     held, persist = [], DataFrame.persist
 
     def noted(df, *level):
@@ -201,5 +211,5 @@ def test_streamed_payloads_are_not_held_in_memory(spark, monkeypatch, query):
         return persist(df, *level)
 
     monkeypatch.setattr(DataFrame, "persist", noted)
-    assert query(spark, D).count()
+    assert query(spark, scratch).count() == 1
     assert held and not [columns for columns in held if "raw_data" in columns]
