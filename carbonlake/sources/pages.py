@@ -12,6 +12,7 @@ grouped.
 
 from __future__ import annotations
 
+from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -26,7 +27,7 @@ RECORD_CAP = 9_999_999
 PAGE_KEY = ["run_id", "sector", "page"]
 
 
-class MissingResponseError(RuntimeError):
+class MissingResponseError(PySparkException, RuntimeError):
     """A page or batch the client needed has no successful saved response."""
 
 

@@ -385,6 +385,11 @@ def test_stream_landing_of_all_runs(spark):
     assert sorted(got, key=repr) == sorted(want, key=repr)
 
 
-def test_duplicate_payloads_reads_payloads_once(spark):
-    repeats = audits.duplicate_payloads(spark, data_dir("sf0.001"))
-    assert repeats.inputFiles() and not [f for f in repeats.inputFiles() if "factor_raw" in f]
+def test_duplicate_payloads_reads_payloads_once(spark, scratch):
+    payloads = ['{"a": 1, "b": 20}', '{"b": 2e1, "a": 1.0}', '{"a": 1}', "no JSON", "no JSON"]
+    for name in ("factor_raw", "estimate_raw"):
+        spark.createDataFrame(list(enumerate(payloads)), "id BIGINT, raw_data STRING").write.parquet(
+            f"{scratch}/{name}.parquet")
+    repeats = audits.duplicate_payloads(spark, scratch)
+    assert sorted(map(tuple, repeats.collect())) == [("estimate_raw", 1, 0), ("factor_raw", 1, 0)]
+    assert repeats.inputFiles() and not [f for f in repeats.inputFiles() if scratch in f]
