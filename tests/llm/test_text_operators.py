@@ -9,6 +9,7 @@ import re
 import string
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -215,6 +216,37 @@ def test_token_counts_and_files(spark, docs):
         (r["doc_id"], tuple(np.frombuffer(r["ids"], "<u4").tolist())) for r in rows)
 
 
+def _encoder():
+    with open(_tokenizer_file("byte_bpe_50k.json"), "rb") as f:
+        return token_files.LibraryEncoder(f.read())
+
+
+def test_the_library_gets_each_word_once():
+    encoder, seen = _encoder(), []
+
+    class Noted:
+        model = encoder.model
+
+        def tokenize(self, word):
+            seen.append(word)
+            return self.model.tokenize(word)
+
+    encoder.model = Noted()
+    for _ in range(2):
+        encoder.encode(pa.array(["a grid, a grid.\nA grid", "a  grid", None, "a grid"]))
+    assert sorted(seen) == sorted(["a", "Ġa", "Ġgrid", ",", ".", "Ċ", "A", "Ġ"])
+
+
+def test_ids_are_those_of_the_library():
+    r, encoder = random.Random(8), _encoder()
+    some = ("ab cd  \n\n\t\r'sS'tlLvedm.,!?<|>0123½²ªº×÷éßǅʼĲ\xad \x85\x1c\x0b\0\u200b\u3000中文жя٣\U0001F600")
+    texts = ["".join(r.choices(some, k=r.randrange(40))) for _ in range(5000)] + [
+        "<|endoftext|>", "x <|endoftext|>y", "z" * 5000, " ", None]
+    want = encoder.tokenizer.encode_batch([t or "" for t in texts], add_special_tokens=False)
+    got = encoder.encode(pa.array(texts))
+    assert [np.frombuffer(g, "<u4").tolist() for g in got] == [w.ids for w in want]
+
+
 @pytest.mark.parametrize("most", [1, 2, 70_000, 2**33, 2**63])
 def test_packed_ids(most):
     ids = np.random.default_rng(2).integers(0, most, 5000, dtype=np.uint64)
